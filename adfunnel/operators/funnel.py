@@ -54,7 +54,7 @@ def densify_days(df: DataFrame, start, end_inclusive, fill: Sequence[str], day_c
         key_cols = list(key_values[0].keys())
         arr = F.array(*[F.struct(*[F.lit(kv[k]).alias(k) for k in key_cols]) for kv in key_values])
         spine = spine.select(day_col, F.inline(arr))
-    join_keys = [day_col] + key_cols
+    join_keys = [day_col] + [k for k in key_cols if k in df.columns]
     out = spine.join(df, join_keys, "left")
-    return out.select(*join_keys, *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in fill else F.col(c)
-                                    for c in df.columns if c not in join_keys])
+    return out.select(day_col, *key_cols, *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in fill else F.col(c)
+                                            for c in df.columns if c not in join_keys])
