@@ -123,7 +123,7 @@ def channel_event_series(spark: SparkSession, base: str, token="newchannel", sta
     return series
 
 
-def publish_snapshot_job(spark: SparkSession, base: str, min_rows: int = 1, target: str | None = None) -> DataFrame:
+def publish_event_series(spark: SparkSession, base: str, min_rows: int = 1, target: str | None = None) -> DataFrame:
     """Publish the channel event series only when it has ``min_rows`` rows; return the published copy."""
     from adfunnel.session import work_path
     from adfunnel.sources.sinks import publish_snapshot, read_published
