@@ -124,7 +124,7 @@ def paid_media_daily(spark: SparkSession, base: str, start=START, as_of=AS_OF) -
                                start, as_of)
 
 
-def monthly_fx(fx: DataFrame) -> DataFrame:
+def monthly_rates(fx: DataFrame) -> DataFrame:
     """Monthly mean of usable MXN-per-USD rates (NULL and 0 ignored; repeated days count twice)."""
     ok = fx.where(F.col("rate").isNotNull() & (F.col("rate") != 0))
     return ok.groupBy(F.date_format("day", "yyyy-MM").alias("month")).agg(
@@ -153,7 +153,7 @@ def _side_table_warnings(t: Tables) -> tuple[list[str], DataFrame | None, DataFr
         targets = unpivot_targets(t.sheet_cells, min_rows=20)
     except TooFewRows:
         warnings.append("targets")
-    fx = monthly_fx(t.fx_daily)
+    fx = monthly_rates(t.fx_daily)
     if fx.isEmpty():
         warnings.append("fx")
     return warnings, targets, fx
@@ -227,7 +227,7 @@ def targets_vs_actuals(spark: SparkSession, base: str, as_of=AS_OF, start=START)
     report = paid_media_daily(spark, base, start, as_of)
     seg_map = F.create_map(*[x for plan, segs in TARGET_SEGMENTS.items() for s in segs
                              for x in (F.lit(s), F.lit(plan))])
-    fx = monthly_fx(t.fx_daily)
+    fx = monthly_rates(t.fx_daily)
     daily = (report.withColumn("plan_segment", seg_map[F.col("segment")])
              .where(F.col("plan_segment").isNotNull())
              .groupBy("day", "plan_segment").agg(F.sum("assigned").alias("assigned"), F.sum("spend").alias("spend"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adfunnel.functions.columns import ratio
 from adfunnel.operators import dictionary as dc
 from adfunnel.operators import spend as sp
-from adfunnel.plans.flagship import monthly_fx as _monthly_fx
+from adfunnel.plans.flagship import monthly_rates
 from adfunnel.sources import json_feeds, sheets
 from adfunnel.sources.tables import Tables
 
@@ -26,7 +27,7 @@ def convert_local_spend(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_fx(spark: SparkSession, base: str) -> DataFrame:
     """Monthly mean of usable daily MXN-per-USD rates."""
-    return _monthly_fx(Tables(spark, base).fx_daily)
+    return monthly_rates(Tables(spark, base).fx_daily)
 
 
 def collapse_dictionary(spark: SparkSession, base: str, key: str = "campaign_tag") -> DataFrame:
@@ -117,7 +118,7 @@ def refresh_insight_spend(latest: DataFrame, target: str) -> DataFrame:
 
     prev = None
     if latest_path(spark, target) is not None:
-        schema = latest.schema.add("fx_rate", "decimal(38,9)")
+        schema = T.StructType(list(latest.schema.fields) + [T.StructField("fx_rate", T.DecimalType(38, 9))])
         prev = read_published(spark, target, schema)
     daily = carry_columns(latest, prev, ["day"], ["fx_rate"])
     publish_snapshot(daily.select(*latest.columns, F.col("fx_rate").cast("decimal(38,9)")), target, 1)
