@@ -9,12 +9,30 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
+# ... or whose optimizer size estimate (from the scanned files) is at most this many bytes.
+BROADCAST_MAX_BYTES = 16 * 1024 * 1024
 
-    The check runs a bounded ``limit(max_rows + 1).count()``; a larger side
-    is returned unchanged and the planner falls back to a shuffle join.
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (scanned file sizes, no job run), if available."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only when ``df`` is proven small; otherwise leave the join to a shuffle.
+
+    First the optimizer's estimate (the scanned files' bytes, the figure
+    Spark's own broadcast threshold uses), with a threshold well below the
+    memory of a task; when that is too large or unknown, a bounded
+    ``limit(max_rows + 1).count()`` decides.
     """
+    size = estimated_bytes(df)
+    if size is not None and size <= max_bytes:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
