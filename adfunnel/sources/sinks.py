@@ -138,7 +138,9 @@ def upsert_by_key(updates: DataFrame, target: str, key: list[str], order_col: st
         c for c in updates.columns if c not in key and c != order_col]])
     fs, tp = _fs(spark, target)
     touched = updates.select(partition_col).distinct()
-    if fs.exists(tp.suffix("/_SUCCESS")):
+    # A dynamic partition overwrite leaves no _SUCCESS at the table root, so test the folder itself;
+    # partitions only ever appear in it by rename, complete.
+    if fs.exists(tp):
         current = spark.read.schema(schema).parquet(target)
         current = current.join(touched, partition_col, "left_semi")
         merged = current.unionByName(updates)
@@ -150,7 +152,7 @@ def upsert_by_key(updates: DataFrame, target: str, key: list[str], order_col: st
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target))
     _delete_own(spark, staging)
-    return spark.read.schema(schema).parquet(target)
+    return spark.read.schema(schema).parquet(target).select(*updates.columns)
 
 
 def carry_columns(fresh: DataFrame, previous: DataFrame | None, key: list[str], cols: list[str]) -> DataFrame:
