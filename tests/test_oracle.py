@@ -12,11 +12,14 @@ import pytest
 import adfunnel
 from adfunnel.operators.dictionary import DictionaryTooShort
 from adfunnel.plans import channel, cohort, experiment, flagship, leads, quality, reconcile, spend
+from adfunnel.streaming import alerts as stream_alerts
+from adfunnel.streaming import restatements, stage_counts
 from tests.compare import same_rows
 
-SQL_DIR = Path(adfunnel.__file__).parent / "plans" / "sql"
-MODULES = [channel, cohort, experiment, flagship, leads, quality, reconcile, spend]
-NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+SQL_FILES = {p.stem: p for p in Path(adfunnel.__file__).parent.glob("*/sql/*.sql")}
+MODULES = [channel, cohort, experiment, flagship, leads, quality, reconcile, spend, stage_counts, restatements,
+           stream_alerts]
+NAMES = sorted(SQL_FILES)
 
 
 def job(name):
@@ -40,7 +43,7 @@ def duck(base: str, sql: str):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql(spark, root, name, dataset):
     base = os.path.join(root, dataset)
-    cols, expected = duck(base, (SQL_DIR / f"{name}.sql").read_text())
+    cols, expected = duck(base, SQL_FILES[name].read_text())
     try:
         df = job(name)(spark, base)
         got_cols = df.columns
