@@ -74,7 +74,7 @@ def lead_milestones(leads: DataFrame, assignments: DataFrame, status_log: DataFr
         "first_close_at", "last_close_at")
 
 
-def repeat_flags(leads: DataFrame, lookback_days: int = 180) -> DataFrame:
+def repeat_flags(leads: DataFrame, lookback_days: int = 180, targets: DataFrame | None = None) -> DataFrame:
     """(lead_id, created_day, is_repeat) for deduplicated ``leads``.
 
     A lead repeats when another lead with the same phone (exact, not NULL or
@@ -84,8 +84,13 @@ def repeat_flags(leads: DataFrame, lookback_days: int = 180) -> DataFrame:
     range self-join becomes a ``lag`` over distinct (phone, day) pairs. That
     pair table is at most one row per phone and day, so even a placeholder
     phone shared by a third of all leads stays small in its window.
+
+    ``leads`` is the history the phones are looked up in; ``targets``
+    (deduplicated leads, default ``leads``) are the leads that get a flag.
     """
     base = leads.select("lead_id", "phone", local_day("created_at").alias("created_day"))
+    flag_rows = base if targets is None else targets.select(
+        "lead_id", "phone", local_day("created_at").alias("created_day"))
     has_phone = F.col("phone").isNotNull() & (F.col("phone") != "")
     pairs = base.where(has_phone).select("phone", "created_day").distinct()
     w = Window.partitionBy("phone").orderBy("created_day")
@@ -93,7 +98,7 @@ def repeat_flags(leads: DataFrame, lookback_days: int = 180) -> DataFrame:
                .select("phone", "created_day",
                        (F.col("_prev").isNotNull()
                         & (F.datediff("created_day", "_prev") <= lookback_days)).alias("is_repeat")))
-    return (base.join(flagged, ["phone", "created_day"], "left")
+    return (flag_rows.join(flagged, ["phone", "created_day"], "left")
             .select("lead_id", "created_day", F.coalesce("is_repeat", F.lit(False)).alias("is_repeat")))
 
 

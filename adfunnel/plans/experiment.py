@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.columns import as_date, count_when, local_day, to_day
-from adfunnel.operators.funnel import densify_days, event_counts, stage_events
+from adfunnel.operators.funnel import densify_days, stage_events
 from adfunnel.operators.leads import close_times, dedupe_leads, first_assignment, repeat_flags
 from adfunnel.operators.quality import deal_flags
 from adfunnel.plans.channel import cost_verdict
@@ -41,9 +41,10 @@ def experiment_daily_df(leads: DataFrame, spend: DataFrame, deals: DataFrame, as
                         lookback_days: int = 180) -> DataFrame:
     """Dense day x arm table of media measures and funnel counts.
 
-    Arm filters stay literal ``IN`` lists so they reach the scans. Repeat
-    flags need the phone history of all leads, but only of the phones seen
-    in the arms, so the history is semi-joined to those phones first.
+    Arm filters stay literal ``IN`` lists. Repeat flags need the phone
+    history of all leads; the (phone, day) flags of that history are joined
+    straight onto the arm leads. The creation-day measures travel as the
+    'created' stage, so the arm leads feed a single aggregate.
     """
     names = list(arms.values())
     media = (spend.where(F.col("campaign").isin(*names))
@@ -55,28 +56,30 @@ def experiment_daily_df(leads: DataFrame, spend: DataFrame, deals: DataFrame, as
     all_leads = dedupe_leads(leads)
     lds = all_leads.where(F.col("campaign_tag").isin(*names)
                           & (local_day("created_at") >= as_date(start)))
-    phones = lds.select("phone").distinct()
-    reps = repeat_flags(all_leads.join(phones, "phone", "left_semi"), lookback_days).select("lead_id", "is_repeat")
+    reps = repeat_flags(all_leads, lookback_days, targets=lds).select("lead_id", "is_repeat")
     lds = (lds.withColumn("arm", _arm_of(F.col("campaign_tag"), arms))
            .join(reps, "lead_id", "left")
            .join(deal_flags(deals).select("lead_id", "priced"), "lead_id", "left")
            .join(first_assignment(assignments), "lead_id", "left")
            .join(close_times(status_log), "lead_id", "left"))
-    created = lds.groupBy(local_day("created_at").alias("day"), "arm").agg(
-        F.count("*").alias("leads"), count_when(F.col("in_zone") == 0).alias("out_of_zone"),
-        count_when(F.col("is_repeat")).alias("repeats"), count_when(F.col("priced")).alias("with_price"))
+    # Creation-day measures ride along as the 'created' stage, so one aggregate counts everything.
     broad = F.least(local_day("priced_at"), local_day("first_qualified_at"))
     ev = stage_events(lds, {
-        "qualified": local_day("priced_at"), "qualified_broad": broad,
+        "created": local_day("created_at"), "qualified": local_day("priced_at"), "qualified_broad": broad,
         "qualified_broad_only": F.when(F.col("priced_at").isNull(), broad),
         "assigned": F.col("assigned_day"), "appointment": local_day("appointment_at"),
-        "closed": local_day("first_close_at")}, keep=["arm"])
-    events = event_counts(ev, ["day", "arm"], EVENT_COUNTS)
+        "closed": local_day("first_close_at")}, keep=["arm", "in_zone", "is_repeat", "priced"])
+    created = F.col("stage") == "created"
+    counts = ev.groupBy("day", "arm").agg(
+        count_when(created).alias("leads"), count_when(created & (F.col("in_zone") == 0)).alias("out_of_zone"),
+        count_when(created & F.col("is_repeat")).alias("repeats"),
+        count_when(created & F.col("priced")).alias("with_price"),
+        *[count_when(F.col("stage") == v).alias(n) for n, v in EVENT_COUNTS.items()])
 
     end = to_day(as_of) - _dt.timedelta(days=1)
     keys = [{"arm": a, "campaign": n} for a, n in arms.items()]
     dense = densify_days(media, start, end, MEDIA, key_values=keys)
-    dense = dense.join(created, ["day", "arm"], "left").join(events, ["day", "arm"], "left")
+    dense = dense.join(counts, ["day", "arm"], "left")
     return dense.select("day", "arm", "campaign", F.col("spend").cast("decimal(38,4)"),
                         *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                           for c in ["impressions", "clicks", *CREATION_COUNTS, *EVENT_COUNTS]])
