@@ -51,3 +51,30 @@ def _cuts(raw):
     secs = raw.select(F.unix_micros("read_at").alias("u"))
     a, b = secs.approxQuantile("u", [1 / 3, 2 / 3], 0.0)
     return (F.timestamp_micros(F.lit(int(a))), F.timestamp_micros(F.lit(int(b))))
+
+
+def test_alert_stream_emits_each_new_alert_once_across_restarts(spark, root, scratch):
+    import datetime as dt
+
+    from adfunnel.plans.quality import alerts_with_novelty
+    from adfunnel.streaming import alerts as stream_alerts
+
+    base = os.path.join(root, "sf0.1")
+    leads = Tables(spark, base).leads
+    src = scratch + "/src"
+    days = [dt.date(2026, 4, 20) + dt.timedelta(days=i) for i in range(12)]
+    cut1, cut2 = dt.datetime(2026, 4, 24), dt.datetime(2026, 4, 28)
+    parts = [leads.where(F.col("created_at") < cut1),
+             leads.where((F.col("created_at") >= cut1) & (F.col("created_at") < cut2)),
+             leads.where(F.col("created_at") >= cut2)]
+    work = scratch + "/w"
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(src)
+        # A new query object each time: the restart resumes from the checkpoint.
+        q = stream_alerts.start_alert_stream(spark, base, days, work, max_files_per_trigger=1, source_dir=src,
+                                             file_glob="*.parquet")
+        q.awaitTermination()
+    got = stream_alerts.read_outbox(spark, work + "/outbox")
+    want = alerts_with_novelty(spark, base, days).where("is_new").select(*got.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert got.count() >= 1
