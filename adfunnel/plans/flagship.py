@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.functions.columns import as_date, blank_to_null, local_day
-from adfunnel.operators.dictionary import load_dictionary
+from adfunnel.operators.dictionary import clean_dictionary, load_dictionary
 from adfunnel.operators.funnel import event_counts, stage_events
 from adfunnel.operators.leads import close_times, dedupe_leads, first_assignment
 from adfunnel.operators.spend import NO_CAMPAIGN, NO_SUB_SOURCE, lookup_dictionary, spend_campaign, spend_segment
@@ -159,15 +159,16 @@ def _side_table_warnings(t: Tables) -> tuple[list[str], DataFrame | None, DataFr
     return warnings, targets, fx
 
 
-def refresh_manifest(spark: SparkSession, base: str, out: str | None = None, start=START, as_of=AS_OF,
-                     dictionary_min_rows: int = 20) -> DataFrame:
+def refresh_manifest(spark: SparkSession, base: str, out: str | None = None, start=START,
+                     as_of=AS_OF) -> DataFrame:
     """Manifest of the cohort report run, written beside the published report."""
     from adfunnel.plans.cohort import cohort_lead_rows, cohort_spend_rows
     from adfunnel.session import work_path
     from adfunnel.sources.sinks import publish_snapshot
 
     t = Tables(spark, base)
-    dict_rows = load_dictionary(t.campaign_dict, dictionary_min_rows).count()
+    # The manifest reports the dictionary size; refusing a short dictionary is the refresh's guard.
+    dict_rows = clean_dictionary(t.campaign_dict).count()
     warnings, _, _ = _side_table_warnings(t)
     m = manifest_row(cohort_spend_rows(spark, base, start, as_of), cohort_lead_rows(spark, base, start, as_of),
                      dict_rows, warnings)
