@@ -39,8 +39,12 @@ def duck(base: str, sql: str):
     return cols, cur.fetchall()
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", NAMES)
+# Alerts only fire on the largest tables, so their statements are also compared there.
+LARGE = {"channel_drift_alerts", "ad_contribution_alerts", "spike_alerts", "missing_price_alert_run", "alert_digest"}
+CASES = [(n, d) for n in NAMES for d in ["sf0.01", "odd"] + (["sf0.1"] if n in LARGE else [])]
+
+
+@pytest.mark.parametrize("name,dataset", CASES)
 def test_matches_sql(spark, root, name, dataset):
     base = os.path.join(root, dataset)
     cols, expected = duck(base, SQL_FILES[name].read_text())
