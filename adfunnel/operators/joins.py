@@ -22,15 +22,17 @@ def estimated_bytes(df: DataFrame) -> int | None:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+                       max_bytes: int = BROADCAST_MAX_BYTES, bounded_by: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only when ``df`` is proven small; otherwise leave the join to a shuffle.
 
     First the optimizer's estimate (the scanned files' bytes, the figure
     Spark's own broadcast threshold uses), with a threshold well below the
     memory of a task; when that is too large or unknown, a bounded
-    ``limit(max_rows + 1).count()`` decides.
+    ``limit(max_rows + 1).count()`` decides. ``bounded_by`` is an input that
+    ``df`` cannot outgrow (the raw table it filters or collapses); its plain
+    scan is much cheaper to estimate than ``df``'s whole plan.
     """
-    size = estimated_bytes(df)
+    size = estimated_bytes(bounded_by if bounded_by is not None else df)
     if size is not None and size <= max_bytes:
         return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:

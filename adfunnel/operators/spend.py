@@ -35,7 +35,7 @@ def lookup_dictionary(df: DataFrame, dictionary: DataFrame, on: str, key: str,
     d = d.select(F.col("key").alias("_dkey"),
                  *[F.col(c).alias(prefix + c) for c in ("campaign_tag", "campaign", "channel", "medium",
                                                         "platform", "media")])
-    d = broadcast_if_small(d)
+    d = broadcast_if_small(d, bounded_by=dictionary)
     return df.join(d, df[on] == d["_dkey"], "left").drop("_dkey")
 
 

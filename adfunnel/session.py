@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Skip capturing a Python call site for every DataFrame call; it only enriches error messages.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
