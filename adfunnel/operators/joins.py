@@ -47,6 +47,18 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
             .drop("_one"))
 
 
+def grid(left: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """Every row of ``left`` paired with every distinct value of ``labels[column]``, in the plan.
+
+    The distinct values are gathered into one array by a one-row aggregate,
+    shipped to every task and exploded, so no value passes through the
+    driver. Meant for short label sets (channels, arms), whose size is fixed
+    by rules rather than by the data.
+    """
+    vals = labels.agg(F.array_sort(F.collect_set(column)).alias("_vals"))
+    return with_totals(left, vals).select(*left.columns, F.explode("_vals").alias(column))
+
+
 def day_spine(spark, start, end_inclusive, name: str = "day") -> DataFrame:
     """One row per day in [start, end_inclusive]; empty when start > end."""
     from adfunnel.functions.columns import to_day

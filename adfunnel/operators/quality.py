@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.columns import count_when, local_day, pct_2dp, ratio, to_day
 from adfunnel.functions.rules import contains_any, legacy_channel, legacy_source, token_channel
-from adfunnel.operators.joins import with_totals
+from adfunnel.operators.joins import grid, with_totals
 
 NO_AD = "(no ad)"
 
@@ -117,16 +117,13 @@ def channel_health(quality: DataFrame, warn: float = 15, critical: float = 30) -
 def channel_series(quality: DataFrame) -> DataFrame:
     """Observed days crossed with observed channels; absent cells are 0.
 
-    The channel labels come from a fixed cascade, so the set collected to
-    build the grid is bounded by the rules, not by the data.
+    The channel labels come from a fixed cascade, so the grid is bounded by
+    the calendar and the rules, not by the data.
     """
     agg = quality.groupBy("day", "channel").agg(F.sum("leads").cast("long").alias("leads"),
                                                 F.sum("without_price").cast("long").alias("without_price"))
-    channels = sorted(r[0] for r in quality.select("channel").distinct().collect())
-    days = quality.select("day").distinct()
-    grid = days.select("day", F.explode(F.array(*[F.lit(c) for c in channels])).alias("channel")) \
-        if channels else days.select("day", F.lit(None).cast("string").alias("channel")).limit(0)
-    out = grid.join(agg, ["day", "channel"], "left")
+    cells = grid(quality.select("day").distinct(), quality, "channel")
+    out = cells.join(agg, ["day", "channel"], "left")
     leads = F.coalesce("leads", F.lit(0)).cast("long")
     wo = F.coalesce("without_price", F.lit(0)).cast("long")
     return out.select("day", "channel", leads.alias("leads"), wo.alias("without_price"),

@@ -72,15 +72,12 @@ def same_weekday_baseline(spark: SparkSession, base: str, start="2026-04-01", en
     lds = ld.dedupe_leads(Tables(spark, base).leads).where(
         F.col("campaign_tag").isNotNull() & day.between(F.lit(lo - _dt.timedelta(days=7)), F.lit(hi)))
     counts = lds.groupBy(day.alias("day"), token_channel("campaign_tag").alias("channel")).agg(
-        F.count("*").alias("n")).cache()
-    channels = sorted(r[0] for r in counts.select("channel").distinct().collect())
-    from adfunnel.operators.joins import day_spine
+        F.count("*").alias("n"))
+    from adfunnel.operators.joins import day_spine, grid
 
-    grid = day_spine(spark, lo, hi).select("day", F.explode(F.array(*[F.lit(c) for c in channels]))
-                                           .alias("channel")) if channels else \
-        day_spine(spark, lo, hi).select("day", F.lit(None).cast("string").alias("channel")).limit(0)
+    cells = grid(day_spine(spark, lo, hi), counts, "channel")
     prev = counts.select(F.date_add("day", 7).alias("day"), "channel", F.col("n").alias("week_before"))
-    j = grid.join(counts, ["day", "channel"], "left").join(prev, ["day", "channel"], "left")
+    j = cells.join(counts, ["day", "channel"], "left").join(prev, ["day", "channel"], "left")
     leads = F.coalesce("n", F.lit(0)).cast("long")
     wb = F.coalesce("week_before", F.lit(0)).cast("long")
     return j.select("day", "channel", leads.alias("leads"), wb.alias("week_before"), (leads - wb).alias("change"),
