@@ -113,12 +113,12 @@ def missing_price_alert_run(spark: SparkSession, base: str, as_of=AS_OF, force:
                             cfg: al.AlertConfig = al.AlertConfig()) -> DataFrame:
     """Daily alert job: current alerts marked new, state replaced, one digest row to the outbox.
 
-    State and outbox are written per run date (one partition each), so a
-    rerun of the same day replaces rather than duplicates. A forced run
-    leaves the state untouched.
+    The day's alert keys are published as a new version of that day's state
+    (a forced run leaves the state untouched); the digest row is written to
+    the outbox once per run date, so a rerun of the same day adds nothing.
     """
     from adfunnel.session import work_path
-    from adfunnel.sources.sinks import upsert_by_key
+    from adfunnel.sources.sinks import publish_snapshot, write_once
 
     as_of = to_day(as_of)
     cur = alerts_with_novelty(spark, base, [as_of], cfg).cache()
@@ -126,21 +126,13 @@ def missing_price_alert_run(spark: SparkSession, base: str, as_of=AS_OF, force:
     state_path = state_path or work_path(spark, "alerts", "state")
     outbox_path = outbox_path or work_path(spark, "alerts", "outbox")
     if not force:
-        state = cur.select(F.col("as_of").alias("day"), "type", "channel", "ad",
-                           F.current_timestamp().alias("written_at"))
-        _replace_partition(state, state_path, as_of)
+        # The day's alert keys become the next version of that day's state.
+        publish_snapshot(cur.select("type", "channel", "ad"), f"{state_path}/day={as_of.isoformat()}", 0)
     digest = al.alert_digest(cur, feed_freshness(spark, base, as_of), as_of, force)
-    upsert_by_key(digest.withColumnRenamed("as_of", "day").withColumn("written_at", F.current_timestamp()),
-                  outbox_path, ["day"], "written_at")
+    write_once(digest.drop("as_of"), f"{outbox_path}/as_of={as_of.isoformat()}")
     return result
 
 
-def _replace_partition(df: DataFrame, path: str, day) -> None:
-    """Overwrite the ``day`` partition of ``path`` with ``df`` (possibly empty)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-
-
 def alert_digest(spark: SparkSession, base: str, as_of=AS_OF, force: bool = False,
                  cfg: al.AlertConfig = al.AlertConfig()) -> DataFrame:
     """Whether today's run notifies, with alert counts and channels."""

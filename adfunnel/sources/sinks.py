@@ -4,7 +4,9 @@ A published output is a folder of numbered versions ``v000001, v000002, ...``.
 A write lands in a private staging folder first and becomes visible only when
 it is renamed to the next version number, so a reader (which takes the
 highest committed version) never sees a partial copy, and a failed guard
-leaves the previous version as it was. Paths go through the Hadoop
+leaves the previous version as it was. Per-batch and per-day outputs are
+written once, by the same staged rename. Nothing that an earlier call wrote is
+ever removed; only a call's own staging folder is. Paths go through the Hadoop
 FileSystem API, so they work on HDFS, object stores and local disks alike.
 """
 
@@ -119,40 +121,77 @@ def export_if_changed(df: DataFrame, target: str, fmt: str = "json") -> tuple[bo
     return True, n
 
 
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
+    """Write ``df`` to ``path`` unless ``path`` already exists; True when this call wrote it.
+
+    The rows land in a private staging folder beside ``path`` and are renamed
+    into place, so ``path`` appears whole or not at all, and a replay of the
+    same batch or day finds it present and writes nothing. Nothing already
+    at ``path`` is ever touched.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        return False
+    parent = path.rstrip("/").rsplit("/", 1)[0]
+    staging = f"{parent}/_staging-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").format(fmt).save(staging)
+    fs, src = _fs(spark, staging)
+    _, dst = _fs(spark, path)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        _delete_own(spark, staging)
+        return False
+    return True
+
+
+def write_partitions_once(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> list[str]:
+    """Write each ``partition_col`` value of ``df`` as ``path/col=value`` unless that folder exists.
+
+    One staged write covers every value; each value's folder is then renamed
+    into place only when absent, so every value is written exactly once no
+    matter how often the call is replayed. Returns the folder names written.
+    """
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").format(fmt).partitionBy(partition_col).save(staging)
+    fs, sp = _fs(spark, staging)
+    written = []
+    for st in fs.listStatus(sp):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith(partition_col + "=")):
+            continue
+        _, dst = _fs(spark, f"{path.rstrip('/')}/{name}")
+        if not fs.exists(dst) and fs.rename(st.getPath(), dst):
+            written.append(name)
+    _delete_own(spark, staging)
+    return written
+
+
 def upsert_by_key(updates: DataFrame, target: str, key: list[str], order_col: str,
                   partition_col: str = "day") -> DataFrame:
-    """Idempotent merge of ``updates`` into a ``partition_col``-partitioned Parquet table.
+    """Idempotent merge of ``updates`` into the versioned table ``target``; returns the merged table.
 
     Per key the row with the greatest ``order_col`` wins, whether it was
-    already stored or arrives now; so applying a batch twice, or batches out
-    of order, gives the same table. Only the partitions touched by the batch
-    are read, merged, staged and then swapped in with a dynamic partition
-    overwrite, so a reader never sees a half-merged partition. Creates the
-    table when absent. Returns the updated table.
+    already stored or arrives now, so applying a batch twice, or batches out
+    of order, gives the same table. The merge is staged and published as the
+    next version (partitioned by ``partition_col``), so readers switch
+    atomically and no earlier version is touched; a batch that changes
+    nothing publishes nothing. Meant for daily-grain tables (one row per key
+    and day), which stay small whatever the size of the raw data.
     """
     from pyspark.sql import Window
 
     spark = updates.sparkSession
     schema = updates.schema
+    cols = updates.columns
     w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in [order_col] + [
-        c for c in updates.columns if c not in key and c != order_col]])
-    fs, tp = _fs(spark, target)
-    touched = updates.select(partition_col).distinct()
-    # A dynamic partition overwrite leaves no _SUCCESS at the table root, so test the folder itself;
-    # partitions only ever appear in it by rename, complete.
-    if fs.exists(tp):
-        current = spark.read.schema(schema).parquet(target)
-        current = current.join(touched, partition_col, "left_semi")
-        merged = current.unionByName(updates)
-    else:
-        merged = updates
+        c for c in cols if c not in key and c != order_col]])
+    current = read_published(spark, target, schema).select(*cols) if latest_path(spark, target) else None
+    merged = updates if current is None else current.unionByName(updates)
     merged = merged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    staging, _ = _stage(merged.select(*updates.columns), target + "_staging", "parquet", [partition_col])
-    staged = spark.read.schema(schema).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(target))
-    _delete_own(spark, staging)
-    return spark.read.schema(schema).parquet(target).select(*updates.columns)
+    if current is not None and merged.exceptAll(current).isEmpty():
+        return current
+    publish_snapshot(merged.select(*cols), target, 0, partition_by=[partition_col])
+    return read_published(spark, target, schema).select(*cols)
 
 
 def carry_columns(fresh: DataFrame, previous: DataFrame | None, key: list[str], cols: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.sources.json_feeds import latest_readings, parse_insights
-from adfunnel.sources.sinks import path_exists, upsert_by_key
+from adfunnel.sources.sinks import read_published, upsert_by_key
 from adfunnel.sources.tables import SCHEMAS
 
 KEY = ["campaign_id", "day"]
@@ -41,10 +41,9 @@ def start_restatements(spark: SparkSession, source_dir: str, target: str, checkp
 
 
 def read_daily_spend(spark: SparkSession, target: str) -> DataFrame:
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], READING_SCHEMA)
-    return spark.read.schema(READING_SCHEMA).parquet(target).select(*[c.split()[0] for c in
-                                                                       READING_SCHEMA.split(", ")])
+    """The current version of the daily spend table (empty before the first batch)."""
+    schema = spark.createDataFrame([], READING_SCHEMA).schema
+    return read_published(spark, target, schema).select(*schema.names)
 
 
 def stream_spend_restatements(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:

@@ -3,10 +3,10 @@
 Each lead row becomes (lead_id, stage, local day) events for its non-NULL
 stage times. A streaming aggregate keeps the earliest day per (lead_id,
 stage) in the state store, with no watermark, so late rows are never
-dropped. Every micro-batch writes the keys it updated to a log partitioned
-by batch id, overwriting that partition, so a replayed batch rewrites the
-same rows. Because "earliest day" is a minimum, the counts read from the log
-do not depend on how rows were split into batches or replayed.
+dropped. Every micro-batch writes the keys it updated to a log folder of
+its batch id, written once, so a replayed batch adds nothing. Because
+"earliest day" is a minimum, the counts read from the log do not depend on
+how rows were split into batches or replayed.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.columns import local_day
 from adfunnel.operators.funnel import stage_events
+from adfunnel.sources.sinks import write_once
 from adfunnel.sources.tables import SCHEMAS
 
 STAGE_TIMES = {"created": "created_at", "qualified": "priced_at", "assigned": "first_assigned_at",
@@ -49,8 +50,8 @@ def start_stage_counts(spark: SparkSession, source_dir: str, log_path: str, chec
     first = events.groupBy("lead_id", "stage").agg(F.min("day").alias("day"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_path))
+        # One folder per batch id, written once: a replayed batch finds it and writes nothing.
+        write_once(batch, f"{log_path.rstrip('/')}/batch_id={batch_id}")
 
     w = (first.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint))

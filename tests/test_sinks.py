@@ -34,8 +34,11 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
     target = scratch + "/t"
     for b in (b1, b2, b3):
         upsert_by_key(b, target, ["day", "campaign"], "loaded_at")
-    first = sorted(tuple(r) for r in spark.read.schema(schema).parquet(target).select("day", "campaign", "spend").collect())
+    stored = spark.createDataFrame([], schema).schema
+    first = sorted(tuple(r) for r in read_published(spark, target, stored).select("day", "campaign", "spend").collect())
     for b in (b2, b1, b3, b1):
         upsert_by_key(b, target, ["day", "campaign"], "loaded_at")
-    again = sorted(tuple(r) for r in spark.read.schema(schema).parquet(target).select("day", "campaign", "spend").collect())
+    again = sorted(tuple(r) for r in read_published(spark, target, stored).select("day", "campaign", "spend").collect())
     assert first == again == [(d1, "c", 10.0), (d2, "c", 20.0), (d2, "k", 5.0)]
+    # Re-applying batches that change nothing publishes no new version; nothing earlier is removed.
+    assert versions(spark, target) == [1, 2, 3]
