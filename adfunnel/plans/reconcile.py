@@ -102,3 +102,13 @@ def campaign_month_pivot(spark: SparkSession, base: str, platform="google",
 def spend_to_cutoffs(spark: SparkSession, base: str, month="2026-04",
                      cutoffs=("2026-04-22", "2026-04-30")) -> DataFrame:
     return rc.spend_to_cutoffs(Tables(spark, base).ad_spend, month, list(cutoffs))
+
+
+def acceptance_verdict(spark: SparkSession, base: str, tol: float = 0.005, first_month="2025-01",
+                       last_month="2026-04") -> DataFrame:
+    """One row: whether the repaired regional table is accepted, with the number of checks and failures."""
+    from pyspark.sql import functions as F
+
+    rows = acceptance_check(spark, base, tol, first_month, last_month)
+    return rows.agg(F.count("*").alias("checks"), F.count_if(~F.col("pass")).alias("failures")).select(
+        (F.col("failures") == 0).alias("accepted"), F.col("checks").cast("long"), F.col("failures").cast("long"))
