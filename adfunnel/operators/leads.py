@@ -102,7 +102,7 @@ def repeat_flags(leads: DataFrame, lookback_days: int = 180, targets: DataFrame
             .select("lead_id", "created_day", F.coalesce("is_repeat", F.lit(False)).alias("is_repeat")))
 
 
-def identity_components(leads: DataFrame, checkpoint_every: int = 1, max_iter: int = 100) -> DataFrame:
+def identity_components(leads: DataFrame, max_iter: int = 100) -> DataFrame:
     """(lead_id, component_id, component_size) over phone and e-mail links.
 
     Leads sharing a trimmed non-empty phone, or a trimmed lower-cased
@@ -111,31 +111,39 @@ def identity_components(leads: DataFrame, checkpoint_every: int = 1, max_iter: i
     distributed min-label fixpoint over (lead, key) edges: each round is one
     aggregate per key and one per lead, both with map-side partial
     aggregation, so a key shared by many leads never lands whole in one task.
-    Each round is checkpointed to the shared folder to cut the lineage.
+    Each round also lets a lead take the label of its label (pointer
+    jumping), which is always a lead of the same component, so long chains
+    collapse in logarithmically many rounds. The nodes, the edges and every
+    round's labels are written as Parquet under the shared checkpoint folder,
+    which cuts the lineage and computes each of them once.
     """
-    from adfunnel.session import checkpoint_root
+    from adfunnel.session import materialize
 
-    checkpoint_root(leads.sparkSession)
     phone = F.trim(F.col("phone"))
     email = F.lower(F.trim(F.col("email")))
-    nodes = leads.select("lead_id", phone.alias("p"), email.alias("e"))
-    edges = (nodes.where(F.col("p").isNotNull() & (F.col("p") != ""))
-             .select("lead_id", F.concat(F.lit("p:"), "p").alias("k"))
-             .unionByName(nodes.where(F.col("e").isNotNull() & (F.col("e") != ""))
-                          .select("lead_id", F.concat(F.lit("e:"), "e").alias("k")))
-             .distinct())
-    edges = edges.checkpoint()
-    labels = nodes.select("lead_id", F.col("lead_id").alias("label")).distinct().checkpoint()
-    for i in range(max_iter):
-        key_min = (edges.join(labels, "lead_id").groupBy("k").agg(F.min("label").alias("kl")))
+    nodes = materialize(leads.select("lead_id", phone.alias("p"), email.alias("e")), "identity-nodes")
+    edges = materialize(
+        nodes.where(F.col("p").isNotNull() & (F.col("p") != ""))
+        .select("lead_id", F.concat(F.lit("p:"), "p").alias("k"))
+        .unionByName(nodes.where(F.col("e").isNotNull() & (F.col("e") != ""))
+                     .select("lead_id", F.concat(F.lit("e:"), "e").alias("k")))
+        .distinct(), "identity-edges")
+    # Start from the smallest lead of each key, which is the first propagation round done once.
+    key_min = edges.groupBy("k").agg(F.min("lead_id").alias("kl"))
+    first = edges.join(key_min, "k").groupBy("lead_id").agg(F.min("kl").alias("label"))
+    labels = materialize(nodes.select("lead_id").join(first, "lead_id", "left")
+                         .select("lead_id", F.coalesce("label", "lead_id").alias("label")), "identity-labels")
+    for _ in range(max_iter):
+        key_min = edges.join(labels, "lead_id").groupBy("k").agg(F.min("label").alias("kl"))
         lead_min = edges.join(key_min, "k").groupBy("lead_id").agg(F.min("kl").alias("nl"))
-        new = (labels.join(lead_min, "lead_id", "left")
-               .select("lead_id", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.col("nl") < F.col("label")).alias("_changed")))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = new.where("_changed").limit(1).count()
+        jump = labels.select(F.col("lead_id").alias("label"), F.col("label").alias("jl"))
+        step = (labels.join(lead_min, "lead_id", "left").join(jump, "label", "left")
+                .select("lead_id", "label",
+                        F.least("label", F.coalesce("nl", "label"), F.coalesce("jl", "label")).alias("nlab")))
+        new = materialize(step.select("lead_id", F.col("nlab").alias("label"),
+                                      (F.col("nlab") < F.col("label")).alias("_changed")), "identity-labels")
         labels = new.select("lead_id", "label")
-        if changed == 0:
+        if new.where("_changed").limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
     return (labels.join(sizes, "label")

@@ -69,3 +69,14 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         segs.append("run-" + uuid.uuid4().hex[:12])
     return "/".join(segs)
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet under the shared folder and return a scan of it.
+
+    Cuts the lineage like ``checkpoint()`` but stays columnar, and the upstream
+    plan runs exactly once. Each call writes a fresh folder of its own.
+    """
+    path = work_path(df.sparkSession, "stages", label, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
