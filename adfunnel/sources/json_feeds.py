@@ -54,7 +54,7 @@ def decode_result_pages(pages: DataFrame, schema: T.StructType, page_col: str =
 
 def _field(payload: Column, dotted: str) -> Column:
     """Value of field ``a.b``: dotted key 'a.b', nested a -> b, last segment 'b', then underscore key 'a_b'."""
-    head, last = dotted.rsplit(".", 1)
+    last = dotted.rsplit(".", 1)[1]
     paths = [f"$['{dotted}']", "$." + dotted, "$." + last, "$." + dotted.replace(".", "_")]
     return F.coalesce(*[F.get_json_object(payload, p) for p in paths])
 
