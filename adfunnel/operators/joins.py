@@ -41,22 +41,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate ``totals`` to every row of ``df``."""
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
+    """Attach the columns of a one-row aggregate ``totals`` to every row of ``df``.
+
+    ``totals`` runs once as a scalar subquery whose value every task
+    receives, so no join (and no pairing of rows) is involved.
+    """
+    packed = totals.select(F.struct(*totals.columns).alias("_t")).scalar()
+    return df.select("*", packed.alias("_t")).select(*df.columns, "_t.*")
 
 
 def grid(left: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """Every row of ``left`` paired with every distinct value of ``labels[column]``, in the plan.
 
-    The distinct values are gathered into one array by a one-row aggregate,
-    shipped to every task and exploded, so no value passes through the
-    driver. Meant for short label sets (channels, arms), whose size is fixed
-    by rules rather than by the data.
+    The distinct values are gathered into one sorted array by a scalar
+    subquery and exploded on each row, so no value passes through the
+    driver and no join is planned. Meant for short label sets (channels,
+    arms), whose size is fixed by rules rather than by the data.
     """
-    vals = labels.agg(F.array_sort(F.collect_set(column)).alias("_vals"))
-    return with_totals(left, vals).select(*left.columns, F.explode("_vals").alias(column))
+    vals = labels.agg(F.array_sort(F.collect_set(column))).scalar()
+    return left.select(*left.columns, F.explode(vals).alias(column))
 
 
 def day_spine(spark, start, end_inclusive, name: str = "day") -> DataFrame:
