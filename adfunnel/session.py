@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,21 +41,21 @@ def build_session(master: str | None = None, app_name: str = "adfunnel",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``, else one under the warehouse.
 
-    When the session has none (a local test run), a fresh folder under the
-    system temp directory is created and registered for this session only.
+    Executors write there and read each other's files, so it is never a
+    machine-local temporary folder. A session without the setting gets
+    ``<spark.sql.warehouse.dir>/_checkpoints``, which every executor of a
+    cluster can reach as well.
     """
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _ROOTS:
-        return _ROOTS[key]
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="adfunnel-ckpt-")
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    _ROOTS[key] = root.rstrip("/")
+    if key not in _ROOTS:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = (root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints").rstrip("/")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        _ROOTS[key] = root
     return _ROOTS[key]
 
 
