@@ -44,6 +44,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def hash_spans(buf: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes ``buf[start[i]:end[i]]`` for each i, taken eight bytes at a time."""
+    padded = np.concatenate([buf, np.zeros(8, np.uint8)])
+    lanes = np.ndarray((len(buf) + 1,), dtype="<u8", buffer=padded, strides=(1,))
+    left, at = end - start, start
+    out = mix(left.astype(np.uint64) * np.uint64(_FACTOR) ^ (lanes[at] & _LOW_BYTES[np.minimum(left, 8)]))
+    rest = np.flatnonzero(left > 8)
+    left, at = left[rest], at[rest]
+    while len(rest):
+        left, at = left - 8, at + 8
+        out[rest] = mix(out[rest] * np.uint64(_FACTOR) ^ (lanes[at] & _LOW_BYTES[np.minimum(left, 8)]))
+        more = left > 8
+        rest, left, at = rest[more], left[more], at[more]
+    return out
+
+
+def ragged(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions start[0], start[0] + 1, ... up to size[0] of them, then those from start[1], and so on."""
+    return np.arange(int(size.sum())) + np.repeat(start - np.cumsum(size) + size, size)
+
+
 class Words:
     """Word boundaries over a column of texts (a null text has no words).
 
@@ -76,19 +97,8 @@ class Words:
         return len(self.start)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes, eight bytes at a time."""
-        padded = np.concatenate([self.buf, np.zeros(8, np.uint8)])
-        lanes = np.ndarray((len(self.buf) + 1,), dtype="<u8", buffer=padded, strides=(1,))
-        left, at = self.end - self.start, self.start
-        out = mix(left.astype(np.uint64) * np.uint64(_FACTOR) ^ (lanes[at] & _LOW_BYTES[np.minimum(left, 8)]))
-        rest = np.flatnonzero(left > 8)
-        left, at = left[rest], at[rest]
-        while len(rest):
-            left, at = left - 8, at + 8
-            out[rest] = mix(out[rest] * np.uint64(_FACTOR) ^ (lanes[at] & _LOW_BYTES[np.minimum(left, 8)]))
-            more = left > 8
-            rest, left, at = rest[more], left[more], at[more]
-        return out
+        """A 64-bit hash of each word."""
+        return hash_spans(self.buf, self.start, self.end)
 
     def windows(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Start words and hashes of every run of ``size`` consecutive words within one text."""
