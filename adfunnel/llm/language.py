@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adfunnel.llm.stages import table
 from adfunnel.llm.words import LOWER, text_slices
@@ -155,40 +156,41 @@ def fit_language_model(labelled: DataFrame, max_windows: int = 12_000, window: i
     return train(data, np.repeat([labels.index(r.label) for r in rows], 4), labels)
 
 
-def identify_languages(docs: DataFrame, net: ByteNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id_col, lang_pred, score) of every row: the likeliest label and its share of the probability.
+def identify_languages(docs: DataFrame, net: ByteNetwork, keep: list[str] | None = None, text_col: str = "text") -> DataFrame:
+    """The columns ``keep`` of ``docs`` (default: all) with lang_pred, the likeliest label, and score, its probability.
 
     The whole text counts, window by window; the score is that of an average
     window. A null text, or one without any letter, is ``und`` with score 0, as
-    is every text when the network has no labels.
+    is every text when the network has no labels. Columns of ``docs`` that are
+    called lang_pred or score are replaced.
     """
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in ("lang_pred", "score")]
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in text_slices(batches, max_bytes=2 << 20):
-            texts = batch.column("text").cast(pa.large_binary())
+        for batch in text_slices(batches, text_col, max_bytes=2 << 20):
+            readable = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
+            texts = batch.column(text_col).fill_null("").cast(pa.large_binary())
             _, offsets, data = texts.buffers()
             offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-            data = LOWER[np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]] if offsets[-1] > offsets[0] else \
-                np.zeros(0, np.uint8)
-            known = np.diff(offsets) > 0
             best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-            if known.any() and model.labels:
+            known = readable & bool(model.labels)
+            if known.any():
+                data = LOWER[np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]]
                 windows, owner = cut_windows(data, offsets - offsets[0], model.window)
                 size = np.count_nonzero(windows, axis=1).astype(np.float64)
                 total = np.zeros((len(texts), len(model.labels)))
                 np.add.at(total, owner, model.log_probabilities(windows) * size[:, None])
                 mean = total[known] / np.maximum(np.bincount(owner, size, len(texts))[known, None], 1)
                 best[known], score[known] = mean.argmax(axis=1), np.exp(_log_softmax(mean)).max(axis=1)
-            names = [model.labels[b] if k and model.labels else UNKNOWN for b, k in zip(best, known, strict=True)]
-            yield pa.record_batch([batch.column("id"), pa.array(names, pa.string()), pa.array(score)],
-                                  names=["id", "lang_pred", "score"])
+            names = [model.labels[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
+            yield pa.record_batch([*[batch.column(c) for c in keep], pa.array(names, pa.string()), pa.array(score)],
+                                  names=[*keep, "lang_pred", "score"])
 
-    # A text without letters reaches the network as an empty one.
-    readable = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).otherwise(F.lit(""))
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(readable, F.lit("")).alias("text")) \
-        .mapInArrow(run, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
+    columns = keep if text_col in keep else [*keep, text_col]
+    schema = T.StructType([docs.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double")
+    return docs.select(*columns, F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("has a letter")).mapInArrow(run, schema)
 
 
 def held_out(id_col: str = "doc_id", folds: int = 5) -> Column:
@@ -200,4 +202,4 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Predicted language of every document, with a fifth of the documents kept from training."""
     docs = table(spark, base, "documents")
     net = fit_language_model(docs.where(~held_out()))
-    return identify_languages(docs, net).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return identify_languages(docs, net, ["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

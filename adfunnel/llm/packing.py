@@ -192,10 +192,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, id_col
     return pack_pieces(pieces.df, capacity).withColumnRenamed("id", id_col)
 
 
-def packed_documents(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens.
+def default_tokenizer() -> str:
+    """The file of BPE ranks in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
-    ``tokenizer`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
-    """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_documents(table(spark, base, "documents"), tokenizer)
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens."""
+    return pack_documents(table(spark, base, "documents"), default_tokenizer())

@@ -104,12 +104,14 @@ def _earlier_windows(group: pa.Table) -> pa.Table:
                     _group_min(inverse, owner, len(distinct))[inverse] < owner)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, layout: bool = True, id_col: str = "doc_id",
+                             text_col: str = "text") -> DataFrame:
     """``docs`` without the words that repeat a document of a smaller id.
 
     A word goes if it lies in a run of ``window`` words that also occurs in a
-    document with a smaller id. All runs are judged on the texts as given. The
-    words left are joined by single spaces. All columns stay, and ``n_words``
+    document with a smaller id. All runs are judged on the texts as given. With
+    ``layout``, a word goes with the white space before it and all else stays as
+    it is; without, the words left are joined by single spaces. All columns stay, and ``n_words``
     (words given) and ``n_removed`` are added, replacing columns of these names. A null text
     becomes an empty one; rows with equal ids don't remove each other's words, and
     a null id counts as the largest.
@@ -154,7 +156,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
             edge = np.zeros(len(block.words) + 1, dtype=np.int64)
             edge[repeats] += 1
             np.add.at(edge, repeats + window, -1)
-            yield _without(block, np.cumsum(edge[:-1]) > 0, text_col)
+            yield _without(block, np.cumsum(edge[:-1]) > 0, layout, text_col)
 
     answer = "block long, bucket int, answer binary"
     anchors = Stage(by_block(store.df.select("block", "rows").mapInArrow(ask_anchors, question)
@@ -166,25 +168,34 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     return asked.join(windows.df, "block", "left").mapInArrow(remove, schema)
 
 
-def _without(block: _Block, gone: np.ndarray, text_col: str) -> pa.RecordBatch:
+def _without(block: _Block, gone: np.ndarray, layout: bool, text_col: str) -> pa.RecordBatch:
     """The block's rows with the texts that are left when the words in ``gone`` go."""
     words, docs = block.words, len(block.rows)
-    data, start, end = words.spaced()
-    kept = np.flatnonzero(~gone)
-    size = end[kept] - start[kept] + 1  # with the space behind
-    owner = words.doc[kept]
-    last = np.flatnonzero(np.diff(owner, append=-1))
-    size[last] -= 1
-    text = data[ragged(start[kept], size)]
-    offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, size, docs).astype(np.int64))])
-    array = pa.Array.from_buffers(pa.large_string(), docs, [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(text.tobytes())])
+    total, kept = np.diff(words.first), np.flatnonzero(~gone)
+    if layout:
+        start = np.concatenate([[0], words.end[:-1]])
+        filled = np.flatnonzero(total)
+        start[words.first[filled]] = words.offsets[filled]
+        edge = np.zeros(len(words.buf) + 1, dtype=np.int8)
+        np.add.at(edge, start[gone], 1)
+        np.add.at(edge, words.end[gone], -1)
+        stays = np.cumsum(edge[:-1], dtype=np.int8) == 0
+        text = words.buf[stays]
+        offsets = np.concatenate([[0], np.cumsum(stays)])[words.offsets]
+    else:
+        data, start, end = words.spaced()
+        size = end[kept] - start[kept] + 1  # with the space behind
+        size[np.flatnonzero(np.diff(words.doc[kept], append=-1))] -= 1
+        text = data[ragged(start[kept], size)]
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(words.doc[kept], size, docs).astype(np.int64))])
+    array = pa.Array.from_buffers(pa.large_string(), docs, [None, pa.py_buffer(offsets.astype(np.int64).tobytes()),
+                                                            pa.py_buffer(text.tobytes())]).cast(pa.string())
     names = [*block.rows.schema.names, "n_words", "n_removed"]
-    total = np.diff(words.first)
-    columns = [array.cast(pa.string()) if name == text_col else block.rows.column(name) for name in block.rows.schema.names]
-    return pa.record_batch([*columns, pa.array(total), pa.array(total - np.bincount(owner, minlength=docs))], names=names)
+    columns = [array if name == text_col else block.rows.column(name) for name in block.rows.schema.names]
+    return pa.record_batch([*columns, pa.array(total), pa.array(total - np.bincount(words.doc[kept], minlength=docs))], names=names)
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Per document: its words, how many repeat an earlier document, and a digest of the text that is left."""
-    rows = remove_repeated_passages(table(spark, base, "documents").select("doc_id", "text"))
+    rows = remove_repeated_passages(table(spark, base, "documents").select("doc_id", "text"), layout=False)
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
