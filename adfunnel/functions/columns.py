@@ -81,10 +81,14 @@ def round_double(c: str | Column, scale: int) -> Column:
 
 
 def decimal_ratio(num: str | Column, den: str | Column) -> Column:
-    """Exact decimal quotient, NULL on a NULL or zero divisor."""
+    """Quotient of two amounts to 14 decimals, NULL on a NULL or zero divisor.
+
+    The types leave Spark room for 14 decimals; wider ones would round the
+    quotient to 6 before the caller rounds it again.
+    """
     d = col(den)
     return F.when(d.isNull() | (d == 0), F.lit(None)).otherwise(
-        col(num).cast("decimal(38,10)") / d.cast("decimal(38,10)"))
+        col(num).cast("decimal(24,4)") / d.cast("decimal(24,4)"))
 
 
 def sum_or_null(c: str | Column) -> Column:

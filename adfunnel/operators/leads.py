@@ -102,7 +102,7 @@ def repeat_flags(leads: DataFrame, lookback_days: int = 180, targets: DataFrame
             .select("lead_id", "created_day", F.coalesce("is_repeat", F.lit(False)).alias("is_repeat")))
 
 
-def identity_components(leads: DataFrame, max_iter: int = 100) -> DataFrame:
+def identity_components(leads: DataFrame) -> DataFrame:
     """(lead_id, component_id, component_size) over phone and e-mail links.
 
     Leads sharing a trimmed non-empty phone, or a trimmed lower-cased
@@ -133,7 +133,7 @@ def identity_components(leads: DataFrame, max_iter: int = 100) -> DataFrame:
     first = edges.join(key_min, "k").groupBy("lead_id").agg(F.min("kl").alias("label"))
     labels = materialize(nodes.select("lead_id").join(first, "lead_id", "left")
                          .select("lead_id", F.coalesce("label", "lead_id").alias("label")), "identity-labels")
-    for _ in range(max_iter):
+    while True:
         key_min = edges.join(labels, "lead_id").groupBy("k").agg(F.min("label").alias("kl"))
         lead_min = edges.join(key_min, "k").groupBy("lead_id").agg(F.min("kl").alias("nl"))
         jump = labels.select(F.col("lead_id").alias("label"), F.col("label").alias("jl"))

@@ -353,7 +353,8 @@ def campaign_month_pivot(spend: DataFrame, platform: str, months: list[str]) ->
 def spend_to_cutoffs(spend: DataFrame, month: str, cutoffs: list) -> DataFrame:
     """Trusted spend per platform key up to each cutoff day of a month."""
     rows = spend.where(month_key("day") == month)
-    names = ["to_first", "to_second", "to_third", "to_fourth"]
+    ordinals = ["first", "second", "third", "fourth"]
+    names = [f"to_{ordinals[i] if i < len(ordinals) else i + 1}" for i in range(len(cutoffs))]
     cols = [F.round(_sum0(F.col("day") <= as_date(c), "spend"), 0).cast("long").alias(names[i])
             for i, c in enumerate(cutoffs)]
     return rows.groupBy(platform_key("platform").alias("platform")).agg(*cols)

@@ -91,7 +91,7 @@ def spend_segments(spend: DataFrame, dictionary: DataFrame, start, as_of) -> Dat
 def convert_local_spend(manual: DataFrame) -> DataFrame:
     """Local-currency spend to USD rows; rows without a day, amount or positive rate are dropped."""
     ok = manual.where(F.col("day").isNotNull() & F.col("spend_local").isNotNull() & (F.col("fx_rate") > 0))
-    usd = F.round(F.col("spend_local") / F.col("fx_rate"), 2).cast("decimal(18,2)")
+    usd = F.round(F.col("spend_local").cast("decimal(24,9)") / F.col("fx_rate").cast("decimal(24,9)"), 2).cast("decimal(18,2)")
     return ok.select("day", "platform", "campaign", "loaded_at", usd.alias("spend"),
                      F.coalesce("clicks", F.lit(0)).cast("long").alias("clicks"),
                      F.coalesce("impressions", F.lit(0)).cast("long").alias("impressions"))

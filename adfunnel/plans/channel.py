@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.columns import as_date, count_when, decimal_ratio, local_day, to_day
@@ -114,24 +114,24 @@ def channel_event_series_df(leads: DataFrame, assignments: DataFrame, status_log
 def channel_event_series(spark: SparkSession, base: str, token="newchannel", start="2026-01-15",
                          as_of="2026-05-01", publish_to: str | None = None) -> DataFrame:
     """One channel's zero-filled daily funnel by event date; published only when it has a row."""
-    from adfunnel.session import work_path
+    from adfunnel.session import output_path
     from adfunnel.sources.sinks import publish_snapshot
 
     t = Tables(spark, base)
     series = channel_event_series_df(t.leads, t.assignments, t.status_log, token, start, as_of)
-    publish_snapshot(series, publish_to or work_path(spark, "published", "channel_event_series"), 1)
+    publish_snapshot(series, publish_to or output_path(spark, base, "published", "channel_event_series"), 1)
     return series
 
 
 def publish_event_series(spark: SparkSession, base: str, min_rows: int = 1, target: str | None = None) -> DataFrame:
     """Publish the channel event series only when it has ``min_rows`` rows; return the published copy."""
-    from adfunnel.session import work_path
+    from adfunnel.session import output_path
     from adfunnel.sources.sinks import publish_snapshot, read_published
 
     t = Tables(spark, base)
     series = channel_event_series_df(t.leads, t.assignments, t.status_log, "newchannel", "2026-01-15",
                                      "2026-05-01")
-    target = target or work_path(spark, "published", "channel_event_series_guarded")
+    target = target or output_path(spark, base, "published", "channel_event_series_guarded")
     publish_snapshot(series, target, min_rows)
     return read_published(spark, target, series.schema)
 
@@ -145,10 +145,14 @@ def platform_funnel(spark: SparkSession, base: str, platform="Google", source_id
                                       & day.between(as_date(start), as_date(end)))
     lds = lookup_dictionary(lds, t.campaign_dict, "campaign_tag", "campaign_tag")
     lds = lds.where(F.lower(F.col("d_platform")) == platform.lower())
-    return lds.rollup(day.alias("day")).agg(
+    daily = lds.groupBy(day.alias("day")).agg(
         F.count("*").alias("created"), count_when(F.col("first_qualified_at").isNotNull()).alias("qualified"),
         count_when(F.col("first_assigned_at").isNotNull()).alias("assigned"),
         count_when(F.col("appointment_at").isNotNull()).alias("appointments"))
+    # A total of its own, since a rollup of no rows has none.
+    total = daily.agg(F.lit(None).cast("date").alias("day"),
+                      *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in daily.columns[1:]])
+    return daily.unionByName(total)
 
 
 def channel_scorecard(spark: SparkSession, base: str, token="newchannel", start="2026-01-15",
@@ -156,7 +160,8 @@ def channel_scorecard(spark: SparkSession, base: str, token="newchannel", start=
     """Daily scorecard of one channel: spend, cohort funnel and five ratios.
 
     Spend prefers the connector feed: on a day where the connector has any
-    row its whole day wins over the hand-loaded rows (converted to USD).
+    row its whole day wins over the hand-loaded rows (converted to USD), of
+    which the newest load of a campaign's day counts.
     Leads are labelled by the dictionary medium, else 'Conversion' or
     'Traffic' by name token, else 'unclassified'; the funnel is by creation
     day and label. Days with spend but no leads, or the reverse, keep NULL
@@ -169,8 +174,9 @@ def channel_scorecard(spark: SparkSession, base: str, token="newchannel", start=
             .groupBy("day").agg(F.sum("spend").alias("spend"), F.sum("clicks").alias("clicks"),
                                 F.sum("impressions").alias("impressions"))
             .withColumn("spend_source", F.lit("connector")))
+    newest = F.row_number().over(Window.partitionBy("day", "campaign").orderBy(F.desc("loaded_at"), F.desc("spend")))
     man = (convert_local_spend(t.manual_spend.where(F.lower(F.col("campaign")).contains(token)))
-           .where(F.col("day").between(lo, hi))
+           .where(F.col("day").between(lo, hi)).withColumn("load", newest).where("load = 1")
            .groupBy("day").agg(F.sum("spend").alias("spend"), F.sum("clicks").alias("clicks"),
                                F.sum("impressions").alias("impressions"))
            .withColumn("spend_source", F.lit("manual")))
@@ -197,15 +203,21 @@ def channel_scorecard(spark: SparkSession, base: str, token="newchannel", start=
                     *SERIES_COLUMNS,
                     cost_ratio("spend", "created").alias("cpl"), cost_ratio("spend", "qualified").alias("cpql"),
                     cost_ratio("spend", "assigned").alias("cpla"),
+                    cost_ratio("spend", "appointments").alias("cost_per_appointment"),
                     F.round(F.try_divide(F.col("clicks").cast("double"), F.col("impressions")), 4).alias("ctr"),
                     F.round(F.try_divide(F.col("qualified").cast("double"), F.col("created")), 4)
                     .alias("qualified_rate"))
 
 
 def channel_evaluation(spark: SparkSession, base: str, as_of="2026-05-01", start="2026-01-01",
-                       good: float = 51, trailing_days: int = 7) -> DataFrame:
+                       good: float = 51, expected: float = 71, trailing_days: int = 7,
+                       trial: str = "newchannel") -> DataFrame:
     """Lifetime against trailing-week costs per web channel, plus the blended mix ('All').
 
+    Campaigns whose name holds ``trial`` are the channel under trial, a row of
+    its own ('Trial') beside the established ones. ``needed_for_expected`` is
+    the next figure for the expected threshold in place of the good one.
+
     needed_qualified_per_100_clicks = 100 x CPC / good: how many qualified
     leads a hundred clicks must bring for the cost per qualified lead to
     meet the good threshold.
@@ -214,19 +226,22 @@ def channel_evaluation(spark: SparkSession, base: str, as_of="2026-05-01", start
     end = to_day(as_of) - _dt.timedelta(days=1)
     recent_lo = to_day(as_of) - _dt.timedelta(days=trailing_days)
     lo, hi = as_date(start), F.lit(end)
+    channel = lambda name: F.when(F.lower(F.col(name)).contains(trial), "Trial").otherwise(
+        token_channel(name, brand_first=True))
     s = (t.ad_spend.where(F.col("day").between(lo, hi) & ~contains_any("campaign", list(SPEND_EXCLUDE)))
-         .select(token_channel("campaign", brand_first=True).alias("channel"), "spend", "clicks",
+         .select(channel("campaign").alias("channel"), "spend", "clicks",
                  (F.col("day") >= F.lit(recent_lo)).alias("recent")))
     day = local_day("created_at")
     lds = dedupe_leads(t.leads).where(day.between(lo, hi) & (F.col("source_id") == 3))
-    lds = lds.select(token_channel("campaign_tag", brand_first=True).alias("channel"),
+    lds = lds.join(assigned_ids(t.assignments), "lead_id", "left")
+    lds = lds.select(channel("campaign_tag").alias("channel"), F.col("has_assignment").alias("a"),
                      F.col("priced_at").isNotNull().alias("q"), (day >= F.lit(recent_lo)).alias("recent"))
     sa = s.where(~F.col("channel").isin("Brand", "Other")).rollup("channel").agg(
         F.sum("spend").alias("spend"), F.sum("clicks").alias("clicks"),
         F.sum(F.when(F.col("recent"), F.col("spend"))).alias("spend_7d"),
         F.sum(F.when(F.col("recent"), F.col("clicks"))).alias("clicks_7d"))
     la = lds.where(~F.col("channel").isin("Brand", "Other")).rollup("channel").agg(
-        F.count("*").alias("leads"), count_when(F.col("q")).alias("qualified"),
+        F.count("*").alias("leads"), count_when(F.col("q")).alias("qualified"), count_when(F.col("a")).alias("assigned"),
         count_when(F.col("recent")).alias("leads_7d"), count_when(F.col("recent") & F.col("q")).alias("qualified_7d"))
     key = F.coalesce(F.col("channel"), F.lit("All"))
     j = sa.select(key.alias("channel"), *[c for c in sa.columns if c != "channel"]).join(
@@ -234,7 +249,9 @@ def channel_evaluation(spark: SparkSession, base: str, as_of="2026-05-01", start
     cpc = cost_ratio("spend", "clicks", 4)
     return j.select(
         "channel", F.col("spend").cast("decimal(38,4)").alias("spend"), "clicks", "leads", "qualified",
-        cost_ratio("spend", "leads").alias("cpl"), cost_ratio("spend", "qualified").alias("cpql"),
+        "assigned", cost_ratio("spend", "leads").alias("cpl"), cost_ratio("spend", "qualified").alias("cpql"),
+        cost_ratio("spend", "assigned").alias("cpla"),
         F.col("spend_7d").cast("decimal(38,4)").alias("spend_7d"), "leads_7d", "qualified_7d",
         cost_ratio("spend_7d", "leads_7d").alias("cpl_7d"), cost_ratio("spend_7d", "qualified_7d").alias("cpql_7d"),
-        cpc.alias("cpc"), F.round(cpc * 100.0 / good, 2).alias("needed_qualified_per_100_clicks"))
+        cpc.alias("cpc"), F.round(cpc * 100.0 / good, 2).alias("needed_qualified_per_100_clicks"),
+        F.round(cpc * 100.0 / expected, 2).alias("needed_for_expected"))

@@ -101,10 +101,10 @@ def paid_media_cohort_feed(spark: SparkSession, base: str, feed_path: str | None
     Returns the report rows. The feed goes to ``feed_path`` (default: the
     shared work folder).
     """
-    from adfunnel.session import work_path
+    from adfunnel.session import output_path
     from adfunnel.sources.sinks import export_if_changed
 
     report = paid_media_cohort(spark, base, start, as_of)
-    feed_path = feed_path or work_path(spark, "feeds", "paid_media_cohort")
+    feed_path = feed_path or output_path(spark, base, "feeds", "paid_media_cohort")
     export_if_changed(report, feed_path)
     return report

@@ -94,11 +94,11 @@ def experiment_daily(spark: SparkSession, base: str, arms: dict[str, str] = ARMS
 def experiment_daily_refresh(spark: SparkSession, base: str, target: str | None = None,
                              arms: dict[str, str] = ARMS, start=START, as_of=AS_OF) -> DataFrame:
     """Compute the daily experiment table and publish it when it has a row; returns the published copy."""
-    from adfunnel.session import work_path
+    from adfunnel.session import output_path
     from adfunnel.sources.sinks import publish_snapshot, read_published
 
     daily = experiment_daily(spark, base, arms, start, as_of)
-    target = target or work_path(spark, "published", "experiment_daily")
+    target = target or output_path(spark, base, "published", "experiment_daily")
     publish_snapshot(daily, target, 1)
     return read_published(spark, target, daily.schema)
 

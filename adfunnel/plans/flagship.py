@@ -9,6 +9,7 @@ today counts today; leads are therefore not pruned by creation date.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,17 +145,22 @@ def manifest_row(spend_rows: DataFrame, lead_rows: DataFrame, dictionary_rows: i
              F.array(*[F.lit(w) for w in sorted(warnings)]).cast("array<string>").alias("warnings"))
 
 
-def _side_table_warnings(t: Tables) -> tuple[list[str], DataFrame | None, DataFrame]:
+def _side_table_warnings(t: Tables) -> tuple[list[str], DataFrame | None, DataFrame | None]:
+    """Targets and monthly rates, each None with a warning when its table is missing, unreadable or too short."""
     from adfunnel.sources.sheets import TooFewRows, unpivot_targets
 
     warnings: list[str] = []
-    targets = None
+    targets = fx = None
     try:
         targets = unpivot_targets(t.sheet_cells, min_rows=20)
-    except TooFewRows:
+    except (TooFewRows, PySparkException):
         warnings.append("targets")
-    fx = monthly_rates(t.fx_daily)
-    if fx.isEmpty():
+    try:
+        fx = monthly_rates(t.fx_daily)
+        if fx.isEmpty():
+            warnings.append("fx")
+    except PySparkException:
+        fx = None
         warnings.append("fx")
     return warnings, targets, fx
 
@@ -163,7 +169,7 @@ def refresh_manifest(spark: SparkSession, base: str, out: str | None = None, sta
                      as_of=AS_OF) -> DataFrame:
     """Manifest of the cohort report run, written beside the published report."""
     from adfunnel.plans.cohort import cohort_lead_rows, cohort_spend_rows
-    from adfunnel.session import work_path
+    from adfunnel.session import output_path
     from adfunnel.sources.sinks import publish_snapshot
 
     t = Tables(spark, base)
@@ -172,7 +178,7 @@ def refresh_manifest(spark: SparkSession, base: str, out: str | None = None, sta
     warnings, _, _ = _side_table_warnings(t)
     m = manifest_row(cohort_spend_rows(spark, base, start, as_of), cohort_lead_rows(spark, base, start, as_of),
                      dict_rows, warnings)
-    out = out or work_path(spark, "published", "paid_media_cohort")
+    out = out or output_path(spark, base, "feeds", "paid_media_cohort")
     publish_snapshot(m, out + "/manifest", 1)
     return m
 
@@ -184,11 +190,11 @@ def paid_media_daily_refresh(spark: SparkSession, base: str, out: str | None = N
     A failing optional input (targets, rates) is recorded as a warning and
     never stops the run. Returns the published report.
     """
-    from adfunnel.session import work_path
+    from adfunnel.session import output_path
     from adfunnel.sources.sinks import publish_snapshot, read_published
 
     t = Tables(spark, base)
-    out = out or work_path(spark, "published", "paid_media_daily")
+    out = out or output_path(spark, base, "published", "paid_media_daily")
     dictionary = load_dictionary(t.campaign_dict, dictionary_min_rows)
     report = paid_media_daily_df(t.leads, t.ad_spend, dictionary, t.crm_deals, t.assignments, t.status_log,
                                  start, as_of)
@@ -196,7 +202,8 @@ def paid_media_daily_refresh(spark: SparkSession, base: str, out: str | None = N
     warnings, targets, fx = _side_table_warnings(t)
     if targets is not None:
         publish_snapshot(targets, out + "/targets", 1)
-    publish_snapshot(fx, out + "/fx", 0)
+    if fx is not None:
+        publish_snapshot(fx, out + "/fx", 0)
     published = read_published(spark, out + "/report", report.schema)
     manifest = published.agg(
         F.count("*").alias("rows"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),

@@ -117,14 +117,14 @@ def missing_price_alert_run(spark: SparkSession, base: str, as_of=AS_OF, force:
     (a forced run leaves the state untouched); the digest row is written to
     the outbox once per run date, so a rerun of the same day adds nothing.
     """
-    from adfunnel.session import work_path
+    from adfunnel.session import output_path
     from adfunnel.sources.sinks import publish_snapshot, write_once
 
     as_of = to_day(as_of)
     cur = alerts_with_novelty(spark, base, [as_of], cfg).cache()
     result = cur.select("type", "channel", "ad", "recent_rate", "base_rate", "is_new")
-    state_path = state_path or work_path(spark, "alerts", "state")
-    outbox_path = outbox_path or work_path(spark, "alerts", "outbox")
+    state_path = state_path or output_path(spark, base, "alerts", "state")
+    outbox_path = outbox_path or output_path(spark, base, "alerts", "outbox")
     if not force:
         # The day's alert keys become the next version of that day's state.
         publish_snapshot(cur.select("type", "channel", "ad"), f"{state_path}/day={as_of.isoformat()}", 0)
@@ -133,8 +133,15 @@ def missing_price_alert_run(spark: SparkSession, base: str, as_of=AS_OF, force:
     return result
 
 
-def alert_digest(spark: SparkSession, base: str, as_of=AS_OF, force: bool = False,
+def alert_digest(spark: SparkSession, base: str, as_of=AS_OF, force: bool = False, outbox_path: str | None = None,
                  cfg: al.AlertConfig = al.AlertConfig()) -> DataFrame:
-    """Whether today's run notifies, with alert counts and channels."""
+    """Whether today's run notifies, with alert counts and channels; written to the outbox once per date."""
+    from adfunnel.session import output_path
+    from adfunnel.sources.sinks import write_once
+
+    as_of = to_day(as_of)
     cur = alerts_with_novelty(spark, base, [as_of], cfg)
-    return al.alert_digest(cur, feed_freshness(spark, base, as_of), as_of, force)
+    digest = al.alert_digest(cur, feed_freshness(spark, base, as_of), as_of, force)
+    outbox_path = outbox_path or output_path(spark, base, "alerts", "digests")
+    write_once(digest.drop("as_of"), f"{outbox_path}/as_of={as_of.isoformat()}")
+    return digest

@@ -89,7 +89,7 @@ def manual_spend_upsert(spark: SparkSession, base: str, target: str | None = Non
     gives the same table as applying them one by one in load order, and
     re-applying any of them changes nothing.
     """
-    from adfunnel.session import work_path
+    from adfunnel.session import output_path, work_path
     from adfunnel.sources.sinks import upsert_by_key
 
     target = target or work_path(spark, "tables", "manual_spend_daily", fresh=True)
@@ -127,8 +127,8 @@ def refresh_insight_spend(latest: DataFrame, target: str) -> DataFrame:
 
 def ad_insights_spend_refresh(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """One spend row per campaign and day from drifting insight readings; newest reading wins; upserted."""
-    from adfunnel.session import work_path
+    from adfunnel.session import output_path, work_path
 
     latest = json_feeds.latest_readings(json_feeds.parse_insights(Tables(spark, base).ad_insights))
-    refresh_insight_spend(latest, target or work_path(spark, "tables", "insight_spend_daily"))
+    refresh_insight_spend(latest, target or output_path(spark, base, "tables", "insight_spend_daily"))
     return latest

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -70,6 +71,11 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return "/".join(segs)
 
 
+def output_path(spark: SparkSession, base: str, *parts: str) -> str:
+    """Default place of a job's output: one folder per job and input folder, the same in every run."""
+    return work_path(spark, *parts, "input-" + hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12])
+
+
 def materialize(df, label: str):
     """Write ``df`` as Parquet under the shared folder and return a scan of it.
 

@@ -63,6 +63,11 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base: str, name: str) -> str:
+    """Pattern for a stream over one table, be it a single file or a folder of part files."""
+    return table_path(base, name) + "*"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan one table of ``base`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.sources.json_feeds import latest_readings, parse_insights
 from adfunnel.sources.sinks import read_published, upsert_by_key
-from adfunnel.sources.tables import SCHEMAS
+from adfunnel.sources.tables import SCHEMAS, stream_path
 
 KEY = ["campaign_id", "day"]
 READING_SCHEMA = ("campaign_id string, day date, campaign_name string, spend_local decimal(18,4), "
@@ -50,7 +50,7 @@ def stream_spend_restatements(spark: SparkSession, base: str, work: str | None =
     """Run the restatement stream over the insight files of ``base``; return the daily spend table."""
     from adfunnel.session import work_path
     work = work or work_path(spark, "streams", "restatements", fresh=True)
-    q = start_restatements(spark, base, work + "/daily", work + "/checkpoint", max_files_per_trigger=1,
-                           file_glob="ad_insights.parquet")
+    q = start_restatements(spark, stream_path(base, "ad_insights"), work + "/daily", work + "/checkpoint",
+                           max_files_per_trigger=1)
     q.awaitTermination()
     return read_daily_spend(spark, work + "/daily")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.columns import local_day
 from adfunnel.operators.funnel import stage_events
 from adfunnel.sources.sinks import write_once
-from adfunnel.sources.tables import SCHEMAS
+from adfunnel.sources.tables import SCHEMAS, stream_path
 
 STAGE_TIMES = {"created": "created_at", "qualified": "priced_at", "assigned": "first_assigned_at",
                "appointment": "appointment_at", "closed": "closed_at"}
@@ -69,7 +69,6 @@ def stream_stage_counts(spark: SparkSession, base: str, work: str | None = None)
     """Run the stream over the lead files of ``base`` to completion and return the daily stage counts."""
     from adfunnel.session import work_path
     work = work or work_path(spark, "streams", "stage_counts", fresh=True)
-    q = start_stage_counts(spark, base, work + "/log", work + "/checkpoint", max_files_per_trigger=1,
-                           file_glob="leads.parquet")
+    q = start_stage_counts(spark, stream_path(base, "leads"), work + "/log", work + "/checkpoint", max_files_per_trigger=1)
     q.awaitTermination()
     return read_stage_counts(spark, work + "/log")
