@@ -143,9 +143,11 @@ def fit_language_model(labelled: DataFrame, max_windows: int = 12_000, window: i
     """
     place = lambda k: F.pmod(F.xxhash64(text_col, F.lit(k)), F.greatest(F.length(text_col) - window // 2, F.lit(1))) + 1
     cuts = F.array(*[F.col(text_col).substr(place(k).cast("int"), F.lit(window)) for k in range(4)])
+    wanted, total = max(max_windows // 4, 1), labelled.where(F.col(label_col).isNotNull()).count()
+    share = min(1.0, 2 * wanted / max(total, 1))  # the hashes below which about twice as many texts lie
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull() & (F.length(text_col) > 0)) \
-        .select(F.col(label_col).alias("label"), cuts.alias("cuts"), F.xxhash64(text_col, F.lit("sample")).alias("h")) \
-        .orderBy("h", "label").limit(max(max_windows // 4, 1)).collect()
+        .withColumn("h", F.xxhash64(text_col, F.lit("sample"))).where(F.col("h") / 2.0**63 <= 2 * share - 1) \
+        .select(F.col(label_col).alias("label"), cuts.alias("cuts"), "h").orderBy("h", "label").limit(wanted).collect()
     labels = sorted({r.label for r in rows})
     if not labels:
         return ByteNetwork([], window, np.zeros((256, 0), np.float32), [], *[np.zeros(0, np.float32)] * 3)

@@ -32,8 +32,9 @@ from adfunnel.llm.words import Words, mix, text_slices
 CONTEXTS = 1 << 16
 END = np.uint64(0x5BD1E9955BD1E995)  # stands for a text's end, and for the context of its first word
 _COMMON = 5000  # a word is common if it makes up more than one in so many tokens of a slice of texts
-_BUCKET_TOKENS = 2_000_000
+_BUCKET_TOKENS = 1_500_000
 _SLICE = 4096
+_BASE_STEPS, _SCORE_STEPS = 2.0 ** 26, 2.0 ** 14  # per unit of log10
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,11 +46,16 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, (mix(before) >> np.uint64(48)).astype(np.uint16), np.repeat(np.arange(len(size)), size)
 
 
+def _steps(values: np.ndarray, kind: type) -> np.ndarray:
+    """Each value less the one before it: small numbers, where values ascend."""
+    return np.diff(values.astype(kind), prepend=kind(0))
+
+
 def common_words(docs: DataFrame) -> np.ndarray:
     """Hashes of the words that may be a large share of the training texts, in order; ``_COMMON`` of them at most."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=3 << 20):
             word, count = np.unique(tokens(batch.column("text"))[0], return_counts=True)
             often = count * _COMMON > count.sum()
             yield pa.record_batch([pa.array(word[often].view(np.int64)), pa.array(count[often])], names=["word", "n"])
@@ -65,7 +71,7 @@ def deal_tokens(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, part = shared.value, TaskContext.get().partitionId()
-        for number, batch in enumerate(text_slices(batches)):
+        for number, batch in enumerate(text_slices(batches, max_bytes=3 << 20)):
             word, context, text = tokens(batch.column("text"))
             place = word
             if len(frequent):
@@ -83,7 +89,7 @@ def deal_tokens(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
                 first = np.flatnonzero(np.concatenate([[True], mine[1:] != mine[:-1]]))
                 present, owner = np.unique(text[chosen], return_inverse=True)
                 out.append((int(k), pack(np.diff(mine[first], prepend=np.uint64(0))), pack(np.diff(first, append=len(mine)).astype(np.uint32)),
-                            pack(context[chosen]), pack(owner.astype(np.uint32)), pack(present.astype(np.uint32)), pack(ids[present]),
+                            pack(context[chosen]), pack(owner.astype(np.uint32)), pack(_steps(present, np.uint32)), pack(_steps(ids[present], np.int64)),
                             pack(train[present].astype(np.uint8))))
             columns = list(zip(*out, strict=True))
             yield pa.record_batch([pa.array([part << 32 | number] * len(out), pa.int64()), pa.array(columns[0], pa.int32()),
@@ -98,7 +104,8 @@ def _gather(group: pa.Table) -> pa.Table:
     """One row for a bucket: its words, the contexts of each with their training counts, and the tokens' texts."""
     read = lambda name, kind: [unpack(x, kind) for x in group.column(name).to_pylist()]
     words, at = np.unique(np.concatenate([np.cumsum(x, dtype=np.uint64) for x in read("words", np.uint64)]), return_inverse=True)
-    texts = read("texts", np.uint32)
+    texts = [np.cumsum(x, dtype=np.uint32) for x in read("texts", np.uint32)]
+    ids = [np.cumsum(x) for x in read("ids", np.int64)]
     shift = np.cumsum([0] + [len(x) for x in texts[:-1]])
     owner = np.concatenate([x + s for x, s in zip(read("owners", np.uint32), shift.astype(np.uint32), strict=True)])
     pair = np.repeat(at, np.concatenate(read("runs", np.uint32))).astype(np.uint64) << np.uint64(16) | np.concatenate(
@@ -112,7 +119,7 @@ def _gather(group: pa.Table) -> pa.Table:
            "contexts": (pair[first] & np.uint64(0xFFFF)).astype(np.uint16), "counts": count,
            "sizes": np.diff(first, append=len(pair)).astype(np.uint32), "owners": owner,
            "slices": np.repeat(np.array(group.column("slice").to_pylist(), np.int64), [len(x) for x in texts]),
-           "texts": np.concatenate(texts), "ids": np.concatenate(read("ids", np.int64))}
+           "texts": np.concatenate(texts), "ids": np.concatenate(ids)}
     return pa.table({"bucket": group.column("bucket")[:1], **{k: pa.array([pack(v)], pa.binary()) for k, v in row.items()}})
 
 
@@ -315,24 +322,30 @@ def score_texts(docs: DataFrame, train: Column, samples: int = 2, burn_in: int =
                 parent = (seated + new) / (sample["guests"] + t.strength)
                 back = t.strength + t.discount * sample["tables"][bucket.contexts]
                 chance += (bucket.counts - t.discount * tables + back * parent[bucket.word]) / (t.customers[bucket.contexts] + t.strength)
-            token = np.repeat(np.arange(len(bucket.counts)), bucket.sizes)
+            token = np.repeat(np.arange(len(bucket.counts), dtype=np.int32), bucket.sizes)
             word, n = bucket.word[token], len(bucket.ids)
             add = lambda values, owners=bucket.owners, n=n: np.bincount(owners, values, n)
             base = np.log10((count + 0.1) / (t.tokens + 0.1 * (t.vocabulary + 1)))
             sums = [add(None), add((count > 0)[word]), add(base[word]), add(np.log10(chance / samples)[token])]
             edges = np.flatnonzero(np.diff(bucket.slices, prepend=-1))
             parts = [slice(a, b) for a, b in zip(edges, [*edges[1:], n], strict=True)]
-            columns = [bucket.texts, bucket.ids, sums[0].astype(np.uint32), sums[1].astype(np.uint32), *sums[2:]]
-            yield pa.record_batch([pa.array(bucket.slices[edges]), *[pa.array([pack(c[p]) for p in parts], pa.binary()) for c in columns]],
+            # A text has a share in most buckets, so shares travel in few bytes: logarithms in steps of a fixed size.
+            shares = [sums[0].astype(np.uint32), sums[1].astype(np.uint32), np.rint(sums[2] * -_BASE_STEPS).astype(np.int64),
+                      np.rint(sums[3] * -_SCORE_STEPS).astype(np.int64)]
+            steps = [[pack(_steps(c[p], k)) for p in parts] for c, k in ((bucket.texts, np.uint32), (bucket.ids, np.int64))]
+            yield pa.record_batch([pa.array(bucket.slices[edges]), *[pa.array(c, pa.binary()) for c in steps],
+                                   *[pa.array([pack(c[p]) for p in parts], pa.binary()) for c in shares]],
                                   names=["slice", "texts", "ids", "n", "known", "base", "score"])
 
     def collect(group: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.concatenate([unpack(x, kind) for x in group.column(name).to_pylist()])
-        _, first_at, at = np.unique(read("texts", np.uint32), return_index=True, return_inverse=True)
-        add = lambda name, kind: np.bincount(at, read(name, kind))
-        return pa.table({"id": read("ids", np.int64)[first_at], "n_tokens": add("n", np.uint32).astype(np.int64),
-                         "n_known": add("known", np.uint32).astype(np.int64), "base_score": add("base", np.float64),
-                         "score": add("score", np.float64)})
+        read = lambda name, kind: [unpack(x, kind) for x in group.column(name).to_pylist()]
+        texts = np.concatenate([np.cumsum(x, dtype=np.uint32) for x in read("texts", np.uint32)])
+        ids = np.concatenate([np.cumsum(x) for x in read("ids", np.int64)])
+        _, first_at, at = np.unique(texts, return_index=True, return_inverse=True)
+        add = lambda name, kind: np.bincount(at, np.concatenate(read(name, kind)))
+        return pa.table({"id": ids[first_at], "n_tokens": add("n", np.uint32).astype(np.int64),
+                         "n_known": add("known", np.uint32).astype(np.int64), "base_score": add("base", np.int64) / -_BASE_STEPS,
+                         "score": add("score", np.int64) / -_SCORE_STEPS})
 
     return store.df.mapInArrow(price, "slice long, texts binary, ids binary, n binary, known binary, base binary, score binary") \
         .groupBy("slice").applyInArrow(collect, "id long, n_tokens long, n_known long, base_score double, score double") \
