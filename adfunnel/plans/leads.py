@@ -7,9 +7,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.functions.columns import local_day, to_day
+from adfunnel.functions.columns import as_date, local_day, to_day
 from adfunnel.functions.rules import token_channel
 from adfunnel.operators import leads as ld
+from adfunnel.operators import maturity
 from adfunnel.sources.tables import Tables
 
 
@@ -82,3 +83,15 @@ def same_weekday_baseline(spark: SparkSession, base: str, start="2026-04-01", en
     wb = F.coalesce("week_before", F.lit(0)).cast("long")
     return j.select("day", "channel", leads.alias("leads"), wb.alias("week_before"), (leads - wb).alias("change"),
                     F.try_divide(leads.cast("double"), wb.cast("double")).alias("ratio"))
+
+
+def cohort_maturity(spark: SparkSession, base: str, as_of="2026-05-01") -> DataFrame:
+    """How far each monthly lead cohort had come at every age in complete months before ``as_of``."""
+    t = Tables(spark, base)
+    return maturity.cohort_maturity(t.leads, t.assignments, t.status_log, as_date(as_of))
+
+
+def milestone_source_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Assignments and closes dated on the lead row against the official logs, per month and source."""
+    t = Tables(spark, base)
+    return maturity.milestone_source_audit(t.leads, t.assignments, t.status_log)

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from adfunnel.functions.columns import ratio
 from adfunnel.operators import dictionary as dc
 from adfunnel.operators import spend as sp
+from adfunnel.operators import spend_checks
 from adfunnel.plans.flagship import monthly_rates
 from adfunnel.sources import json_feeds, sheets
 from adfunnel.sources.tables import Tables
@@ -132,3 +133,52 @@ def ad_insights_spend_refresh(spark: SparkSession, base: str, target: str | None
     latest = json_feeds.latest_readings(json_feeds.parse_insights(Tables(spark, base).ad_insights))
     refresh_insight_spend(latest, target or output_path(spark, base, "tables", "insight_spend_daily"))
     return latest
+
+
+def _publish(df: DataFrame, base: str, *name: str) -> None:
+    """Publish a companion of a report, also when it has no rows."""
+    from adfunnel.session import output_path
+    from adfunnel.sources.sinks import publish_snapshot
+
+    publish_snapshot(df, output_path(df.sparkSession, base, *name), 0)
+
+
+def complete_daily_spend(spark: SparkSession, base: str) -> DataFrame:
+    """USD spend of all platforms, hand-loaded where a connector lacks a day.
+
+    The newest hand-loaded rows that have no value in USD are published as
+    ``rejects/manual_spend``, so that missing spend can be seen.
+    """
+    t = Tables(spark, base)
+    newest = spend_checks.newest_loads(t.manual_spend)
+    _publish(spend_checks.unconvertible(newest), base, "rejects", "manual_spend")
+    return spend_checks.complete_daily_spend(t.ad_spend, newest)
+
+
+def insight_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """How the ad platform corrected each campaign-day after its first reading.
+
+    The days of history that a load must repeat, the longest time any corrected
+    day took to settle, are published as ``reports/insight_reload_window``.
+    """
+    rows = spend_checks.insight_restatements(json_feeds.parse_insights(Tables(spark, base).ad_insights))
+    _publish(rows.where("restatements > 0").agg(F.max("settled_after").alias("reload_days")), base,
+             "reports", "insight_reload_window")
+    return rows
+
+
+def local_total_acceptance(spark: SparkSession, base: str, tolerance: float = 0.005) -> DataFrame:
+    """Whether each monthly local-currency total equals USD spend times the exchange rate.
+
+    One overall flag, true when all rows pass, is published as ``reports/local_total_accepted``.
+    """
+    t = Tables(spark, base)
+    rows = spend_checks.local_total_acceptance(t.regional_spend, monthly_rates(t.fx_daily), tolerance)
+    _publish(rows.agg((F.count_if(~F.col("pass")) == 0).alias("accepted")), base, "reports", "local_total_accepted")
+    return rows
+
+
+def unmapped_campaigns(spark: SparkSession, base: str) -> DataFrame:
+    """Campaign names and lead tags that the dictionary cannot classify, with the key they probably meant."""
+    t = Tables(spark, base)
+    return spend_checks.unmapped_campaigns(t.ad_spend, t.leads, t.campaign_dict)
