@@ -82,6 +82,8 @@ def deal_tokens(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             ids = batch.column("id").to_numpy(zero_copy_only=False)
             train = batch.column("train").to_numpy(zero_copy_only=False)
+            home = np.zeros(len(ids), np.int32)  # one of a text's buckets carries its id, the others a 0
+            home[text] = bucket
             out = []
             for k in np.flatnonzero(np.diff(edges)):
                 chosen = order[edges[k]:edges[k + 1]]
@@ -89,7 +91,8 @@ def deal_tokens(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
                 first = np.flatnonzero(np.concatenate([[True], mine[1:] != mine[:-1]]))
                 present, owner = np.unique(text[chosen], return_inverse=True)
                 out.append((int(k), pack(np.diff(mine[first], prepend=np.uint64(0))), pack(np.diff(first, append=len(mine)).astype(np.uint32)),
-                            pack(context[chosen]), pack(owner.astype(np.uint32)), pack(_steps(present, np.uint32)), pack(_steps(ids[present], np.int64)),
+                            pack(context[chosen]), pack(owner.astype(np.uint32)), pack(_steps(present, np.uint32)),
+                            pack(np.where(home[present] == k, ids[present], 0).astype(np.int64)),
                             pack(train[present].astype(np.uint8))))
             columns = list(zip(*out, strict=True))
             yield pa.record_batch([pa.array([part << 32 | number] * len(out), pa.int64()), pa.array(columns[0], pa.int32()),
@@ -105,7 +108,7 @@ def _gather(group: pa.Table) -> pa.Table:
     read = lambda name, kind: [unpack(x, kind) for x in group.column(name).to_pylist()]
     words, at = np.unique(np.concatenate([np.cumsum(x, dtype=np.uint64) for x in read("words", np.uint64)]), return_inverse=True)
     texts = [np.cumsum(x, dtype=np.uint32) for x in read("texts", np.uint32)]
-    ids = [np.cumsum(x) for x in read("ids", np.int64)]
+    ids = read("ids", np.int64)
     shift = np.cumsum([0] + [len(x) for x in texts[:-1]])
     owner = np.concatenate([x + s for x, s in zip(read("owners", np.uint32), shift.astype(np.uint32), strict=True)])
     pair = np.repeat(at, np.concatenate(read("runs", np.uint32))).astype(np.uint64) << np.uint64(16) | np.concatenate(
@@ -332,18 +335,18 @@ def score_texts(docs: DataFrame, train: Column, samples: int = 2, burn_in: int =
             # A text has a share in most buckets, so shares travel in few bytes: logarithms in steps of a fixed size.
             shares = [sums[0].astype(np.uint32), sums[1].astype(np.uint32), np.rint(sums[2] * -_BASE_STEPS).astype(np.int64),
                       np.rint(sums[3] * -_SCORE_STEPS).astype(np.int64)]
-            steps = [[pack(_steps(c[p], k)) for p in parts] for c, k in ((bucket.texts, np.uint32), (bucket.ids, np.int64))]
-            yield pa.record_batch([pa.array(bucket.slices[edges]), *[pa.array(c, pa.binary()) for c in steps],
-                                   *[pa.array([pack(c[p]) for p in parts], pa.binary()) for c in shares]],
+            yield pa.record_batch([pa.array(bucket.slices[edges]), pa.array([pack(_steps(bucket.texts[p], np.uint32)) for p in parts], pa.binary()),
+                                   *[pa.array([pack(c[p]) for p in parts], pa.binary()) for c in (bucket.ids, *shares)]],
                                   names=["slice", "texts", "ids", "n", "known", "base", "score"])
 
     def collect(group: pa.Table) -> pa.Table:
         read = lambda name, kind: [unpack(x, kind) for x in group.column(name).to_pylist()]
         texts = np.concatenate([np.cumsum(x, dtype=np.uint32) for x in read("texts", np.uint32)])
-        ids = np.concatenate([np.cumsum(x) for x in read("ids", np.int64)])
-        _, first_at, at = np.unique(texts, return_index=True, return_inverse=True)
+        present, at = np.unique(texts, return_inverse=True)
+        ids = np.zeros(len(present), np.int64)
+        np.add.at(ids, at, np.concatenate(read("ids", np.int64)))
         add = lambda name, kind: np.bincount(at, np.concatenate(read(name, kind)))
-        return pa.table({"id": ids[first_at], "n_tokens": add("n", np.uint32).astype(np.int64),
+        return pa.table({"id": ids, "n_tokens": add("n", np.uint32).astype(np.int64),
                          "n_known": add("known", np.uint32).astype(np.int64), "base_score": add("base", np.int64) / -_BASE_STEPS,
                          "score": add("score", np.int64) / -_SCORE_STEPS})
 
