@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spellings of "this lead carries no campaign tag" besides NULL.
@@ -51,6 +51,13 @@ def month_key(day: str | Column) -> Column:
     return F.date_format(col(day), "yyyy-MM")
 
 
+def in_months(day: str | Column, first: str, last: str | None = None) -> Column:
+    """Whether a day lies in the months from ``first`` to ``last`` ('yyyy-MM'): day bounds, which reach the file scan."""
+    lo = _dt.date.fromisoformat(f"{first}-01")
+    hi = _dt.date.fromisoformat(f"{last or first}-28") + _dt.timedelta(days=4)
+    return (col(day) >= F.lit(lo)) & (col(day) < F.lit(hi.replace(day=1)))
+
+
 def platform_key(p: str | Column) -> Column:
     """lower(trim(platform)) with NULL and '' grouped as '(none)'."""
     k = F.lower(F.trim(col(p)))
@@ -75,11 +82,6 @@ def pct_2dp(part: str | Column, whole: str | Column) -> Column:
     return q / F.lit(100.0)
 
 
-def round_double(c: str | Column, scale: int) -> Column:
-    """Half-away-from-zero rounding of an exact (decimal) value, returned as double."""
-    return F.round(col(c), scale).cast("double")
-
-
 def decimal_ratio(num: str | Column, den: str | Column) -> Column:
     """Quotient of two amounts to 14 decimals, NULL on a NULL or zero divisor.
 
@@ -91,11 +93,6 @@ def decimal_ratio(num: str | Column, den: str | Column) -> Column:
         col(num).cast("decimal(24,4)") / d.cast("decimal(24,4)"))
 
 
-def sum_or_null(c: str | Column) -> Column:
-    """SUM that stays NULL when every input is NULL (Spark's default)."""
-    return F.sum(col(c))
-
-
 def sum_zero(c: str | Column) -> Column:
     """SUM that treats NULL as 0."""
     return F.sum(F.coalesce(col(c), F.lit(0)))
@@ -121,8 +118,3 @@ def first_match(rules: Iterable[tuple[Column, str]], default: str | None) -> Col
     if expr is None:
         return F.lit(default)
     return expr.otherwise(F.lit(default))
-
-
-def select_as(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """Project and cast to a declared ``[(name, sql_type)]`` output shape."""
-    return df.select([F.col(n).cast(t).alias(n) for n, t in columns])

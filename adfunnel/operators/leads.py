@@ -115,7 +115,9 @@ def identity_components(leads: DataFrame) -> DataFrame:
     jumping), which is always a lead of the same component, so long chains
     collapse in logarithmically many rounds. The nodes, the edges and every
     round's labels are written as Parquet under the shared checkpoint folder,
-    which cuts the lineage and computes each of them once.
+    which cuts the lineage and computes each of them once. So are the minima per
+    key and the group sizes: a join between written tables shuffles both sides
+    for itself, so adaptive execution can split a key with very many leads.
     """
     from adfunnel.session import materialize
 
@@ -129,12 +131,12 @@ def identity_components(leads: DataFrame) -> DataFrame:
                      .select("lead_id", F.concat(F.lit("e:"), "e").alias("k")))
         .distinct(), "identity-edges")
     # Start from the smallest lead of each key, which is the first propagation round done once.
-    key_min = edges.groupBy("k").agg(F.min("lead_id").alias("kl"))
+    key_min = materialize(edges.groupBy("k").agg(F.min("lead_id").alias("kl")), "identity-keys")
     first = edges.join(key_min, "k").groupBy("lead_id").agg(F.min("kl").alias("label"))
     labels = materialize(nodes.select("lead_id").join(first, "lead_id", "left")
                          .select("lead_id", F.coalesce("label", "lead_id").alias("label")), "identity-labels")
     while True:
-        key_min = edges.join(labels, "lead_id").groupBy("k").agg(F.min("label").alias("kl"))
+        key_min = materialize(edges.join(labels, "lead_id").groupBy("k").agg(F.min("label").alias("kl")), "identity-keys")
         lead_min = edges.join(key_min, "k").groupBy("lead_id").agg(F.min("kl").alias("nl"))
         jump = labels.select(F.col("lead_id").alias("label"), F.col("label").alias("jl"))
         step = (labels.join(lead_min, "lead_id", "left").join(jump, "label", "left")
@@ -145,7 +147,7 @@ def identity_components(leads: DataFrame) -> DataFrame:
         labels = new.select("lead_id", "label")
         if new.where("_changed").limit(1).count() == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
+    sizes = materialize(labels.groupBy("label").agg(F.count("*").alias("component_size")), "identity-sizes")
     return (labels.join(sizes, "label")
             .select("lead_id", F.col("label").alias("component_id"),
                     F.col("component_size").cast("long")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adfunnel.functions.columns import as_date, decimal_ratio, month_key, platform_key, sorted_join
+from adfunnel.functions.columns import as_date, decimal_ratio, in_months, month_key, platform_key, sorted_join
 
 # The platform whose regional rows carry real per-area clicks and impressions.
 REGIONAL_CLICKS_PLATFORM = "Facebook"
@@ -49,20 +49,33 @@ def repair_allocation(regional: DataFrame, keys=("country", "day", "platform", "
         F.col("rows").cast("long"))
 
 
-def flag_duplicates(regional: DataFrame, keys=("day", "platform", "campaign")) -> DataFrame:
-    """Adds ``is_duplicate``: unallocated row of a campaign-day that also has allocated rows.
-
-    The flag comes from a per-campaign-day aggregate joined back on the
-    keys; the aggregate has one row per campaign-day.
-    """
-    has = (regional.groupBy(*keys).agg(F.max(F.col("allocation_source").isNotNull()).alias("_has_alloc")))
-    j = regional.join(has, list(keys), "left")
-    return j.withColumn("is_duplicate", F.col("allocation_source").isNull() & F.col("_has_alloc")).drop("_has_alloc")
+def kept_sums(regional: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    """Per campaign-day, each measure's sum as loaded (``all_*``) and without the kept original's part (``kept_*``)."""
+    alloc = F.col("allocation_source").isNotNull()
+    days = regional.groupBy("day", "platform", "campaign").agg(
+        F.max(alloc).alias("_has_alloc"), F.max("clicks").alias("max_clicks"), F.count_if(~alloc).alias("unallocated_rows"),
+        F.sum(F.when(~alloc, F.col("spend"))).alias("unallocated_spend"),
+        *[F.sum(m).alias(f"all_{m}") for m in measures],
+        *[F.sum(F.when(alloc, F.col(m))).alias(f"_alloc_{m}") for m in measures])
+    kept = [F.when(F.col("_has_alloc"), F.col(f"_alloc_{m}")).otherwise(F.col(f"all_{m}")).alias(f"kept_{m}") for m in measures]
+    return days.select("day", "platform", "campaign", "max_clicks", "unallocated_rows", "unallocated_spend",
+                       *[f"all_{m}" for m in measures], *kept)
 
 
-def trusted_for_country(spend: DataFrame, regional_country: DataFrame) -> DataFrame:
+def of_country(trusted: DataFrame, regional_country: DataFrame) -> DataFrame:
     """Trusted rows whose campaign occurs in the country's regional rows (a semi-join on campaign)."""
-    return spend.join(regional_country.select("campaign").distinct(), "campaign", "left_semi")
+    return trusted.join(regional_country.select("campaign").distinct(), "campaign", "left_semi")
+
+
+def trusted_months(spend: DataFrame, regional_country: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    """Trusted sums per month and platform key over the country's campaigns.
+
+    The rows are summed per campaign before the semi-join, so a campaign with a
+    large share of all rows brings no more to it than any other.
+    """
+    sums = [F.sum(m).alias(m) for m in measures]
+    per_campaign = spend.groupBy("campaign", month_key("day").alias("month"), platform_key("platform").alias("platform")).agg(*sums)
+    return of_country(per_campaign, regional_country).groupBy("month", "platform").agg(*sums)
 
 
 def reconcile_monthly(regional: DataFrame, spend: DataFrame, country: str, start, as_of) -> DataFrame:
@@ -77,11 +90,10 @@ def reconcile_monthly(regional: DataFrame, spend: DataFrame, country: str, start
                  F.sum("amount_mxn").cast(MONEY).alias("candidate_mxn"),
                  F.sum("original_amount").cast(MONEY).alias("original_total"),
                  sorted_join("currency").alias("currencies")))
-    trus = (trusted_for_country(spend.where((F.col("day") >= lo) & (F.col("day") < hi)), reg_c)
-            .groupBy(month_key("day").alias("month"), platform_key("platform").alias("platform"))
-            .agg(F.sum("spend").cast(MONEY).alias("trusted_spend"),
-                 F.sum("clicks").cast("long").alias("trusted_clicks"),
-                 F.sum("impressions").cast("long").alias("trusted_impressions")))
+    trus = trusted_months(spend.where((F.col("day") >= lo) & (F.col("day") < hi)), reg_c,
+                          ("spend", "clicks", "impressions")).select(
+        "month", "platform", F.col("spend").cast(MONEY).alias("trusted_spend"), F.col("clicks").cast("long").alias("trusted_clicks"),
+        F.col("impressions").cast("long").alias("trusted_impressions"))
     j = trus.join(cand, ["month", "platform"], "full")
     rel = F.round(decimal_ratio("candidate_spend", "trusted_spend") - 1, 4).cast("double")
     rate = F.round(decimal_ratio("candidate_mxn", "candidate_spend"), 2).cast("double")
@@ -110,9 +122,7 @@ def reconcile_three_way(regional: DataFrame, spend: DataFrame, country: str, as_
     dup = F.when(F.col("_has_alloc"), F.coalesce("_orig", F.lit(0))).otherwise(F.lit(0))
     cand = cd.groupBy(month_key("day").alias("month"), platform_key("platform").alias("platform")).agg(
         F.sum("_total").alias("raw"), F.sum(dup).alias("duplicate"))
-    trus = (trusted_for_country(spend.where(F.col("day") < hi), reg_c)
-            .groupBy(month_key("day").alias("month"), platform_key("platform").alias("platform"))
-            .agg(F.sum("spend").alias("trusted")))
+    trus = trusted_months(spend.where(F.col("day") < hi), reg_c, ("spend",)).withColumnRenamed("spend", "trusted")
     j = trus.join(cand, ["month", "platform"], "full")
     repaired = F.col("raw") - F.col("duplicate")
     return j.select("month", "platform", F.col("trusted").cast(MONEY), F.col("raw").cast(MONEY),
@@ -125,20 +135,13 @@ def reconcile_repaired(regional: DataFrame, spend: DataFrame, country: str, star
     """Repaired regional spend, MXN and clicks against trusted; clicks recovered from dropped originals."""
     lo, hi = as_date(start), as_date(as_of)
     reg_c = regional.where(F.col("country") == country)
-    r = flag_duplicates(reg_c.where((F.col("day") >= lo) & (F.col("day") < hi)))
-    kept = ~F.col("is_duplicate")
-    cd = r.groupBy("day", "platform", "campaign").agg(
-        F.sum(F.when(kept, F.col("spend"))).alias("spend"),
-        F.sum(F.when(kept, F.col("amount_mxn"))).alias("mxn"),
-        F.sum(F.when(kept, F.col("clicks"))).alias("_kept_clicks"),
-        F.max("clicks").alias("_max_clicks"))
-    clicks = F.when(F.col("platform") == REGIONAL_CLICKS_PLATFORM, F.col("_kept_clicks")).otherwise(F.col("_max_clicks"))
-    cand = cd.groupBy(month_key("day").alias("month"), platform_key("platform").alias("platform")).agg(
-        F.sum("spend").cast(MONEY).alias("repaired_spend"), F.sum("mxn").cast(MONEY).alias("repaired_mxn"),
+    days = kept_sums(reg_c.where((F.col("day") >= lo) & (F.col("day") < hi)), ("spend", "amount_mxn", "clicks"))
+    clicks = F.when(F.col("platform") == REGIONAL_CLICKS_PLATFORM, F.col("kept_clicks")).otherwise(F.col("max_clicks"))
+    cand = days.groupBy(month_key("day").alias("month"), platform_key("platform").alias("platform")).agg(
+        F.sum("kept_spend").cast(MONEY).alias("repaired_spend"), F.sum("kept_amount_mxn").cast(MONEY).alias("repaired_mxn"),
         F.sum(clicks).cast("long").alias("repaired_clicks"))
-    trus = (trusted_for_country(spend.where((F.col("day") >= lo) & (F.col("day") < hi)), reg_c)
-            .groupBy(month_key("day").alias("month"), platform_key("platform").alias("platform"))
-            .agg(F.sum("spend").cast(MONEY).alias("trusted_spend"), F.sum("clicks").cast("long").alias("trusted_clicks")))
+    trus = trusted_months(spend.where((F.col("day") >= lo) & (F.col("day") < hi)), reg_c, ("spend", "clicks")).select(
+        "month", "platform", F.col("spend").cast(MONEY).alias("trusted_spend"), F.col("clicks").cast("long").alias("trusted_clicks"))
     j = trus.join(cand, ["month", "platform"], "full")
     rel = F.round(decimal_ratio("repaired_spend", "trusted_spend") - 1, 4).cast("double")
     return j.select("month", "platform", "trusted_spend", "repaired_spend", rel.alias("rel_diff"), "repaired_mxn",
@@ -149,16 +152,16 @@ def reconcile_campaigns(regional: DataFrame, spend: DataFrame, country: str, mon
                         platforms=("google", "bing", "tiktok")) -> DataFrame:
     """Per-campaign regional against trusted figures for one month."""
     reg_c = regional.where(F.col("country") == country)
-    cand = (reg_c.where(month_key("day") == month)
+    cand = (reg_c.where(in_months("day", month))
             .groupBy(platform_key("platform").alias("platform"), "campaign")
             .agg(F.sum("spend").cast(MONEY).alias("candidate_spend"),
                  F.sum("clicks").cast("long").alias("candidate_clicks"),
                  F.count("*").alias("candidate_rows"), F.count_distinct("region").alias("regions"),
                  F.array_join(F.sort_array(F.collect_set("product")), ",").alias("products")))
-    trus = (trusted_for_country(spend.where(month_key("day") == month), reg_c)
-            .groupBy(platform_key("platform").alias("platform"), "campaign")
-            .agg(F.sum("spend").cast(MONEY).alias("trusted_spend"),
-                 F.sum("clicks").cast("long").alias("trusted_clicks"), F.count("*").alias("trusted_rows")))
+    trus = of_country(spend.where(in_months("day", month))
+                      .groupBy(platform_key("platform").alias("platform"), "campaign")
+                      .agg(F.sum("spend").cast(MONEY).alias("trusted_spend"),
+                           F.sum("clicks").cast("long").alias("trusted_clicks"), F.count("*").alias("trusted_rows")), reg_c)
     j = trus.join(cand, ["platform", "campaign"], "full").where(F.col("platform").isin(*platforms))
     return j.select("platform", "campaign", "products", "trusted_spend", "candidate_spend", "trusted_clicks",
                     "candidate_clicks", F.col("trusted_rows").cast("long"), F.col("candidate_rows").cast("long"),
@@ -171,14 +174,13 @@ def campaign_variances(regional: DataFrame, spend: DataFrame, country: str, star
     """Campaigns whose repaired regional total is off from trusted, with the months that differ."""
     lo, hi = as_date(start), as_date(end)
     reg_c = regional.where(F.col("country") == country)
-    r = flag_duplicates(reg_c.where(F.col("day").between(lo, hi)))
     pk = platform_key("platform")
-    rep = (r.where(pk.isin(*platforms))
-           .groupBy(pk.alias("platform"), "campaign", month_key("day").alias("month"))
-           .agg(F.sum(F.when(~F.col("is_duplicate"), F.col("spend"))).alias("repaired")))
-    act = (trusted_for_country(spend.where(F.col("day").between(lo, hi) & pk.isin(*platforms)), reg_c)
+    wanted = F.col("day").between(lo, hi) & pk.isin(*platforms)
+    rep = (kept_sums(reg_c.where(wanted), ("spend",))
            .groupBy(pk.alias("platform"), "campaign", month_key("day").alias("month"))
-           .agg(F.sum("spend").alias("actual")))
+           .agg(F.sum("kept_spend").alias("repaired")))
+    act = of_country(spend.where(wanted).groupBy(pk.alias("platform"), "campaign", month_key("day").alias("month"))
+                     .agg(F.sum("spend").alias("actual")), reg_c)
     j = act.join(rep, ["platform", "campaign", "month"], "full").select(
         "platform", "campaign", "month", F.coalesce("actual", F.lit(0)).alias("actual"),
         F.coalesce("repaired", F.lit(0)).alias("repaired"))
@@ -300,24 +302,19 @@ def null_spend_audit(regional: DataFrame, country: str) -> DataFrame:
 
 def allocation_summary(regional: DataFrame, country: str, start, end) -> DataFrame:
     """Raw against repaired regional spend per platform, with unallocated spend and MXN total."""
-    r = flag_duplicates(regional.where((F.col("country") == country)
-                                       & F.col("day").between(as_date(start), as_date(end))))
-    null_src = F.col("allocation_source").isNull()
-    return r.groupBy("platform").agg(
-        F.sum("spend").cast(MONEY).alias("raw"),
-        F.sum(F.when(~F.col("is_duplicate"), F.col("spend"))).cast(MONEY).alias("repaired"),
-        F.sum(F.when(null_src, F.col("spend"))).cast(MONEY).alias("unallocated"),
-        F.count_if(null_src).cast("long").alias("unallocated_rows"),
-        F.sum("amount_mxn").cast(MONEY).alias("mxn"))
+    days = kept_sums(regional.where((F.col("country") == country) & F.col("day").between(as_date(start), as_date(end))),
+                     ("spend", "amount_mxn"))
+    return days.groupBy("platform").agg(
+        F.sum("all_spend").cast(MONEY).alias("raw"), F.sum("kept_spend").cast(MONEY).alias("repaired"),
+        F.sum("unallocated_spend").cast(MONEY).alias("unallocated"),
+        F.sum("unallocated_rows").cast("long").alias("unallocated_rows"), F.sum("all_amount_mxn").cast(MONEY).alias("mxn"))
 
 
 def acceptance_rows(regional: DataFrame, platform_totals: DataFrame, tol: float = 0.005,
                     first_month: str = "2025-01", last_month: str = "2026-04") -> DataFrame:
     """Monthly repaired regional figures against the platforms' own, per measure, with a pass flag."""
-    rep = repair_allocation(regional)
-    m = month_key("day")
-    cand = (rep.where(m.between(first_month, last_month))
-            .groupBy(m.alias("month"), platform_key("platform").alias("platform"))
+    cand = (repair_allocation(regional.where(in_months("day", first_month, last_month)))
+            .groupBy(month_key("day").alias("month"), platform_key("platform").alias("platform"))
             .agg(F.sum("spend").alias("spend"), F.sum("clicks").alias("clicks"),
                  F.sum("impressions").alias("impressions")))
     ref = (platform_totals.where(F.col("month").between(first_month, last_month))
@@ -345,14 +342,14 @@ def accepted(rows: DataFrame) -> bool:
 def campaign_month_pivot(spend: DataFrame, platform: str, months: list[str]) -> DataFrame:
     """One spend column per month (integers, 0 when none) plus first and last active day per campaign."""
     m = month_key("day")
-    rows = spend.where((platform_key("platform") == platform) & m.isin(*months))
+    rows = spend.where((platform_key("platform") == platform) & in_months("day", min(months), max(months)) & m.isin(*months))
     cols = [F.round(_sum0(m == mo, "spend"), 0).cast("long").alias(f"m{i + 1:02d}") for i, mo in enumerate(months)]
     return rows.groupBy("campaign").agg(*cols, F.min("day").alias("first_day"), F.max("day").alias("last_day"))
 
 
 def spend_to_cutoffs(spend: DataFrame, month: str, cutoffs: list) -> DataFrame:
     """Trusted spend per platform key up to each cutoff day of a month."""
-    rows = spend.where(month_key("day") == month)
+    rows = spend.where(in_months("day", month))
     ordinals = ["first", "second", "third", "fourth"]
     names = [f"to_{ordinals[i] if i < len(ordinals) else i + 1}" for i in range(len(cutoffs))]
     cols = [F.round(_sum0(F.col("day") <= as_date(c), "spend"), 0).cast("long").alias(names[i])

@@ -1,8 +1,8 @@
-"""Spend attribution, segmentation, currency conversion and feed preference."""
+"""Spend attribution, segmentation and currency conversion."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.functions.columns import blank_to_null, col, first_match, sum_zero
@@ -95,10 +95,3 @@ def convert_local_spend(manual: DataFrame) -> DataFrame:
     return ok.select("day", "platform", "campaign", "loaded_at", usd.alias("spend"),
                      F.coalesce("clicks", F.lit(0)).cast("long").alias("clicks"),
                      F.coalesce("impressions", F.lit(0)).cast("long").alias("impressions"))
-
-
-def prefer_source(feeds: DataFrame, key: list[str], priority_col: str = "priority") -> DataFrame:
-    """Per key, keep every row of the feed with the lowest priority number (whole feed wins)."""
-    w = Window.partitionBy(*key)
-    return (feeds.withColumn("_best", F.min(priority_col).over(w))
-            .where(F.col(priority_col) == F.col("_best")).drop("_best"))

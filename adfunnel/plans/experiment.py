@@ -47,7 +47,7 @@ def experiment_daily_df(leads: DataFrame, spend: DataFrame, deals: DataFrame, as
     'created' stage, so the arm leads feed a single aggregate.
     """
     names = list(arms.values())
-    media = (spend.where(F.col("campaign").isin(*names))
+    media = (spend.where(F.col("campaign").isin(*names) & (F.col("day") >= as_date(start)) & (F.col("day") < as_date(as_of)))
              .groupBy("day", _arm_of(F.col("campaign"), arms).alias("arm"))
              .agg(F.sum(F.coalesce("spend", F.lit(0))).cast("decimal(38,4)").alias("spend"),
                   F.sum(F.coalesce("impressions", F.lit(0))).cast("long").alias("impressions"),

@@ -103,9 +103,7 @@ def alerts_with_novelty(spark: SparkSession, base: str, as_of_days: list,
     lo = with_prev[0] - _dt.timedelta(days=cfg.recent_days + cfg.base_days)
     horizon = (days[-1] - lo).days
     rows = _quality_rows(spark, base, days[-1], horizon)
-    every = al.current_alerts(rows, with_prev, cfg)
-    marked = al.mark_new(every, every.select("as_of", "type", "channel", "ad"))
-    return marked.where(F.col("as_of").isin(*days))
+    return al.mark_new(al.current_alerts(rows, with_prev, cfg)).where(F.col("as_of").isin(*days))
 
 
 def missing_price_alert_run(spark: SparkSession, base: str, as_of=AS_OF, force: bool = False,
@@ -117,11 +115,11 @@ def missing_price_alert_run(spark: SparkSession, base: str, as_of=AS_OF, force:
     (a forced run leaves the state untouched); the digest row is written to
     the outbox once per run date, so a rerun of the same day adds nothing.
     """
-    from adfunnel.session import output_path
+    from adfunnel.session import materialize, output_path
     from adfunnel.sources.sinks import publish_snapshot, write_once
 
     as_of = to_day(as_of)
-    cur = alerts_with_novelty(spark, base, [as_of], cfg).cache()
+    cur = materialize(alerts_with_novelty(spark, base, [as_of], cfg), "alerts")
     result = cur.select("type", "channel", "ad", "recent_rate", "base_rate", "is_new")
     state_path = state_path or output_path(spark, base, "alerts", "state")
     outbox_path = outbox_path or output_path(spark, base, "alerts", "outbox")
@@ -136,12 +134,12 @@ def missing_price_alert_run(spark: SparkSession, base: str, as_of=AS_OF, force:
 def alert_digest(spark: SparkSession, base: str, as_of=AS_OF, force: bool = False, outbox_path: str | None = None,
                  cfg: al.AlertConfig = al.AlertConfig()) -> DataFrame:
     """Whether today's run notifies, with alert counts and channels; written to the outbox once per date."""
-    from adfunnel.session import output_path
+    from adfunnel.session import materialize, output_path
     from adfunnel.sources.sinks import write_once
 
     as_of = to_day(as_of)
     cur = alerts_with_novelty(spark, base, [as_of], cfg)
-    digest = al.alert_digest(cur, feed_freshness(spark, base, as_of), as_of, force)
+    digest = materialize(al.alert_digest(cur, feed_freshness(spark, base, as_of), as_of, force), "alert-digest")
     outbox_path = outbox_path or output_path(spark, base, "alerts", "digests")
     write_once(digest.drop("as_of"), f"{outbox_path}/as_of={as_of.isoformat()}")
     return digest

@@ -69,6 +69,6 @@ def test_new_alert_returns_after_clearing(spark):
         [(AS_OF - dt.timedelta(days=2), "channel", "A", ""), (AS_OF, "channel", "A", ""),
          (AS_OF - dt.timedelta(days=1), "channel", "B", ""), (AS_OF, "channel", "B", "")],
         "as_of date, type string, channel string, ad string")
-    marked = {(r.as_of, r.channel): r.is_new for r in al.mark_new(keys, keys).collect()}
+    marked = {(r.as_of, r.channel): r.is_new for r in al.mark_new(keys).collect()}
     assert marked[(AS_OF, "A")] is True
     assert marked[(AS_OF, "B")] is False
