@@ -30,17 +30,20 @@ from adfunnel.llm.stages import Stage, table
 from adfunnel.llm.words import Words, mix, text_slices
 
 CONTEXTS = 1 << 16
-END = np.uint64(0x5BD1E9955BD1E995)  # stands for a text's end, and for the context of its first word
+# 56 bits tell words apart: among ten million, two are equal with a chance below 0.1%.
+_HASH_BITS = ~np.uint64(0xFF)
+END = np.uint64(0x5BD1E9955BD1E900)  # stands for a text's end, and for the context of its first word
 _COMMON = 5000  # a word is common if it makes up more than one in so many tokens of a slice of texts
 _BUCKET_TOKENS = 1_500_000
 _SLICE = 4096
-_BASE_STEPS, _SCORE_STEPS = 2.0 ** 26, 2.0 ** 14  # per unit of log10
+_DEAL_BYTES = 6 << 20  # of text in a slice: a larger slice names each of its words once for more tokens
+_BASE_STEPS, _SCORE_STEPS = 2.0 ** 22, 2.0 ** 12  # per unit of log10
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of all texts, each text followed by an end; with each token's context and text."""
     words = Words(texts, lower=True)
-    hashes = np.insert(words.hashes(), words.first[1:], END)
+    hashes = np.insert(words.hashes() & _HASH_BITS, words.first[1:], END)
     size = np.diff(words.first) + 1
     before = np.concatenate([[END], hashes[:-1]])  # the token before a text's first word is an end
     return hashes, (mix(before) >> np.uint64(48)).astype(np.uint16), np.repeat(np.arange(len(size)), size)
@@ -51,6 +54,16 @@ def _steps(values: np.ndarray, kind: type) -> np.ndarray:
     return np.diff(values.astype(kind), prepend=kind(0))
 
 
+def _laps(values: np.ndarray, size: int) -> np.ndarray:
+    """Numbers below ``size`` as steps forward, past the end to the start: small where they mostly ascend."""
+    return (np.diff(values.astype(np.int64), prepend=0) % max(size, 1)).astype(np.uint32)
+
+
+def _from_laps(steps: np.ndarray, size: int) -> np.ndarray:
+    """The numbers given to ``_laps``."""
+    return (np.cumsum(steps, dtype=np.int64) % max(size, 1)).astype(np.uint32)
+
+
 def common_words(docs: DataFrame) -> np.ndarray:
     """Hashes of the words that may be a large share of the training texts, in order; ``_COMMON`` of them at most."""
 
@@ -71,7 +84,7 @@ def deal_tokens(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, part = shared.value, TaskContext.get().partitionId()
-        for number, batch in enumerate(text_slices(batches, max_bytes=3 << 20)):
+        for number, batch in enumerate(text_slices(batches, max_bytes=_DEAL_BYTES)):
             word, context, text = tokens(batch.column("text"))
             place = word
             if len(frequent):
@@ -91,7 +104,7 @@ def deal_tokens(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
                 first = np.flatnonzero(np.concatenate([[True], mine[1:] != mine[:-1]]))
                 present, owner = np.unique(text[chosen], return_inverse=True)
                 out.append((int(k), pack(np.diff(mine[first], prepend=np.uint64(0))), pack(np.diff(first, append=len(mine)).astype(np.uint32)),
-                            pack(context[chosen]), pack(owner.astype(np.uint32)), pack(_steps(present, np.uint32)),
+                            pack(context[chosen]), pack(_laps(owner, len(present))), pack(_steps(present, np.uint32)),
                             pack(np.where(home[present] == k, ids[present], 0).astype(np.int64)),
                             pack(train[present].astype(np.uint8))))
             columns = list(zip(*out, strict=True))
@@ -110,7 +123,8 @@ def _gather(group: pa.Table) -> pa.Table:
     texts = [np.cumsum(x, dtype=np.uint32) for x in read("texts", np.uint32)]
     ids = read("ids", np.int64)
     shift = np.cumsum([0] + [len(x) for x in texts[:-1]])
-    owner = np.concatenate([x + s for x, s in zip(read("owners", np.uint32), shift.astype(np.uint32), strict=True)])
+    owner = np.concatenate([_from_laps(x, len(t)) + s
+                            for x, t, s in zip(read("owners", np.uint32), texts, shift.astype(np.uint32), strict=True)])
     pair = np.repeat(at, np.concatenate(read("runs", np.uint32))).astype(np.uint64) << np.uint64(16) | np.concatenate(
         read("contexts", np.uint16))
     order = np.argsort(pair, kind="stable")
@@ -120,7 +134,7 @@ def _gather(group: pa.Table) -> pa.Table:
     count = np.add.reduceat(train[owner], first, dtype=np.uint32)
     row = {"words": words, "pairs": np.bincount(pair[first] >> np.uint64(16)).astype(np.uint32),
            "contexts": (pair[first] & np.uint64(0xFFFF)).astype(np.uint16), "counts": count,
-           "sizes": np.diff(first, append=len(pair)).astype(np.uint32), "owners": owner,
+           "sizes": np.diff(first, append=len(pair)).astype(np.uint32), "owners": _laps(owner, len(train)),
            "slices": np.repeat(np.array(group.column("slice").to_pylist(), np.int64), [len(x) for x in texts]),
            "texts": np.concatenate(texts), "ids": np.concatenate(ids)}
     return pa.table({"bucket": group.column("bucket")[:1], **{k: pa.array([pack(v)], pa.binary()) for k, v in row.items()}})
@@ -215,6 +229,7 @@ class _Bucket:
         for name, kind in _KINDS.items():
             setattr(self, name, unpack(row[name], kind))
         self.counts = self.counts.astype(np.int64)
+        self.owners = _from_laps(self.owners, len(self.ids))
         self.word = np.repeat(np.arange(len(self.words)), self.pairs)
         at = np.minimum(np.searchsorted(common, self.words), max(len(common) - 1, 0))
         self.common = np.where(common[at] == self.words, at, -1) if len(common) else np.full(len(self.words), -1)
