@@ -34,7 +34,7 @@ CONTEXTS = 1 << 16
 _HASH_BITS = ~np.uint64(0xFF)
 END = np.uint64(0x5BD1E9955BD1E900)  # stands for a text's end, and for the context of its first word
 _COMMON = 5000  # a word is common if it makes up more than one in so many tokens of a slice of texts
-_BUCKET_TOKENS = 1_500_000
+_BUCKET_TOKENS = 1_800_000
 _SLICE = 4096
 _DEAL_BYTES = 6 << 20  # of text in a slice: a larger slice names each of its words once for more tokens
 _BASE_STEPS, _SCORE_STEPS = 2.0 ** 22, 2.0 ** 12  # per unit of log10
