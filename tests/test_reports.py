@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from adfunnel.functions.columns import decimal_ratio
+from adfunnel.functions.columns import decimal_ratio, in_months
 from adfunnel.plans import channel, flagship
 from adfunnel.sources.tables import SCHEMAS, Tables
 from adfunnel.streaming import restatements, stage_counts
@@ -51,6 +51,52 @@ def test_evaluation_shows_the_trial_channel(spark, tables):
     assert rows["Trial"].needed_qualified_per_100_clicks == round(200 / 51, 2)
 
 
+def test_daily_report_row_by_row(spark, tables):
+    """One made-up lead per segment; the first passes every stage, each on a day of its own."""
+    day = lambda d: dt.date(2026, 1, d)
+    lead = lambda i, source, tag=None, **more: {
+        "lead_id": i, "created_at": dt.datetime(2026, 1, 1, 9), "source_id": source, "campaign_tag": tag, **more}
+    base = tables(
+        campaign_dict=[
+            {"campaign_tag": "web-a", "campaign": "Campaign A", "channel": "WEB", "medium": "Search Paid", "platform": "google",
+             "media": "Paid"},
+            {"campaign_tag": "val-a", "campaign": "Val A", "channel": "VALUATION", "platform": "FACEBOOK", "media": "Paid"},
+            {"campaign_tag": "brand-a", "campaign": "Brand A", "channel": "BRAND"}],
+        leads=[lead(1, 3, "web-a", priced_at=dt.datetime(2026, 1, 2), appointment_at=dt.datetime(2026, 1, 4)),
+               lead(2, 3), lead(3, 7), lead(4, 47), lead(5, 39), lead(6, 35), lead(7, 46), lead(8, 3, "brand-a"), lead(9, 3),
+               lead(10, 5), lead(11, 3, "val-a")],
+        assignments=[{"lead_id": 1, "day": day(3), "country": "Mexico "}, {"lead_id": 2, "day": day(3), "country": "Colombia"}],
+        status_log=[{"lead_id": 1, "changed_at": dt.datetime(2026, 1, 5), "status": "closed"},
+                    {"lead_id": 2, "changed_at": dt.datetime(2026, 1, 5), "status": "lost"}],
+        crm_deals=[{"deal_id": 1, "lead_id": "9", "utm_campaign": "x-Reactivate-1", "country": " MX "}],
+        ad_spend=[{"day": day(1), "platform": "Google", "campaign": "Campaign A", "spend": Decimal("10.005"), "clicks": 3,
+                   "impressions": 9}])
+    search = ("Web Paid", "Search Paid", "Google", "Campaign A", "Paid")
+    bare = ("(no platform)", "(no campaign)")
+    no_spend, created = (Decimal("0.00"), 0, 0), (1, 0, 0, 0, 0)
+    assert {tuple(r) for r in flagship.paid_media_daily(spark, base).collect()} == {
+        (day(1), *search, *created, Decimal("10.01"), 9, 3),
+        (day(2), *search, 0, 1, 0, 0, 0, *no_spend), (day(3), *search, 0, 0, 1, 0, 0, *no_spend),
+        (day(4), *search, 0, 0, 0, 1, 0, *no_spend), (day(5), *search, 0, 0, 0, 0, 1, *no_spend),
+        (day(1), "Web Direct", "Web Direct", *bare, "Organic", *created, *no_spend),
+        (day(1), "Valuation Direct", "Valuation Direct", *bare, "Organic", *created, *no_spend),
+        (day(1), "Lead Forms", "Lead Forms Paid", *bare, "Paid", *created, *no_spend),
+        (day(1), "Brokers", "Other", *bare, "Organic", *created, *no_spend),
+        (day(1), "Commercial", "Other", *bare, "Organic", *created, *no_spend),
+        (day(1), "Listings", "Other", *bare, "Organic", *created, *no_spend),
+        (day(1), "Loop", "Web Direct", *bare, "Organic", *created, *no_spend),
+        (day(1), "Brand", "brand-a", "(no platform)", "Brand A", "Paid", *created, *no_spend),
+        (day(1), "Valuation Paid", "val-a", "Facebook", "Val A", "Paid", *created, *no_spend)}
+
+
+def test_months_become_day_bounds(spark):
+    days = spark.sql("select explode(sequence(date'2025-11-30', date'2026-03-02')) as day")
+    for first, last in (("2025-12", None), ("2025-12", "2026-02")):
+        month = F.date_format("day", "yyyy-MM")
+        assert days.where(in_months("day", first, last)).exceptAll(days.where(month.between(first, last or first))).isEmpty()
+        assert days.where(month.between(first, last or first)).exceptAll(days.where(in_months("day", first, last))).isEmpty()
+
+
 def test_platform_funnel_has_a_total_without_leads(spark, tables):
     assert [tuple(r) for r in channel.platform_funnel(spark, tables()).collect()] == [(None, 0, 0, 0, 0)]
 
