@@ -240,7 +240,7 @@ def targets_vs_actuals(spark: SparkSession, base: str, as_of=AS_OF, start=START)
              .where(F.col("plan_segment").isNotNull())
              .groupBy("day", "plan_segment").agg(F.sum("assigned").alias("assigned"), F.sum("spend").alias("spend"))
              .withColumn("month", F.date_format("day", "yyyy-MM"))
-             .join(F.broadcast(fx.select("month", "rate")), "month", "left")
+             .join(fx.select("month", "rate"), "month", "left")
              .select("day", F.col("plan_segment").alias("segment"), "assigned",
                      (F.col("spend") * F.col("rate")).alias("spend_mxn")))
     lim = as_date(as_of)

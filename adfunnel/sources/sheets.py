@@ -49,7 +49,7 @@ def _headers(cells: DataFrame) -> DataFrame:
 def _records(cells: DataFrame, fields: list[str]) -> DataFrame:
     """One row per (sheet, row > 1) with one string column per wanted header field."""
     h = _headers(cells).where(F.col("field").isin(*fields))
-    body = cells.where(F.col("row") > 1).join(F.broadcast(h), ["sheet", "col"])
+    body = cells.where(F.col("row") > 1).join(h, ["sheet", "col"])
     return body.groupBy("sheet", "row").agg(
         *[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in fields])
 
@@ -95,7 +95,7 @@ def ingest_experiment_extract(cells: DataFrame, candidates=EXPERIMENT_CANDIDATES
     usable = (recs.select("sheet").distinct().join(html, "sheet").where(~F.col("html"))
               .select("sheet", rank.alias("_rank")))
     chosen = usable.agg(F.min_by("sheet", "_rank").alias("sheet"))
-    out = recs.join(F.broadcast(chosen), "sheet")
+    out = recs.join(chosen, "sheet")
     return out.select(F.col("sheet").alias("candidate"), F.to_date("day").alias("day"), "arm", "campaign",
                       _real(F.col("spend")).alias("spend"),
                       *[_integral(F.col(n)).alias(n) for n in EXPERIMENT_COUNTS])
@@ -142,7 +142,7 @@ def unpivot_targets(cells: DataFrame, min_rows: int = 20, sheets: dict[str, str]
 
     periods = rows.join(date_at(3, "period_from"), ["sheet", "row"]).join(date_at(5, "period_to"), ["sheet", "row"])
     num = F.when(is_num, v.cast("decimal(38,9)"))
-    vals = (c.join(F.broadcast(target_cols), ["sheet", "col"])
+    vals = (c.join(target_cols, ["sheet", "col"])
             .select("sheet", "row", "segment", num.alias("v"))
             .where(F.col("v").isNotNull() & (F.col("v") != 0)))
     measure = F.create_map(*[x for k, m in sheets.items() for x in (F.lit(k), F.lit(m))])[F.col("sheet")]
