@@ -21,6 +21,9 @@ from adfunnel.llm.words import Words, mix, text_slices
 #: Word positions that must agree. In any 13 words with up to two replaced, at least one mask fits somewhere.
 MASKS = ((0, 1, 2, 3, 6, 8), (0, 5, 6, 7, 9, 10), (0, 3, 4, 5, 8, 9))
 
+#: So many words of a short quote may be replaced.
+REPLACED = 2
+
 _PREFILTER_BITS = 22
 
 
@@ -36,6 +39,30 @@ def _seeds(words: Words, hashes: np.ndarray, mask: tuple[int, ...]) -> tuple[np.
     return whole, mix(total[whole])
 
 
+def passage(equal: np.ndarray, min_words: int) -> tuple[int, int] | None:
+    """Begin and end of the quoted passage among aligned words, given which of them are equal; None if there is none.
+
+    It is the stretch with most equal words, where a replaced word costs as much
+    as three equal ones earn. If that has fewer than ``min_words`` of them, the
+    passage grows instead from the ``min_words + 1`` aligned words that differ
+    least, if at most ``REPLACED`` of them differ.
+    """
+    height = np.concatenate([[0], np.cumsum(np.where(equal, 1, -3))])
+    end = int(np.argmax(height - np.minimum.accumulate(height)))
+    begin = int(np.argmin(height[:end + 1]))
+    if np.count_nonzero(equal[begin:end]) >= min_words:
+        return begin, end
+    size = min_words + 1
+    before = np.concatenate([[0], np.cumsum(equal)])
+    inside = before[size:] - before[:-size]
+    if inside.max(initial=0) < size - REPLACED:
+        return None
+    at = int(np.argmax(inside))
+    begin, end = int(np.argmin(height[:at + 1])), at + size + int(np.argmax(height[at + size:]))
+    same = begin + np.flatnonzero(equal[begin:end])
+    return int(same[0]), int(same[-1]) + 1
+
+
 class SeedIndex:
     """Word hashes of benchmark items and, per mask, their seeds in sorted order."""
 
@@ -70,14 +97,10 @@ class SeedIndex:
             start = max(self.first[item], words.first[doc] - shift)
             stop = min(self.first[item + 1], words.first[doc + 1] - shift)
             equal = self.words[start:stop] == hashes[start + shift:stop + shift]
-            # The stretch with most equal words, where a replaced word costs as much as three equal ones earn.
-            height = np.concatenate([[0], np.cumsum(np.where(equal, 1, -3))])
-            end = int(np.argmax(height - np.minimum.accumulate(height)))
-            begin = int(np.argmin(height[:end + 1]))
-            matched = int(equal[begin:end].sum())
-            if matched >= min_words:
+            if span := passage(equal, min_words):
+                begin, end = span
                 out.append((doc, item, int(start + begin + shift - words.first[doc]), int(start + begin - self.first[item]),
-                            end - begin, matched))
+                            end - begin, int(equal[begin:end].sum())))
         return out
 
 
@@ -86,9 +109,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     """Passages of ``docs`` that repeat a benchmark item, some replaced words allowed.
 
     Returns (id_col, item_id, doc_start, item_start, n_words, n_matched), one row
-    per document, item and alignment with at least ``min_words`` equal words; at
-    least three of four words of a passage are equal. Case (A to Z) and white
-    space don't count. Null or short texts, on either side, match nothing.
+    per document, item and alignment with at least ``min_words`` equal words, or
+    with ``min_words + 1`` words of which at most two were replaced; at least
+    three of four words of a passage are equal. Case (A to Z) and white space
+    don't count. Null or short texts, on either side, match nothing.
 
     ``benchmark`` (item_id, text) is a query set, usually tiny. It is sent to the
     executors in blocks of about ``max_index_words`` words; a larger one takes

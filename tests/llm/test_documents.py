@@ -6,6 +6,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -119,6 +120,15 @@ def test_any_two_replaced_words_leave_a_seed():
         assert any(not {at + k for k in mask} & set(gone) for mask in decontaminate.MASKS for at in range(13 - mask[-1]))
 
 
+@pytest.mark.parametrize("size", [13, 15, 16, 20])
+def test_short_quotes_are_found_with_any_two_words_replaced(size):
+    item = [f"w{k}" for k in range(size)]
+    texts = [" ".join(["before", *("other" if k in gone else w for k, w in enumerate(item)), "after"]) for gone in combinations(range(size), 2)]
+    found = decontaminate.SeedIndex([1], [" ".join(item)]).overlaps(pa.array([*texts, " ".join(item[:11])]), min_words=12)
+    assert [doc for doc, *_ in found] == list(range(len(texts)))
+    assert all(matched >= 11 and 4 * matched >= 3 * n for *_, n, matched in found)
+
+
 def test_language_of_held_out_texts(spark):
     alphabets = {"aa": "abcde", "bb": "fghij", "cc": "éèêçà"}
     rng = random.Random(3)
