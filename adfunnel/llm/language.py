@@ -134,28 +134,41 @@ def train(windows: np.ndarray, target: np.ndarray, labels: list[str], filters: i
     return net
 
 
-def fit_language_model(labelled: DataFrame, max_windows: int = 12_000, window: int = 128,
+def sample_texts(labelled: DataFrame, cuts: Column, label_texts: int, text_col: str, label_col: str) -> list[tuple[str, list[str]]]:
+    """(label, cuts) of up to ``label_texts`` different texts of each label, those with the smallest hashes."""
+    rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull() & (F.length(text_col) > 0)) \
+        .select(F.col(label_col).alias("label"), F.xxhash64(text_col, F.lit("sample")).alias("h"), cuts.alias("cuts"))
+    # Copies don't count, or a label with one text in very many copies would lose its other texts to the thinning.
+    sizes = rows.groupBy("label").agg(F.approx_count_distinct("h").alias("n")).collect()
+    large = {r.label: 4 * label_texts / r.n - 1 for r in sizes if r.n > 2 * label_texts}
+    if large:  # the hashes below which about twice as many texts lie as are wanted
+        limits = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
+        rows = rows.where(F.col("h") / 2.0**63 <= F.coalesce(limits[F.col("label")], F.lit(1.0)))
+    found: dict[str, list[tuple[int, list[str]]]] = {}
+    for r in rows.dropDuplicates(["label", "h"]).collect():
+        found.setdefault(r.label, []).append((r.h, r.cuts))
+    return [(label, cut) for label in sorted(found) for _, cut in sorted(found[label])[:label_texts]]
+
+
+def fit_language_model(labelled: DataFrame, label_texts: int = 1000, window: int = 128,
                        text_col: str = "text", label_col: str = "lang") -> ByteNetwork:
     """Train on windows drawn from ``labelled``; rows without a text or a label don't count.
 
-    At most ``max_windows`` windows reach the driver: four from random places
-    of each text, of the texts with the smallest hashes.
+    Every label is learned, however rare: from up to ``label_texts`` different
+    texts of it, with four windows from random places of each. What reaches the
+    driver grows with the number of labels and not with that of texts.
     """
     place = lambda k: F.pmod(F.xxhash64(text_col, F.lit(k)), F.greatest(F.length(text_col) - window // 2, F.lit(1))) + 1
     cuts = F.array(*[F.col(text_col).substr(place(k).cast("int"), F.lit(window)) for k in range(4)])
-    wanted, total = max(max_windows // 4, 1), labelled.where(F.col(label_col).isNotNull()).count()
-    share = min(1.0, 2 * wanted / max(total, 1))  # the hashes below which about twice as many texts lie
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull() & (F.length(text_col) > 0)) \
-        .withColumn("h", F.xxhash64(text_col, F.lit("sample"))).where(F.col("h") / 2.0**63 <= 2 * share - 1) \
-        .select(F.col(label_col).alias("label"), cuts.alias("cuts"), "h").orderBy("h", "label").limit(wanted).collect()
-    labels = sorted({r.label for r in rows})
+    rows = sample_texts(labelled, cuts, label_texts, text_col, label_col)
+    labels = sorted({label for label, _ in rows})
     if not labels:
         return ByteNetwork([], window, np.zeros((256, 0), np.float32), [], *[np.zeros(0, np.float32)] * 3)
     data = np.zeros((4 * len(rows), window), dtype=np.uint8)
-    for i, cut in enumerate(c for r in rows for c in r.cuts):
-        raw = np.frombuffer(cut.encode()[:window], dtype=np.uint8)
+    for i, piece in enumerate(c for _, pieces in rows for c in pieces):
+        raw = np.frombuffer(piece.encode()[:window], dtype=np.uint8)
         data[i, :len(raw)] = LOWER[raw]
-    return train(data, np.repeat([labels.index(r.label) for r in rows], 4), labels)
+    return train(data, np.repeat([labels.index(label) for label, _ in rows], 4), labels)
 
 
 def identify_languages(docs: DataFrame, net: ByteNetwork, keep: list[str] | None = None, text_col: str = "text") -> DataFrame:

@@ -144,6 +144,17 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_beside_many_texts_and_copies(spark):
+    many = spark.range(6000).selectExpr("concat('abc bca ', id) as text", "'aa' as lang")
+    copies = spark.range(3000).selectExpr("'fgh ghf hfg' as text", "'bb' as lang")
+    rare = spark.createDataFrame([("xyz zyx yxz", "cc"), ("klm mlk lkm", "bb")], "text string, lang string")
+    docs = many.union(copies).union(rare)
+    drawn = language.sample_texts(docs, F.array("text"), 20, "text", "lang")
+    assert [label for label, _ in drawn] == ["aa"] * 20 + ["bb"] * 2 + ["cc"]
+    assert len({text for _, (text,) in drawn}) == 23
+    assert language.fit_language_model(docs, label_texts=20).labels == ["aa", "bb", "cc"]
+
+
 def test_scores_beat_word_counts_on_held_out_texts(docs):
     lines = [prose(s, 12) for s in range(30)]
     rng = random.Random(2)
