@@ -19,6 +19,8 @@ from adfunnel.llm.stages import Stage, table
 def readable(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents in a language: those without any letter, which the language network rejects, go."""
     net = language.fit_language_model(docs)
+    if not net.labels:  # no document names its language, so the network can't tell any text from one without letters
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language.identify_languages(docs, net).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 

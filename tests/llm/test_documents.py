@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adfunnel.llm import decontaminate, language, packing, repeated_passages, scoring, simhash
 
 VOCABULARY = [a + b for a in "bcdfgklm" for b in ("a", "eno", "irt", "ost")]
@@ -144,6 +145,12 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_documents_without_language_labels_are_kept(spark):
+    rows = [(1, "plain words", None), (2, "12 -- 3", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.readable(spark, docs, "").collect()} == {1, 4}
+
+
 def test_rare_languages_are_learned_beside_many_texts_and_copies(spark):
     many = spark.range(6000).selectExpr("concat('abc bca ', id) as text", "'aa' as lang")
     copies = spark.range(3000).selectExpr("'fgh ghf hfg' as text", "'bb' as lang")
