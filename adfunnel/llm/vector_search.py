@@ -9,6 +9,7 @@ below its k-th best score, so blocks that can't matter are never scored.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -65,15 +66,17 @@ def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: s
 
     Vectors hold whole numbers whose inner products stay below 2^53; a shorter
     vector counts as filled up with zeros. Ties go to the smaller id, a row never
-    finds its own id, and rows with a null id or vector take no part. The queries
-    meet the vectors in packs of rows, so no row is copied per query.
+    finds its own id, and rows with a null id or vector take no part. A repeated
+    row of ``queries`` counts once; rows with one id and different vectors are
+    ranked each for itself. The queries meet the vectors in packs of rows, so no
+    row is copied per query.
     """
     rows = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")) \
         .dropna()
     packs = Stage(rows(vectors).repartitionByRange(F.col("id")).sortWithinPartitions("id")
                   .mapInArrow(_pack(64 * BLOCK), "ids binary, matrix binary")
                   .withColumn("pack", F.monotonically_increasing_id()), "vectors")
-    asked = rows(queries).repartition(F.col("id")).mapInArrow(_pack(1024), "ids binary, matrix binary") \
+    asked = rows(queries).repartition(F.col("id")).dropDuplicates(["id", "v"]).mapInArrow(_pack(1024), "ids binary, matrix binary") \
         .select(F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix"))
     # A query pack goes to each pack of vectors, by number.
     numbers = packs.df.agg(F.collect_list("pack").alias("packs"))
@@ -90,13 +93,15 @@ def top_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: s
                 edges = np.arange(0, len(ids), BLOCK)
                 most, least = np.maximum.reduceat(matrix, edges), np.minimum.reduceat(matrix, edges)
                 bounds = np.maximum(wanted, 0) @ most.T + np.minimum(wanted, 0) @ least.T
-                out = [(int(q), i, s) for q, vector, bound in zip(query_ids, wanted, bounds, strict=True)
+                out = [(int(q), crc32(np.trim_zeros(vector, "b").tobytes()), i, s)
+                       for q, vector, bound in zip(query_ids, wanted, bounds, strict=True)
                        for s, i in best_in_blocks(ids, matrix, int(q), vector, bound, k)]
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in list(zip(*out, strict=True)) or [()] * 3],
-                                      names=["query_id", "id", "score"])
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in list(zip(*out, strict=True)) or [()] * 4],
+                                      names=["query_id", "query_crc32", "id", "score"])
 
-    found = met.select("ids", "matrix", "query_ids", "query_matrix").mapInArrow(score, "query_id long, id long, score long")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    found = met.select("ids", "matrix", "query_ids", "query_matrix") \
+        .mapInArrow(score, "query_id long, query_crc32 long, id long, score long")
+    place = F.row_number().over(Window.partitionBy("query_id", "query_crc32").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k) \
         .select("query_id", "rank", F.col("id").alias(id_col), "score")
 

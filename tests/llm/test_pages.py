@@ -81,5 +81,10 @@ def test_neighbours_match_brute_force(spark):
     expected = {(q, n + 1, i, -s) for q in range(0, 300, 60) for n, (s, i) in enumerate(
         sorted((-score(vectors[q], v), i) for i, v in vectors.items() if i != q)[:4])}
     assert {tuple(r) for r in got} == expected
+    twice = rows.union(rows.where("vec_id % 60 = 0"))
+    assert sorted(vector_search.top_neighbours(rows, twice.where("vec_id % 60 = 0"), k=4).collect()) == sorted(got)
+    other = spark.createDataFrame([(0, vectors[60])], rows.schema)  # a second vector under the id of the first
+    both = vector_search.top_neighbours(rows, rows.where("vec_id = 0").union(other), k=4).collect()
+    assert sorted(r.rank for r in both) == [1, 1, 2, 2, 3, 3, 4, 4] and {r for r in got if r.query_id == 0} < set(both)
     assert vector_search.top_neighbours(rows.where("vec_id < 2"), rows.where("vec_id = 0")).count() == 1
     assert vector_search.top_neighbours(rows.limit(0), rows).count() == 0
