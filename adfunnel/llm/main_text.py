@@ -1,11 +1,11 @@
-"""Main text of web pages, with repeated site furniture found by a suffix array per host.
-
-The pages of a host become one stream of tokens (words and tags). Sorting the
-stream's suffixes by their first tokens shows which passages occur on several
-pages; those are the menus, notices and footers of the site. What remains are the
-runs that only one page has. Two checks follow, because neither follows from
-repetition: a passage inside the article element stays even if other pages carry
-the same article, and marked furniture goes even if only one page has it.
+"""Main text of web pages, with repeated site furniture found by its runs of tokens.
+
+Every run of a few tokens (words and tags) is hashed and counted over all pages of
+its host. Runs that occur on several pages are the menus, notices and footers of the
+site. What remains are the runs that only one page has. Two checks follow, because
+neither follows from repetition: a passage inside the article element stays even if
+other pages carry the same article, and marked furniture goes even if only one page
+has it.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm.stages import Stage, table
+from adfunnel.llm.blocks import bucket_edges, by_block, open_block, pack, pack_sorted, store_blocks, unpack, unpack_sorted
+from adfunnel.llm.stages import table
+from adfunnel.llm.words import Words, mix, text_slices
 
 _TAG = re.compile(  # a tag, comment or attribute value that isn't closed runs to the end of the page
     r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)", re.S)
@@ -34,6 +37,7 @@ _HINT = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|s
                    r"menu|nav\w*|breadcrumbs?|sidebar|footer|header|comments?|respond|share|social|related|newsletter|popup)\b", re.I)
 
 ARTICLE, OPEN, FURNITURE = "a", "o", "f"
+_BUCKET_BYTES = 12 << 20  # of text whose runs are compared at once
 
 
 def page_blocks(source: str) -> list[tuple[str, str, str]]:
@@ -82,90 +86,115 @@ def page_blocks(source: str) -> list[tuple[str, str, str]]:
     return out
 
 
-def repeated_tokens(tokens: np.ndarray, page: np.ndarray, length: int) -> np.ndarray:
-    """Which tokens lie in a run of ``length`` tokens that occurs on more than one page.
-
-    The suffixes are ranked by their first token, then by twice as many tokens
-    each time, as a suffix array is built; ranking stops at ``length``.
-    """
-    n = len(tokens) - length + 1
-    out = np.zeros(len(tokens), dtype=bool)
-    if n <= 0:
-        return out
-    rank, done = np.unique(tokens, return_inverse=True)[1].astype(np.int64), 1
-    while done < length:
-        step = min(done, length - done)
-        pairs = rank[:len(rank) - step] * len(tokens) + rank[step:]
-        rank, done = np.unique(pairs, return_inverse=True)[1], done + step
-    whole = np.flatnonzero(page[:n] == page[length - 1:])
-    first, last = np.full(n, len(page), np.int64), np.full(n, -1, np.int64)
-    np.minimum.at(first, rank[whole], page[whole])
-    np.maximum.at(last, rank[whole], page[whole])
-    start = whole[first[rank[whole]] < last[rank[whole]]]
-    edge = np.zeros(len(tokens) + 1, dtype=np.int64)
-    np.add.at(edge, start, 1)
-    np.add.at(edge, start + length, -1)
-    return np.cumsum(edge[:-1]) > 0
-
-
-def host_texts(pages: list[list[tuple[str, str, str]]], length: int) -> list[str]:
-    """Main text of each page of a host, from the pages' blocks."""
-    ids: dict[str, int] = {}
-    stream, page, ends = [], [], []
-    for number, blocks in enumerate(pages):
-        for _, tag, text in blocks:
-            tokens = [f"<{tag}>", *text.split(" ")]
-            stream += [ids.setdefault(x, len(ids)) for x in tokens]
-            page.append(np.full(len(tokens), number))
-            ends.append(len(stream))
-    covered = repeated_tokens(np.array(stream, np.int64), np.concatenate(page) if page else np.zeros(0, np.int64), length)
-    out, k = [], 0
-    for blocks in pages:
-        has_article = any(region == ARTICLE for region, _, _ in blocks)
-        kept = []
-        for region, _, text in blocks:
-            seen = covered[(ends[k - 1] if k else 0) + 1:ends[k]]
-            k += 1
-            if region == ARTICLE:
-                kept.append(text)
-            elif region == OPEN and not has_article and not seen.all():
-                kept.append(" ".join(w for w, s in zip(text.split(" "), seen, strict=True) if not s))
-        out.append(" ".join(kept))
-    return out
-
-
-def extract_main_text(pages: DataFrame, length: int = 8, group_pages: int = 200, id_col: str = "page_id",
-                      url_col: str = "url", html_col: str = "html") -> DataFrame:
+def marked_text(blocks: list[tuple[str, str, str]]) -> str:
+    """A page's blocks as words between single spaces; each block starts with a mark, its region and its tag as one word."""
+    return " ".join(f"\x01{region}<{tag}> {text}" for region, tag, text in blocks)
+
+
+class _Pages:
+    """Words of some pages, and the hashes of their runs of ``length`` tokens (words and tags) within a page."""
+
+    def __init__(self, rows: pa.RecordBatch, length: int):
+        self.rows, self.length = rows, length
+        words = Words(rows.column("text"))
+        self.first, self.doc = words.first, words.doc
+        self.mark = words.buf[words.start] == 1
+        region = words.buf[words.start[self.mark] + 1]
+        self.region = region[np.cumsum(self.mark) - 1]
+        words.start[self.mark] += 2  # a tag is the same token in every region
+        self.start, runs = words.windows(words.hashes(), length)
+        hosts = rows.column("host").to_numpy().view(np.uint64)
+        self.runs, self.at = np.unique(mix(runs ^ hosts[words.doc[self.start]]), return_inverse=True)
+
+    def bodies(self) -> tuple[np.ndarray, np.ndarray]:
+        """Smallest and largest body hash of the pages that hold each run."""
+        body = self.rows.column("body").to_numpy()[self.doc[self.start]]
+        return _range(self.at, body, body)
+
+    def main_texts(self, repeated: np.ndarray) -> list[str]:
+        """Main text of each page, given which runs are repeated."""
+        start = self.start[repeated[self.at]]
+        edge = np.bincount(start, minlength=len(self.doc) + 1) - np.bincount(start + self.length, minlength=len(self.doc) + 1)
+        article = self.region == ord(ARTICLE)
+        has_article = np.bincount(self.doc[article], minlength=len(self.rows)) > 0
+        keep = ~self.mark & (article | (self.region == ord(OPEN)) & ~has_article[self.doc] & (np.cumsum(edge[:-1]) == 0))
+        return [" ".join(compress(text.split(" "), keep[a:b]))
+                for text, a, b in zip(self.rows.column("text").to_pylist(), self.first[:-1], self.first[1:], strict=True)]
+
+
+def _range(at: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest of ``low`` and largest of ``high`` for each number in ``at``, which holds all from 0 on."""
+    if not len(at):
+        return low, high
+    order = np.argsort(at, kind="stable")
+    first = np.flatnonzero(np.diff(at[order], prepend=-1))
+    return np.minimum.reduceat(low[order], first), np.maximum.reduceat(high[order], first)
+
+
+def extract_main_text(pages: DataFrame, length: int = 8, id_col: str = "page_id", url_col: str = "url",
+                      html_col: str = "html") -> DataFrame:
     """(id_col, url_col, text) of every row of ``pages``; a null or empty page has an empty text.
 
-    ``length`` is the number of tokens (words and tags) from which a repeated
-    passage counts as the site's. A host with more than ``group_pages`` pages is
-    split at random into groups of about that size, each of which shows the
-    site's furniture just as well. Pages without a host form a host of their own.
+    ``length`` is the number of tokens (words and tags) from which a passage
+    counts as the site's if other pages of the host have it too. Pages whose text
+    outside marked furniture is equal, such as mirrors and print views, count as
+    one page. Pages without a host form a host of their own.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
-    counts = Stage(pages.groupBy(host.alias("host")).agg(F.ceil(F.count(F.lit(1)) / group_pages).alias("groups")), "hosts")
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
-            packed = [pack.compress("\x00".join("\x01".join(b) for b in page_blocks(x.replace("\x00", " ").replace("\x01", " ")))
-                                    .encode("utf-8", "surrogatepass")) for x in batch.column("html").to_pylist()]
-            yield pa.record_batch([*batch.columns[:-1], pa.array(packed, pa.binary())], names=[*batch.schema.names[:-1], "blocks"])
-
-    def extract(group: pa.Table) -> pa.Table:
-        unpack = zstandard.ZstdDecompressor()
-        blocks = [[tuple(b.split("\x01")) for b in unpack.decompress(x).decode("utf-8", "surrogatepass").split("\x00") if b]
-                  for x in group.column("blocks").to_pylist()]
-        return pa.table({"id": group.column("id"), "url": group.column("url"),
-                         "text": pa.array([x.encode("utf-8", "replace").decode() for x in host_texts(blocks, length)], pa.string())})
-
-    rows = pages.select(host.alias("host"), F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
-                        F.coalesce(html_col, F.lit("")).alias("html")) \
-        .join(counts.df, "host").withColumn("part", F.pmod(F.xxhash64("id"), F.col("groups")))
-    return rows.select("host", "part", "id", "url", "html") \
-        .mapInArrow(parse, "host string, part long, id long, url string, blocks binary") \
-        .groupBy("host", "part").applyInArrow(extract, "id long, url string, text string") \
+        for piece in text_slices(batches, "html", 4 << 20):
+            blocks = [page_blocks(x.replace("\x00", " ").replace("\x01", " ")) for x in piece.column("html").to_pylist()]
+            body = [" ".join(text for region, _, text in page if region != FURNITURE).encode("utf-8", "replace") for page in blocks]
+            body = [int.from_bytes(blake2b(x, digest_size=8).digest(), "little", signed=True) for x in body]
+            text = [marked_text(page).encode("utf-8", "replace").decode() for page in blocks]
+            yield pa.record_batch([*piece.columns[:-1], pa.array(body, pa.int64()), pa.array(text, pa.string())],
+                                  names=["host", "id", "url", "body", "text"])
+
+    rows = pages.select(F.xxhash64(host).alias("host"), F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
+                        F.coalesce(html_col, F.lit("")).alias("html"))
+    store = store_blocks(rows.mapInArrow(parse, "host long, id long, url string, body long, text string")).df
+    buckets = int(1 + (store.agg(F.sum("bytes")).first()[0] or 0) // _BUCKET_BYTES)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (x for batch in batches for i in range(batch.num_rows) for x in batch.slice(i, 1).to_pylist()):
+            found = _Pages(open_block(row["rows"]), length)
+            low, high = found.bodies()
+            names, owner = np.unique(low, return_inverse=True)
+            owner = np.where(low < high, len(names), owner).astype(np.uint32)  # past the last: the run is repeated here
+            edges = bucket_edges(found.runs, buckets)
+            parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
+            yield pa.record_batch([pa.array([row["block"]] * len(parts), pa.int64()), pa.array([k for k, _ in parts], pa.int32()),
+                                   pa.array([pack_sorted(found.runs[p]) for _, p in parts], pa.binary()),
+                                   pa.array([pack(owner[p]) for _, p in parts], pa.binary()),
+                                   pa.array([pack(names)] * len(parts), pa.binary())],
+                                  names=["block", "bucket", "runs", "owners", "bodies"])
+
+    def judge(group: pa.Table) -> pa.Table:
+        runs = [unpack_sorted(x) for x in group.column("runs").to_pylist()]
+        low, high = [], []
+        for owners, names in zip(group.column("owners").to_pylist(), group.column("bodies").to_pylist(), strict=True):
+            owner, names = unpack(owners, np.uint32), unpack(names, np.int64)
+            low.append(np.append(names, np.iinfo(np.int64).min)[owner])
+            high.append(np.append(names, np.iinfo(np.int64).max)[owner])
+        at = np.unique(np.concatenate(runs), return_inverse=True)[1]
+        least, most = _range(at, np.concatenate(low), np.concatenate(high))
+        answers = np.split((least < most)[at], np.cumsum([len(x) for x in runs])[:-1])
+        return pa.table({"block": group.column("block"), "bucket": group.column("bucket"),
+                         "answer": pa.array([pack(x.astype(np.uint8)) for x in answers], pa.binary())})
+
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (x for batch in batches for i in range(batch.num_rows) for x in batch.slice(i, 1).to_pylist()):
+            found = _Pages(open_block(row["rows"]), length)
+            repeated = [unpack(x["answer"], np.uint8) for x in row["answers"] or []]
+            texts = found.main_texts(np.concatenate([np.zeros(0, np.uint8), *repeated]) > 0)
+            yield pa.record_batch([found.rows.column("id"), found.rows.column("url"), pa.array(texts, pa.string())],
+                                  names=["id", "url", "text"])
+
+    answers = store.select("block", "rows").mapInArrow(deal, "block long, bucket int, runs binary, owners binary, bodies binary") \
+        .groupBy("bucket").applyInArrow(judge, "block long, bucket int, answer binary")
+    return store.select("block", "rows").join(by_block(answers), "block", "left").select("rows", "answers") \
+        .mapInArrow(extract, "id long, url string, text string") \
         .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
 
 

@@ -70,6 +70,17 @@ def test_main_text_of_articles_and_plain_pages(pages):
     assert got == {1: "First story & more", 2: "Another story", 3: "Aé one two", 4: "Aé one two", 5: "", 6: "", 7: "cut"}
 
 
+def test_notices_of_large_hosts_go_and_mirrored_texts_stay(pages):
+    notice = "<div>Our office stays closed on the second Monday of every month</div>"
+    story = lambda i: " ".join(f"w{i}x{k}" for k in range(12))
+    rows = [(i, f"http://big/{i}", f"{notice if i in (3, 900) else ''}<p>{story(i)}</p>") for i in range(1000)]
+    rows += [(2000, "http://big/print/5", f"<nav>Up</nav><p>{story(5)}</p>"), (2001, "http://big/5", rows[5][2]),
+             (2002, "http://other/", f"{notice}<p>{story(5)}</p>")]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages(*rows)).collect()}
+    assert got.pop(2002) == f"Our office stays closed on the second Monday of every month {story(5)}"
+    assert got == {i: story(i if i < 1000 else 5) for i in [*range(1000), 2000, 2001]}
+
+
 def test_neighbours_match_brute_force(spark):
     import random
 
