@@ -124,3 +124,14 @@ class Words:
         target[end] = False
         out[target] = self.buf[~BLANK[self.buf]]
         return out, start, end
+
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """Each text's words for which ``kept`` is true, joined by single spaces."""
+        data, start, end = self.spaced()
+        at = np.flatnonzero(kept)
+        size = end[at] - start[at] + 1  # with the space behind
+        size[np.flatnonzero(np.diff(self.doc[at], append=-1))] -= 1
+        texts = len(self.offsets) - 1
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(self.doc[at], size, texts))]).astype(np.int64)
+        return pa.Array.from_buffers(pa.large_string(), texts, [None, pa.py_buffer(offsets.tobytes()),
+                                                                pa.py_buffer(data[ragged(start[at], size)].tobytes())]).cast(pa.string())
