@@ -44,23 +44,33 @@ def lead_sub_source(tag: str = "campaign_tag", source: str = "source_id", medium
             .when(m.isNull() | (m == ""), F.col(tag)).otherwise(m))
 
 
-def cohort_lead_rows_df(leads: DataFrame, dictionary: DataFrame, start=START, as_of=AS_OF,
-                        sources=COHORT_SOURCES) -> DataFrame:
-    """Lead half: deduplicated leads re-attributed through the dictionary, counted by creation day."""
+KEYS = ["day", "source_id", "platform", "campaign", "sub_source"]
+
+
+def cohort_leads(leads: DataFrame, dictionary: DataFrame, start=START, as_of=AS_OF, sources=COHORT_SOURCES) -> DataFrame:
+    """The deduplicated ``leads`` of the report with its keys: re-attributed through the dictionary, by creation day."""
     day = local_day("created_at")
-    lds = (dedupe_leads(leads)
-           .where((day >= as_date(start)) & (day < as_date(as_of)) & F.col("source_id").isin(*sources)))
+    lds = leads.where((day >= as_date(start)) & (day < as_date(as_of)) & F.col("source_id").isin(*sources))
     j = lookup_dictionary(lds, dictionary, "campaign_tag", "campaign_tag")
-    rows = j.select(day.alias("day"), reattributed_source().alias("source_id"),
+    return j.select(day.alias("day"), reattributed_source().alias("source_id"),
                     F.col("d_platform").alias("platform"), F.col("d_campaign").alias("campaign"),
                     lead_sub_source().alias("sub_source"),
                     "first_qualified_at", "first_assigned_at", "appointment_at", "closed_at")
-    return cohort_counts(rows, ["day", "source_id", "platform", "campaign", "sub_source"], {
-        "created": F.lit(True),
-        "qualified": F.col("first_qualified_at").isNotNull(),
-        "assigned": F.col("first_assigned_at").isNotNull(),
-        "appointments": F.col("appointment_at").isNotNull(),
-        "closes": F.col("closed_at").isNotNull()})
+
+
+def reached_stages() -> dict:
+    """What each count of the report counts: whether a lead ever reached a stage."""
+    return {"created": F.lit(True),
+            "qualified": F.col("first_qualified_at").isNotNull(),
+            "assigned": F.col("first_assigned_at").isNotNull(),
+            "appointments": F.col("appointment_at").isNotNull(),
+            "closes": F.col("closed_at").isNotNull()}
+
+
+def cohort_lead_rows_df(leads: DataFrame, dictionary: DataFrame, start=START, as_of=AS_OF,
+                        sources=COHORT_SOURCES) -> DataFrame:
+    """Lead half: deduplicated leads re-attributed through the dictionary, counted by creation day."""
+    return cohort_counts(cohort_leads(dedupe_leads(leads), dictionary, start, as_of, sources), KEYS, reached_stages())
 
 
 def cohort_report_df(spend_rows: DataFrame, lead_rows: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def refresh_insight_spend(latest: DataFrame, target: str) -> DataFrame:
     Days no longer delivered disappear; a day still present keeps the
     ``fx_rate`` typed into the previous version.
     """
-    from adfunnel.sources.sinks import latest_path, publish_snapshot, read_published
+    from adfunnel.sources.sinks import publish_snapshot, read_published, versions
 
     spark = latest.sparkSession
     if latest.isEmpty():
@@ -118,7 +118,7 @@ def refresh_insight_spend(latest: DataFrame, target: str) -> DataFrame:
     from adfunnel.sources.sinks import carry_columns
 
     prev = None
-    if latest_path(spark, target) is not None:
+    if versions(spark, target):
         schema = T.StructType(list(latest.schema.fields) + [T.StructField("fx_rate", T.DecimalType(38, 9))])
         prev = read_published(spark, target, schema)
     daily = carry_columns(latest, prev, ["day"], ["fx_rate"])

@@ -1,124 +1,93 @@
-"""Guarded, versioned writes.
-
-A published output is a folder of numbered versions ``v000001, v000002, ...``.
-A write lands in a private staging folder first and becomes visible only when
-it is renamed to the next version number, so a reader (which takes the
-highest committed version) never sees a partial copy, and a failed guard
-leaves the previous version as it was. Per-batch and per-day outputs are
-written once, by the same staged rename. Nothing that an earlier call wrote is
-ever removed; only a call's own staging folder is. Paths go through the Hadoop
-FileSystem API, so they work on HDFS, object stores and local disks alike.
+"""Guarded writes of published outputs and merged tables.
+
+A published output is a store with one table (``adfunnel.sources.store``): a write becomes
+visible by an atomic commit, and a failed guard leaves the previous copy as it was.
+Merges replace only the days that they change. Per-batch and per-day outputs are
+written once, by a staged rename. Nothing that an earlier call wrote is ever
+removed; only a call's own staging folder is.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{6})$")
-
+from adfunnel.sources.store import Store, file_system
 
-class GuardFailed(RuntimeError):
-    """A guarded write refused its input."""
+_ROWS = "rows"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+class _TooFewRows(RuntimeError):
+    """A guarded write refused its input."""
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created in the same call."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
 def versions(spark: SparkSession, target: str) -> list[int]:
-    """Committed version numbers under ``target`` (those holding a _SUCCESS marker)."""
-    fs, p = _fs(spark, target)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        m = _VERSION.match(st.getPath().getName())
-        if m and st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def latest_path(spark: SparkSession, target: str) -> str | None:
-    vs = versions(spark, target)
-    return f"{target.rstrip('/')}/v{vs[-1]:06d}" if vs else None
-
-
-def read_published(spark: SparkSession, target: str, schema, fmt: str = "parquet") -> DataFrame:
-    """The current published copy, or an empty frame of ``schema`` when nothing was published."""
-    p = latest_path(spark, target)
-    if p is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).format(fmt).load(p)
-
-
-def _stage(df: DataFrame, target: str, fmt: str, partition_by=None) -> tuple[str, int]:
-    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    staging = f"{target.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    w = df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").format(fmt)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(staging)
-    return staging, int(obs.get["n"])
-
-
-def _promote(spark: SparkSession, staging: str, target: str) -> str:
-    vs = versions(spark, target)
-    dst = f"{target.rstrip('/')}/v{(vs[-1] + 1 if vs else 1):06d}"
-    fs, src = _fs(spark, staging)
-    _, d = _fs(spark, dst)
-    if fs.exists(d) or not fs.rename(src, d):
-        raise RuntimeError(f"could not promote {staging} to {dst}")
-    return dst
-
-
-def publish_snapshot(df: DataFrame, target: str, min_rows: int = 1, fmt: str = "parquet",
-                     partition_by=None) -> tuple[bool, int]:
+    """Committed version numbers of the output ``target``."""
+    return Store(spark, target).versions()
+
+
+def read_published(spark: SparkSession, target: str, schema, fmt: str = "parquet", days: list | None = None) -> DataFrame:
+    """The current published copy, or some days of a merged table; an empty frame of ``schema`` when nothing was published."""
+    return Store(spark, target).read(_ROWS, schema, days, fmt)
+
+
+def publish_snapshot(df: DataFrame, target: str, min_rows: int = 1, fmt: str = "parquet") -> tuple[bool, int]:
     """Publish ``df`` as the next version of ``target`` when it has at least ``min_rows`` rows.
 
     Returns (published, rows). The row count is observed during the staged
     write itself, so the guard costs no extra pass over the data.
     """
-    spark = df.sparkSession
-    staging, n = _stage(df, target, fmt, partition_by)
-    if n < min_rows:
-        _delete_own(spark, staging)
+    n = 0
+    try:
+        with Store(df.sparkSession, target).change() as change:
+            n = change.write(_ROWS, df, fmt=fmt)["n"]
+            change.notes.pop("digest", None)
+            if n < min_rows:
+                raise _TooFewRows
+    except _TooFewRows:
         return False, n
-    _promote(spark, staging, target)
     return True, n
 
 
+def content_digest(columns: list[str]):
+    """An aggregate that is equal for equal rows in any order, and differs when a row is altered or repeated."""
+    row = [x for c in columns for x in (F.col(c), F.col(c).isNull())]  # the hash passes over nulls
+    total = lambda *values: F.coalesce(F.sum(F.xxhash64(*values).cast("decimal(38,0)")), F.lit(0)).cast("string")
+    return F.concat_ws("/", F.count(F.lit(1)), total(*row), total(F.lit(1), *row))
+
+
 def export_if_changed(df: DataFrame, target: str, fmt: str = "json") -> tuple[bool, int]:
     """Write ``df`` as the next feed version only when its rows differ from the current feed.
 
-    Content is compared as a multiset in both directions with ``exceptAll``,
-    a distributed comparison; row order never matters.
+    The rows are computed once: a digest of their content is taken while they are
+    written, and the copy is dropped when the current version has the same one. Each
+    version exported keeps its digest; one published otherwise is read once for it.
     """
-    spark = df.sparkSession
-    prev = read_published(spark, target, df.schema, fmt)
-    changed = latest_path(spark, target) is None or not (
-        df.exceptAll(prev).isEmpty() and prev.exceptAll(df).isEmpty())
-    if not changed:
-        return False, df.count()
-    _, n = publish_snapshot(df, target, 0, fmt)
-    return True, n
+    store, digest = Store(df.sparkSession, target), content_digest(df.columns)
+    with store.change() as change:
+        before = change.notes.get("digest")
+        if change.base and before is None:
+            before = store.read(_ROWS, df.schema, fmt=fmt, version=change.base).agg(digest).first()[0]
+        seen = change.write(_ROWS, df, fmt=fmt, digest=digest)
+        change.notes["digest"] = seen["digest"]
+        changed = seen["digest"] != before
+        if not changed:
+            change.withdraw()
+    return changed, seen["n"]
 
 
 def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
@@ -130,13 +99,13 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     at ``path`` is ever touched.
     """
     spark = df.sparkSession
-    if path_exists(spark, path):
+    fs, dst = file_system(spark, path)
+    if fs.exists(dst):
         return False
     parent = path.rstrip("/").rsplit("/", 1)[0]
     staging = f"{parent}/_staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").format(fmt).save(staging)
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, path)
+    _, src = file_system(spark, staging)
     if fs.exists(dst) or not fs.rename(src, dst):
         _delete_own(spark, staging)
         return False
@@ -153,13 +122,13 @@ def write_partitions_once(df: DataFrame, path: str, partition_col: str, fmt: str
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").format(fmt).partitionBy(partition_col).save(staging)
-    fs, sp = _fs(spark, staging)
+    fs, sp = file_system(spark, staging)
     written = []
     for st in fs.listStatus(sp):
         name = st.getPath().getName()
         if not (st.isDirectory() and name.startswith(partition_col + "=")):
             continue
-        _, dst = _fs(spark, f"{path.rstrip('/')}/{name}")
+        _, dst = file_system(spark, f"{path.rstrip('/')}/{name}")
         if not fs.exists(dst) and fs.rename(st.getPath(), dst):
             written.append(name)
     _delete_own(spark, staging)
@@ -168,30 +137,33 @@ def write_partitions_once(df: DataFrame, path: str, partition_col: str, fmt: str
 
 def upsert_by_key(updates: DataFrame, target: str, key: list[str], order_col: str,
                   partition_col: str = "day") -> DataFrame:
-    """Idempotent merge of ``updates`` into the versioned table ``target``; returns the merged table.
+    """Idempotent merge of ``updates`` into the table ``target``; returns the merged table.
 
     Per key the row with the greatest ``order_col`` wins, whether it was
     already stored or arrives now, so applying a batch twice, or batches out
-    of order, gives the same table. The merge is staged and published as the
-    next version (partitioned by ``partition_col``), so readers switch
-    atomically and no earlier version is touched; a batch that changes
-    nothing publishes nothing. Meant for daily-grain tables (one row per key
-    and day), which stay small whatever the size of the raw data.
+    of order, gives the same table. Only the days (values of ``partition_col``, which is
+    part of the key) that ``updates`` has are read, and only those with a new row are
+    written; all others keep their files. One commit shows all of them at once, and a batch that changes nothing
+    commits nothing. A writer that was overtaken by another gets a ``Conflict`` and can try again.
     """
-    from pyspark.sql import Window
-
-    spark = updates.sparkSession
-    schema = updates.schema
-    cols = updates.columns
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in [order_col] + [
-        c for c in cols if c not in key and c != order_col]])
-    current = read_published(spark, target, schema).select(*cols) if latest_path(spark, target) else None
-    merged = updates if current is None else current.unionByName(updates)
-    merged = merged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    if current is not None and merged.exceptAll(current).isEmpty():
-        return current
-    publish_snapshot(merged.select(*cols), target, 0, partition_by=[partition_col])
-    return read_published(spark, target, schema).select(*cols)
+    spark, cols = updates.sparkSession, updates.columns
+    order = [order_col, *[c for c in cols if c not in key and c != order_col]]
+    newest = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    store = Store(spark, target)
+    with store.change() as change:
+        touched = [row[0] for row in updates.select(partition_col).distinct().collect()]  # bounded by the calendar
+        current = store.read(_ROWS, updates.schema, touched, version=change.base).select(*cols)
+        merged = current.unionByName(updates).withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").select(*cols)
+        changed = [row[0] for row in merged.exceptAll(current).select(partition_col).distinct().collect()]
+        if changed:
+            change.write(_ROWS, merged.where(_is_in(partition_col, changed)), partition_col)
+    return store.read(_ROWS, updates.schema).select(*cols)
+
+
+def _is_in(column: str, values: list):
+    """Whether ``column`` has one of ``values``, null included."""
+    found = F.col(column).isin([v for v in values if v is not None])
+    return F.coalesce(found, F.lit(None in values))
 
 
 def carry_columns(fresh: DataFrame, previous: DataFrame | None, key: list[str], cols: list[str]) -> DataFrame:
