@@ -11,7 +11,7 @@ from adfunnel.operators import dictionary as dc
 from adfunnel.operators import spend as sp
 from adfunnel.operators import spend_checks
 from adfunnel.plans.flagship import monthly_rates
-from adfunnel.sources import json_feeds, sheets
+from adfunnel.sources import json_feeds, rejects, sheets
 from adfunnel.sources.tables import Tables
 
 
@@ -135,12 +135,24 @@ def ad_insights_spend_refresh(spark: SparkSession, base: str, target: str | None
     return latest
 
 
-def _publish(df: DataFrame, base: str, *name: str) -> None:
-    """Publish a companion of a report, also when it has no rows."""
+def _publish(df: DataFrame, base: str, *name: str) -> DataFrame:
+    """Publish a companion of a report, also when it has no rows; returns the published copy."""
     from adfunnel.session import output_path
-    from adfunnel.sources.sinks import publish_snapshot
+    from adfunnel.sources.sinks import publish_snapshot, read_published
 
-    publish_snapshot(df, output_path(df.sparkSession, base, *name), 0)
+    target = output_path(df.sparkSession, base, *name)
+    publish_snapshot(df, target, 0)
+    return read_published(df.sparkSession, target, df.schema)
+
+
+def unreadable_values(spark: SparkSession, base: str) -> DataFrame:
+    """How many values of the spreadsheets, insight readings and deals were read as zero or dropped, by field and reason.
+
+    Each of them is published with its place as ``rejects/values``.
+    """
+    t = Tables(spark, base)
+    found = _publish(rejects.unreadable_values(t.sheet_cells, t.ad_insights, t.crm_deals), base, "rejects", "values")
+    return found.groupBy("feed", "field", "reason").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def complete_daily_spend(spark: SparkSession, base: str) -> DataFrame:

@@ -52,15 +52,14 @@ def decode_result_pages(pages: DataFrame, schema: T.StructType, page_col: str =
     return p.select(*cols)
 
 
-def _field(payload: Column, dotted: str) -> Column:
-    """Value of field ``a.b``: dotted key 'a.b', nested a -> b, last segment 'b', then underscore key 'a_b'."""
+def _field(value: Column, dotted: str) -> Column:
+    """Text of field ``a.b``: dotted key 'a.b', nested a -> b, last segment 'b', then underscore key 'a_b'."""
     last = dotted.rsplit(".", 1)[1]
-    paths = [f"$['{dotted}']", "$." + dotted, "$." + last, "$." + dotted.replace(".", "_")]
-    return F.coalesce(*[F.get_json_object(payload, p) for p in paths])
+    return F.coalesce(*[_text_at(value, p) for p in (f"$['{dotted}']", "$." + dotted, "$." + last, "$." + dotted.replace(".", "_"))])
 
 
-def _plain(payload: Column, key: str) -> Column:
-    return F.get_json_object(payload, "$." + key)
+def _text_at(value: Column, path: str) -> Column:
+    return F.try_variant_get(value, path, "string")
 
 
 def _insight_day(text: Column) -> Column:
@@ -77,26 +76,37 @@ def _insight_day(text: Column) -> Column:
             .otherwise(english))
 
 
+def read_payloads(raw: DataFrame) -> DataFrame:
+    """``raw`` with what its payloads say: ``is_object``, ``day``, and the texts ``campaign_id``, ``campaign_name``,
+    ``spend``, ``clicks`` and ``impressions``, all NULL where nothing was found.
+
+    A payload is parsed once, into a variant. It comes out of a generator, so that no
+    filter or column above it makes Spark parse it again.
+    """
+    parsed = raw.select("*", F.explode(F.array(F.try_parse_json("payload"))).alias("_v"))
+    v = F.col("_v")
+    found = F.when(v.isNotNull() & F.ltrim("payload").startswith("{"), v)
+    day = F.coalesce(_insight_day(_field(v, "metadata.readable_time")),
+                     *[_insight_day(_text_at(v, "$." + key)) for key in ("readable_time", "date", "day")])
+    return parsed.select(*raw.columns, found.isNotNull().alias("is_object"), F.when(found.isNotNull(), day).alias("day"),
+                         *[_field(v, "campaign." + key).alias(name) for key, name in (
+                             ("id", "campaign_id"), ("name", "campaign_name"), ("spend", "spend"), ("clicks", "clicks"),
+                             ("impressions", "impressions"))])
+
+
 def parse_insights(raw: DataFrame) -> DataFrame:
     """Typed insight readings (campaign_id, campaign_name, day, spend_local, clicks, impressions, read_at).
 
     Payloads that are not JSON objects are dropped, as are readings without
     a day; readings without a campaign name are kept.
     """
-    pl = F.col("payload")
-    valid = raw.where(F.expr("try_parse_json(payload)").isNotNull() & F.ltrim(pl).startswith("{"))
-    day = F.coalesce(_insight_day(_field(pl, "metadata.readable_time")),
-                     _insight_day(_plain(pl, "readable_time")),
-                     _insight_day(_plain(pl, "date")),
-                     _insight_day(_plain(pl, "day")))
-    out = valid.select(
-        _field(pl, "campaign.id").alias("campaign_id"), day.alias("day"),
-        _field(pl, "campaign.name").alias("campaign_name"),
-        F.trim(_field(pl, "campaign.spend")).try_cast("decimal(18,4)").alias("spend_local"),
-        F.trim(_field(pl, "campaign.clicks")).try_cast("decimal(38,4)").cast("long").alias("clicks"),
-        F.trim(_field(pl, "campaign.impressions")).try_cast("decimal(38,4)").cast("long").alias("impressions"),
-        "read_at")
-    return out.where(F.col("day").isNotNull())
+    return read_payloads(raw).where(F.col("day").isNotNull()).select(
+        "campaign_id", "day", "campaign_name", insight_amount("spend").alias("spend_local"),
+        *[F.trim(c).try_cast("decimal(38,4)").cast("long").alias(c) for c in ("clicks", "impressions")], "read_at")
+
+
+def insight_amount(text: str) -> Column:
+    return F.trim(text).try_cast("decimal(18,4)")
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:

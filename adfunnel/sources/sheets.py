@@ -46,7 +46,7 @@ def _headers(cells: DataFrame) -> DataFrame:
             .select("sheet", "col", F.lower(F.trim("value")).alias("field")))
 
 
-def _records(cells: DataFrame, fields: list[str]) -> DataFrame:
+def sheet_records(cells: DataFrame, fields: list[str]) -> DataFrame:
     """One row per (sheet, row > 1) with one string column per wanted header field."""
     h = _headers(cells).where(F.col("field").isin(*fields))
     body = cells.where(F.col("row") > 1).join(h, ["sheet", "col"])
@@ -54,33 +54,41 @@ def _records(cells: DataFrame, fields: list[str]) -> DataFrame:
         *[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in fields])
 
 
+def quality_day() -> Column:
+    """The day of a missing-price record, written day first; NULL when it isn't valid."""
+    return F.when(F.trim("day").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.expr("try_to_date(trim(day), 'd/M/yyyy')"))
+
+
 def ingest_quality_extract(cells: DataFrame, sheets=QUALITY_SHEETS) -> DataFrame:
     """Typed missing-price extract rows: day-first dates, locale decimals, bad counts as 0."""
     c = cells.where(F.col("sheet").isin(*sheets))
-    r = _records(c, QUALITY_FIELDS)
-    d = F.trim("day")
-    day = F.when(d.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.expr("try_to_date(trim(day), 'd/M/yyyy')"))
+    r = sheet_records(c, QUALITY_FIELDS)
 
     def count(name: str) -> Column:
         return F.coalesce(locale_number(F.col(name)).cast("long"), F.lit(0)).cast("long")
 
-    out = r.select("sheet", F.col("row").cast("int"), day.alias("day"), "channel", "source", "campaign", "ad",
+    out = r.select("sheet", F.col("row").cast("int"), quality_day().alias("day"), "channel", "source", "campaign", "ad",
                    count("leads").alias("leads"), count("with_price").alias("with_price"),
                    count("without_price").alias("without_price"),
                    F.coalesce(locale_number(F.col("pct_without_price")), F.lit(0.0)).alias("pct_without_price"))
     return out.where(F.col("day").isNotNull())
 
 
-def _integral(text: Column) -> Column:
-    """bigint of numeric text when it has no fractional part ('1234.0' -> 1234); otherwise 0."""
+def plain_number(text: Column) -> Column:
+    """Number whose decimal mark is a point; NULL when the text is not one."""
     v = F.trim(text)
-    num = F.when(v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), v.cast("double"))
-    return F.when(num.isNotNull() & (num == F.floor(num)), num.cast("long")).otherwise(F.lit(0)).cast("long")
+    return F.when(v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), v.cast("double"))
 
 
-def _real(text: Column) -> Column:
-    v = F.trim(text)
-    return F.when(v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), v.cast("double")).otherwise(F.lit(0.0))
+def experiment_day() -> Column:
+    """The day of an experiment record, written as an ISO date; NULL when it isn't valid."""
+    return F.when(F.col("day").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.expr("try_to_date(day, 'yyyy-MM-dd')"))
+
+
+def _integral(text: Column) -> Column:
+    """bigint of numeric text when it has no fractional part ('1234.0' -> 1234); otherwise 0."""
+    num = plain_number(text)
+    return F.when(num.isNotNull() & (num == F.floor(num)), num.cast("long")).otherwise(F.lit(0)).cast("long")
 
 
 def ingest_experiment_extract(cells: DataFrame, candidates=EXPERIMENT_CANDIDATES) -> DataFrame:
@@ -90,14 +98,13 @@ def ingest_experiment_extract(cells: DataFrame, candidates=EXPERIMENT_CANDIDATES
     rank = F.array_position(F.array(*[F.lit(x) for x in candidates]), F.col("sheet"))
     low = F.lower(F.trim("value"))
     html = (c.groupBy("sheet").agg(F.max(low.startswith("<!doctype") | low.startswith("<html")).alias("html")))
-    recs = _records(c, fields).where(F.col("day").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-                                     & F.expr("try_to_date(day, 'yyyy-MM-dd')").isNotNull())
+    recs = sheet_records(c, fields).where(experiment_day().isNotNull())
     usable = (recs.select("sheet").distinct().join(html, "sheet").where(~F.col("html"))
               .select("sheet", rank.alias("_rank")))
     chosen = usable.agg(F.min_by("sheet", "_rank").alias("sheet"))
     out = recs.join(chosen, "sheet")
     return out.select(F.col("sheet").alias("candidate"), F.to_date("day").alias("day"), "arm", "campaign",
-                      _real(F.col("spend")).alias("spend"),
+                      F.coalesce(plain_number(F.col("spend")), F.lit(0.0)).alias("spend"),
                       *[_integral(F.col(n)).alias(n) for n in EXPERIMENT_COUNTS])
 
 
