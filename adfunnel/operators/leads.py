@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.functions.columns import local_day
+from adfunnel.operators.joins import broadcast_if_small
 
 STAGE_COLUMNS = ["first_qualified_at", "priced_at", "first_assigned_at", "appointment_at", "closed_at"]
 LEAD_COLUMNS = ["lead_id", "created_at", "source_id", "campaign_tag", "first_qualified_at", "priced_at",
@@ -33,6 +34,20 @@ def dedupe_leads(leads: DataFrame) -> DataFrame:
             .select(*LEAD_COLUMNS))
 
 
+def restrict_to(rows: DataFrame, ids: DataFrame, key: str = "lead_id") -> DataFrame:
+    """The ``rows`` whose ``key`` is among ``ids``; they are picked before any shuffle if the ids are few."""
+    return rows.join(broadcast_if_small(ids.select(key).distinct()), key, "left_semi")
+
+
+def leads_where(leads: DataFrame, condition: Column) -> DataFrame:
+    """Like ``dedupe_leads(leads).where(condition)``, but only leads that may meet the condition are deduplicated.
+
+    A lead may meet it in an outdated copy alone, so all copies of a lead with any such copy
+    are compared, and the one that counts is asked again.
+    """
+    return dedupe_leads(restrict_to(leads, leads.where(condition))).where(condition)
+
+
 def first_assignment(assignments: DataFrame, country: str | None = None,
                      country_ci: bool = False) -> DataFrame:
     """(lead_id, assigned_day, assignment_days): earliest and number of distinct assignment days.

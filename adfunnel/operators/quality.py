@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from adfunnel.functions.columns import count_when, local_day, pct_2dp, ratio, to_day
 from adfunnel.functions.rules import contains_any, legacy_channel, legacy_source, token_channel
 from adfunnel.operators.joins import grid, with_totals
+from adfunnel.operators.leads import restrict_to
 
 NO_AD = "(no ad)"
 
 
-def deal_flags(deals: DataFrame) -> DataFrame:
-    """One row per lead: (lead_id, priced, ad).
+def deal_flags(deals: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """One row per lead, or per lead of ``ids``: (lead_id, priced, ad).
 
     A deal belongs to a lead when its text id, trimmed, is all digits. The
     lead is priced when any of its deals has an asking price; its ad is that
@@ -27,6 +28,8 @@ def deal_flags(deals: DataFrame) -> DataFrame:
     valid = deals.where(tid.rlike("^[0-9]+$")).select(
         F.expr("try_cast(trim(lead_id) AS BIGINT)").alias("lead_id"),
         "deal_id", "ask_price", "ad")
+    if ids is not None:
+        valid = restrict_to(valid, ids)
     agg = (valid.where(F.col("lead_id").isNotNull()).groupBy("lead_id")
            .agg(F.max(F.col("ask_price").isNotNull()).alias("priced"),
                 F.min_by(F.col("ad"), F.struct(F.col("ask_price").isNull(), F.col("deal_id"))).alias("ad")))

@@ -11,6 +11,7 @@ from adfunnel.functions.columns import as_date, count_when, decimal_ratio, local
 from adfunnel.functions.rules import contains_any, token_channel
 from adfunnel.operators.funnel import densify_days, event_counts, stage_events
 from adfunnel.operators.leads import close_times, dedupe_leads, first_assignment
+from adfunnel.operators.spend_checks import newest_loads
 from adfunnel.operators.spend import convert_local_spend, lookup_dictionary
 from adfunnel.sources.tables import Tables
 
@@ -161,7 +162,8 @@ def channel_scorecard(spark: SparkSession, base: str, token="newchannel", start=
 
     Spend prefers the connector feed: on a day where the connector has any
     row its whole day wins over the hand-loaded rows (converted to USD), of
-    which the newest load of a campaign's day counts.
+    which the newest load of a campaign's day counts; one that has no value in
+    USD isn't replaced by an older one.
     Leads are labelled by the dictionary medium, else 'Conversion' or
     'Traffic' by name token, else 'unclassified'; the funnel is by creation
     day and label. Days with spend but no leads, or the reverse, keep NULL
@@ -174,9 +176,8 @@ def channel_scorecard(spark: SparkSession, base: str, token="newchannel", start=
             .groupBy("day").agg(F.sum("spend").alias("spend"), F.sum("clicks").alias("clicks"),
                                 F.sum("impressions").alias("impressions"))
             .withColumn("spend_source", F.lit("connector")))
-    newest = F.row_number().over(Window.partitionBy("day", "campaign").orderBy(F.desc("loaded_at"), F.desc("spend")))
-    man = (convert_local_spend(t.manual_spend.where(F.lower(F.col("campaign")).contains(token)))
-           .where(F.col("day").between(lo, hi)).withColumn("load", newest).where("load = 1")
+    man = (convert_local_spend(newest_loads(t.manual_spend.where(F.lower(F.col("campaign")).contains(token))))
+           .where(F.col("day").between(lo, hi))
            .groupBy("day").agg(F.sum("spend").alias("spend"), F.sum("clicks").alias("clicks"),
                                F.sum("impressions").alias("impressions"))
            .withColumn("spend_source", F.lit("manual")))

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.columns import as_date, count_when, local_day, to_day
 from adfunnel.operators.funnel import densify_days, stage_events
-from adfunnel.operators.leads import close_times, dedupe_leads, first_assignment, repeat_flags
+from adfunnel.operators.leads import close_times, dedupe_leads, first_assignment, leads_where, repeat_flags, restrict_to
 from adfunnel.operators.quality import deal_flags
 from adfunnel.plans.channel import cost_verdict
+from adfunnel.session import materialize
 from adfunnel.sources.tables import Tables
 
 ARMS = {"A": "FB_Web_Conv_MX_TrialA", "B": "acme-web-mta-mx-trialb"}
@@ -36,15 +37,21 @@ def _arm_of(campaign: Column, arms: dict[str, str]) -> Column:
     return expr
 
 
+def _history(leads: DataFrame, targets: DataFrame) -> DataFrame:
+    """The deduplicated leads that have a phone of ``targets``."""
+    phones = targets.where("phone <> ''").select("phone")
+    return restrict_to(dedupe_leads(restrict_to(leads, restrict_to(leads, phones, "phone"))), phones, "phone")
+
+
 def experiment_daily_df(leads: DataFrame, spend: DataFrame, deals: DataFrame, assignments: DataFrame,
                         status_log: DataFrame, arms: dict[str, str] = ARMS, start=START, as_of=AS_OF,
                         lookback_days: int = 180) -> DataFrame:
     """Dense day x arm table of media measures and funnel counts.
 
-    Arm filters stay literal ``IN`` lists. Repeat flags need the phone
-    history of all leads; the (phone, day) flags of that history are joined
-    straight onto the arm leads. The creation-day measures travel as the
-    'created' stage, so the arm leads feed a single aggregate.
+    Arm filters stay literal ``IN`` lists. The leads of the arms are written
+    first; they are few, so every other table is cut down to them before it is shuffled: deals and logs
+    by lead id, and the history behind the repeat flags by phone. The creation-day measures
+    travel as the 'created' stage, so the arm leads feed a single aggregate.
     """
     names = list(arms.values())
     media = (spend.where(F.col("campaign").isin(*names) & (F.col("day") >= as_date(start)) & (F.col("day") < as_date(as_of)))
@@ -53,15 +60,13 @@ def experiment_daily_df(leads: DataFrame, spend: DataFrame, deals: DataFrame, as
                   F.sum(F.coalesce("impressions", F.lit(0))).cast("long").alias("impressions"),
                   F.sum(F.coalesce("clicks", F.lit(0))).cast("long").alias("clicks")))
 
-    all_leads = dedupe_leads(leads)
-    lds = all_leads.where(F.col("campaign_tag").isin(*names)
-                          & (local_day("created_at") >= as_date(start)))
-    reps = repeat_flags(all_leads, lookback_days, targets=lds).select("lead_id", "is_repeat")
-    lds = (lds.withColumn("arm", _arm_of(F.col("campaign_tag"), arms))
-           .join(reps, "lead_id", "left")
-           .join(deal_flags(deals).select("lead_id", "priced"), "lead_id", "left")
-           .join(first_assignment(assignments), "lead_id", "left")
-           .join(close_times(status_log), "lead_id", "left"))
+    lds = materialize(leads_where(leads, F.col("campaign_tag").isin(*names) & (local_day("created_at") >= as_date(start)))
+                      .withColumn("arm", _arm_of(F.col("campaign_tag"), arms)), "arm-leads")
+    reps = repeat_flags(_history(leads, lds), lookback_days, targets=lds).select("lead_id", "is_repeat")
+    lds = (lds.join(reps, "lead_id", "left")
+           .join(deal_flags(deals, lds).select("lead_id", "priced"), "lead_id", "left")
+           .join(first_assignment(restrict_to(assignments, lds)), "lead_id", "left")
+           .join(close_times(restrict_to(status_log, lds)), "lead_id", "left"))
     # Creation-day measures ride along as the 'created' stage, so one aggregate counts everything.
     broad = F.least(local_day("priced_at"), local_day("first_qualified_at"))
     ev = stage_events(lds, {

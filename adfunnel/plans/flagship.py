@@ -223,7 +223,8 @@ TARGET_SEGMENTS = {"Paid Web": ["Web Paid"], "Lead Forms": ["Lead Forms"],
 def targets_vs_actuals(spark: SparkSession, base: str, as_of=AS_OF, start=START) -> DataFrame:
     """Planned assigned leads and spend (MXN) per period and segment against flagship actuals.
 
-    Actual spend is converted to MXN with the month's mean rate. The daily
+    Actual spend is converted to MXN with the month's mean rate, and is NULL
+    for a period with spend in a month that has no rate. The daily
     actuals are first reduced to (day, plan segment), a table bounded by the
     calendar, and each target period is expanded to its days, so the range
     condition becomes an equi-join.
@@ -242,7 +243,8 @@ def targets_vs_actuals(spark: SparkSession, base: str, as_of=AS_OF, start=START)
              .withColumn("month", F.date_format("day", "yyyy-MM"))
              .join(fx.select("month", "rate"), "month", "left")
              .select("day", F.col("plan_segment").alias("segment"), "assigned",
-                     (F.col("spend") * F.col("rate")).alias("spend_mxn")))
+                     (F.col("spend") * F.col("rate")).alias("spend_mxn"),
+                     (F.col("rate").isNull() & (F.col("spend") != 0)).alias("no_rate")))
     lim = as_date(as_of)
     last = F.least("period_to", F.date_sub(lim, 1))
     # sequence() counts down when start > end, so periods not yet begun get no days.
@@ -251,7 +253,8 @@ def targets_vs_actuals(spark: SparkSession, base: str, as_of=AS_OF, start=START)
     j = exp.join(daily, ["day", "segment"], "left")
     out = j.groupBy("period_type", "period_from", "period_to", "segment", "assigned_target", "spend_target").agg(
         F.coalesce(F.sum("assigned"), F.lit(0)).cast("long").alias("assigned_actual"),
-        F.round(F.coalesce(F.sum("spend_mxn"), F.lit(0)), 0).cast("long").alias("spend_actual_mxn"),
+        F.when(~F.coalesce(F.max("no_rate"), F.lit(False)), F.round(F.coalesce(F.sum("spend_mxn"), F.lit(0)), 0).cast("long"))
+        .alias("spend_actual_mxn"),
         F.count("day").alias("elapsed_days"))
     days_total = F.datediff("period_to", "period_from") + 1
     return out.select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.columns import as_date, local_day, to_day
 from adfunnel.functions.rules import token_channel
 from adfunnel.operators import leads as ld
-from adfunnel.operators import maturity
+from adfunnel.operators import lag_sketches, maturity
 from adfunnel.sources.tables import Tables
 
 
@@ -62,6 +62,22 @@ def stage_lag_approx(spark: SparkSession, base: str, accuracy: int = 10000) -> D
                       F.col("_p")[1].cast("double").alias("p90"))
 
 
+def sales_cycle_trend(spark: SparkSession, base: str, first="2025-04-01", last="2026-04-30", days: int = 90) -> DataFrame:
+    """Median and 90th percentile of days from qualification to close over the ``days`` days up to each day, per source.
+
+    The sketches behind it, one per close day and source, are published as
+    ``summaries/sales_cycle``; any other period can be answered from them.
+    """
+    from adfunnel.session import output_path
+    from adfunnel.sources.sinks import publish_snapshot, read_published
+
+    sketches = lag_sketches.lag_sketches(ld.dedupe_leads(Tables(spark, base).leads), "first_qualified_at", "closed_at")
+    target = output_path(spark, base, "summaries", "sales_cycle")
+    publish_snapshot(sketches, target, 0)
+    stored = read_published(spark, target, sketches.schema)
+    return lag_sketches.trailing_lags(stored, first, last, days, {"p50": 0.5, "p90": 0.9}).withColumnRenamed("n", "closes")
+
+
 def same_weekday_baseline(spark: SparkSession, base: str, start="2026-04-01", end="2026-04-30") -> DataFrame:
     """Each day's leads per channel against the same weekday one week earlier.
 

@@ -106,6 +106,12 @@ def alerts_with_novelty(spark: SparkSession, base: str, as_of_days: list,
     return al.mark_new(al.current_alerts(rows, with_prev, cfg)).where(F.col("as_of").isin(*days))
 
 
+def alert_backtest(spark: SparkSession, base: str, first="2025-01-29", last=AS_OF, cfg: al.AlertConfig = al.AlertConfig()) -> DataFrame:
+    """The alert rules replayed on every day from ``first`` to ``last`` at several thresholds."""
+    span = (to_day(last) - to_day(first)).days + cfg.recent_days + cfg.base_days
+    return al.backtest(_quality_rows(spark, base, last, span), first, last, cfg=cfg)
+
+
 def missing_price_alert_run(spark: SparkSession, base: str, as_of=AS_OF, force: bool = False,
                             state_path: str | None = None, outbox_path: str | None = None,
                             cfg: al.AlertConfig = al.AlertConfig()) -> DataFrame:

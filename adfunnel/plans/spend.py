@@ -107,8 +107,8 @@ class NoReadings(RuntimeError):
 def refresh_insight_spend(latest: DataFrame, target: str) -> DataFrame:
     """Publish the daily insight spend as the next version of ``target``, keeping hand-entered rates.
 
-    Days no longer delivered disappear; a day still present keeps the
-    ``fx_rate`` typed into the previous version.
+    Days no longer delivered disappear; a campaign's day still present keeps
+    the ``fx_rate`` typed into its row of the previous version.
     """
     from adfunnel.sources.sinks import publish_snapshot, read_published, versions
 
@@ -121,7 +121,7 @@ def refresh_insight_spend(latest: DataFrame, target: str) -> DataFrame:
     if versions(spark, target):
         schema = T.StructType(list(latest.schema.fields) + [T.StructField("fx_rate", T.DecimalType(38, 9))])
         prev = read_published(spark, target, schema)
-    daily = carry_columns(latest, prev, ["day"], ["fx_rate"])
+    daily = carry_columns(latest, prev, ["campaign_id", "day"], ["fx_rate"])
     publish_snapshot(daily.select(*latest.columns, F.col("fx_rate").cast("decimal(38,9)")), target, 1)
     return daily
 

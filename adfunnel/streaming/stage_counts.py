@@ -1,12 +1,12 @@
 """Daily funnel stage counts kept current as lead rows arrive on a stream.
 
 Each lead row becomes (lead_id, stage, local day) events for its non-NULL
-stage times. A streaming aggregate keeps the earliest day per (lead_id,
-stage) in the state store, with no watermark, so late rows are never
-dropped. Every micro-batch writes the keys it updated to a log folder of
-its batch id, written once, so a replayed batch adds nothing. Because
-"earliest day" is a minimum, the counts read from the log do not depend on
-how rows were split into batches or replayed.
+stage times, and a lead counts on the earliest day of a stage. The stream's state
+knows, per lead and stage, the earliest day of every batch that had one, without a
+watermark, so late rows are never dropped. When a batch moves the earliest day, it takes
+the lead from the old day's count and adds it to the new one's. These corrections are merged
+into a small table of counts, in one commit with the batch's number, so that a replayed batch
+changes nothing and reading the counts scans no events.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.functions.columns import local_day
+from adfunnel.functions.columns import local_day, month_key
 from adfunnel.operators.funnel import stage_events
-from adfunnel.sources.sinks import write_once
+from adfunnel.session import materialize
+from adfunnel.sources.store import Store
 from adfunnel.sources.tables import SCHEMAS, stream_path
 
 STAGE_TIMES = {"created": "created_at", "qualified": "priced_at", "assigned": "first_assigned_at",
@@ -39,36 +40,60 @@ def batch_stage_counts(leads: DataFrame) -> DataFrame:
     return counts_from_first_days(lead_events(leads))
 
 
-def start_stage_counts(spark: SparkSession, source_dir: str, log_path: str, checkpoint: str,
+def start_stage_counts(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
                        file_glob: str = "*.parquet"):
     """Start the stream over the Parquet lead files in ``source_dir``; returns the StreamingQuery."""
     reader = spark.readStream.schema(SCHEMAS["leads"]).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = lead_events(reader.parquet(source_dir))
-    first = events.groupBy("lead_id", "stage").agg(F.min("day").alias("day"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # One folder per batch id, written once: a replayed batch finds it and writes nothing.
-        write_once(batch, f"{log_path.rstrip('/')}/batch_id={batch_id}")
-
-    w = (first.writeStream.outputMode("update").foreachBatch(write_batch)
+    # The time of a batch is the same in all its rows, and again when it is replayed.
+    events = lead_events(reader.parquet(source_dir)).withColumn("arrived", F.current_timestamp())
+    days = events.groupBy("lead_id", "stage").agg(F.collect_set(F.struct("arrived", "day")).alias("days"))
+    w = (days.writeStream.outputMode("update").foreachBatch(lambda batch, number: apply_corrections(batch, number, target))
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def read_stage_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current counts from the batch log."""
-    log = spark.read.schema("lead_id bigint, stage string, day date, batch_id long").parquet(log_path)
-    return counts_from_first_days(log)
+def corrections(updated: DataFrame) -> DataFrame:
+    """(day, stage, leads): what the newest batch adds to the counts, and takes from them.
+
+    ``updated`` has the leads' stages that the batch had rows of, with all their ``days`` (arrived, day).
+    """
+    newest = F.array_max("days.arrived")
+    first = lambda days: F.array_min(F.transform(days, lambda d: d["day"]))
+    before = F.filter("days", lambda d: d["arrived"] < F.col("newest"))
+    moved = updated.select("stage", "days", newest.alias("newest")).select("stage", first(F.col("days")).alias("now"), first(before).alias("old"))
+    moved = moved.where(F.col("old").isNull() | (F.col("now") < F.col("old")))
+    changes = F.array(F.struct(F.col("now").alias("day"), F.lit(1).alias("by")), F.struct(F.col("old").alias("day"), F.lit(-1).alias("by")))
+    return moved.select("stage", F.inline(changes)).where("day is not null").groupBy("day", "stage").agg(F.sum("by").alias("leads")).where("leads <> 0")
+
+
+def apply_corrections(updated: DataFrame, batch: int, target: str) -> None:
+    """Merge a batch's corrections into the counts in ``target``, rewriting the months that they touch."""
+    store = Store(updated.sparkSession, target)
+    with store.change() as change:
+        if change.notes.get("batch", -1) >= batch:
+            return
+        change.notes["batch"] = batch
+        month = month_key("day").alias("month")
+        found = materialize(corrections(updated).select(month, "day", "stage", "leads"), "corrections")
+        months = [row.month for row in found.select("month").distinct().collect()]  # bounded by the calendar
+        counts = store.read("counts", found.schema, months, version=change.base).unionByName(found)
+        counts = counts.groupBy("month", "day", "stage").agg(F.sum("leads").alias("leads")).where("leads > 0")
+        change.write("counts", counts, "month", months)
+
+
+def read_stage_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The current counts."""
+    return Store(spark, target).read("counts", "day date, stage string, leads bigint")
 
 
 def stream_stage_counts(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Run the stream over the lead files of ``base`` to completion and return the daily stage counts."""
     from adfunnel.session import work_path
     work = work or work_path(spark, "streams", "stage_counts", fresh=True)
-    q = start_stage_counts(spark, stream_path(base, "leads"), work + "/log", work + "/checkpoint", max_files_per_trigger=1)
+    q = start_stage_counts(spark, stream_path(base, "leads"), work + "/counts", work + "/checkpoint", max_files_per_trigger=1)
     q.awaitTermination()
-    return read_stage_counts(spark, work + "/log")
+    return read_stage_counts(spark, work + "/counts")

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from adfunnel.operators import alerts as al
 from adfunnel.operators.quality import best_worst_channel, channel_health
 
@@ -72,3 +74,26 @@ def test_new_alert_returns_after_clearing(spark):
     marked = {(r.as_of, r.channel): r.is_new for r in al.mark_new(keys).collect()}
     assert marked[(AS_OF, "A")] is True
     assert marked[(AS_OF, "B")] is False
+
+
+def test_running_sums_equal_the_sums_of_each_day(spark):
+    # Made-up quality rows over two months, with gaps and idle ads.
+    rows = [q(d, c, 5 + d * 7 % 11, d % 5, ad=f"ad_{d * k % 4}") for d in range(0, 60) for k, c in ((1, "A"), (3, "B")) if d % 9 < 5]
+    df, cfg = spark.createDataFrame(rows, SCHEMA), al.AlertConfig()
+    days = [AS_OF - dt.timedelta(days=d) for d in range(40)]
+    want = al.period_rows(df, days, cfg).groupBy("as_of", "channel", "ad").agg(*al.period_sums(F.col("recent")))
+    got = al.running_sums(df, days[-1], days[0], cfg)
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
+
+
+def test_a_backtest_counts_days_and_episodes(spark):
+    # Made-up: channel A loses its prices for two days, and a month later for one.
+    rows = [q(d, "A", 100, 100 if d in (33, 34, 3) else 0) for d in range(0, 60)]
+    found = {(r.type, r.threshold): r for r in al.backtest(spark.createDataFrame(rows, SCHEMA), "2026-03-25", AS_OF).collect()}
+    days = [dt.date(2026, 3, 25) + dt.timedelta(days=i) for i in range(38)]
+    periods = al.period_rows(spark.createDataFrame(rows, SCHEMA), days, al.AlertConfig())
+    for rise in (3, 5, 8):
+        fired = sorted(r.as_of for r in al.drift_alerts(periods, al.AlertConfig(channel_min_rise=rise)).collect())
+        row = found["channel", rise]
+        assert (row.alert_days, row.first_day, row.last_day) == (len(fired), fired[0], fired[-1])
+        assert row.episodes == sum(d - dt.timedelta(days=1) not in fired for d in fired) > 1

@@ -1,10 +1,11 @@
 """Lead dedupe, repeat detection and identity groups against brute-force versions."""
 
 import datetime as dt
+import os
 import random
 
 from adfunnel.operators.leads import dedupe_leads, identity_components, repeat_flags
-from adfunnel.sources.tables import SCHEMAS
+from adfunnel.sources.tables import SCHEMAS, Tables
 
 T0 = dt.datetime(2026, 1, 1, 9, 0)
 
@@ -81,3 +82,20 @@ def test_identity_components_equal_union_find(spark):
         groups.setdefault(find(r[0]), []).append(r[0])
     want = {m: (min(g), len(g)) for g in groups.values() for m in g}
     assert got == want
+
+
+def test_leads_picked_before_they_are_deduplicated(spark, root):
+    from pyspark.sql import functions as F
+
+    from adfunnel.operators.leads import leads_where
+    from adfunnel.plans.experiment import _history
+
+    leads = Tables(spark, os.path.join(root, "sf0.01")).leads
+    whole = dedupe_leads(leads)
+    for condition in (F.col("closed_at").isNull(), F.col("campaign_tag").like("FB%"), F.col("phone") == "x"):
+        got, want = leads_where(leads, condition), whole.where(condition)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    targets = whole.where("campaign_tag like 'FB%' and day(created_at) = 3")
+    want = whole.join(targets.where("phone <> ''").select("phone").distinct(), "phone", "left_semi").select(*whole.columns)
+    got = _history(leads, targets).select(*whole.columns)
+    assert got.count() < whole.count() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

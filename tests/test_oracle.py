@@ -40,7 +40,7 @@ def duck(base: str, sql: str):
 
 
 # Alerts only fire on the largest tables, so their statements are also compared there.
-LARGE = {"channel_drift_alerts", "ad_contribution_alerts", "spike_alerts", "missing_price_alert_run", "alert_digest",
+LARGE = {"alert_backtest", "channel_drift_alerts", "ad_contribution_alerts", "spike_alerts", "missing_price_alert_run", "alert_digest",
          "stream_alerts"}
 CASES = [(n, d) for n in NAMES for d in ["sf0.01", "odd"] + (["sf0.1"] if n in LARGE else [])]
 

@@ -122,3 +122,36 @@ def test_missing_side_tables_are_warnings(spark, root, scratch):
             os.symlink(os.path.join(root, "sf0.001", f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
     assert flagship.refresh_manifest(spark, scratch).first().warnings == ["fx", "targets"]
     assert flagship.paid_media_daily_refresh(spark, scratch, min_rows=1).count() > 0
+
+
+def test_a_newest_load_without_a_rate_is_not_replaced_by_an_older_one(spark, tables):
+    load = lambda h, rate: {"day": dt.date(2026, 1, 20), "campaign": "newchannel a", "spend_local": Decimal(2000), "fx_rate": rate,
+                            "loaded_at": dt.datetime(2026, 1, 21, h)}
+    base = tables(manual_spend=[load(1, Decimal(20)), load(2, None)])
+    assert channel.channel_scorecard(spark, base).collect() == []
+
+
+def test_targets_show_no_spend_for_a_month_without_a_rate(spark, tables):
+    # A made-up plan of two months, of which only the first has an exchange rate.
+    cells = [["", "", "From", "", "To", "Paid Web"], ["", "", "", "", "", "Target"], ["Monthly"],
+             ["1", "", "2026-01-01", "", "2026-01-31", "10"], ["2", "", "2026-02-01", "", "2026-02-28", "10"]]
+    spend = lambda month: {"day": dt.date(2026, month, 5), "campaign": "x_sem_x", "acquisition_channel": "Web", "spend": Decimal(7), "platform": "Google"}
+    base = tables(ad_spend=[spend(1), spend(2)], fx_daily=[{"day": dt.date(2026, 1, 3), "rate": Decimal(20)}],
+                  sheet_cells=[{"sheet": "plan_spend", "row": r + 1, "col": c + 1, "value": v} for r, row in enumerate(cells) for c, v in enumerate(row)])
+    rows = {r.period_from.month: r.spend_actual_mxn for r in flagship.targets_vs_actuals(spark, base).collect()}
+    assert rows == {1: 140, 2: None}
+
+
+def test_typed_rates_stay_with_their_campaign(spark, scratch):
+    from adfunnel.plans.spend import refresh_insight_spend
+    from adfunnel.sources.sinks import publish_snapshot, read_published
+
+    latest = spark.createDataFrame([(c, dt.date(2026, 2, d), c, Decimal(5), 1, 1, None) for c, d in (("a", 1), ("b", 1), ("b", 2))],
+                                   restatements.READING_SCHEMA)
+    refresh_insight_spend(latest, scratch + "/t")
+    schema = spark.createDataFrame([], restatements.READING_SCHEMA + ", fx_rate decimal(38,9)").schema
+    # Someone types a rate into one row; the next refresh no longer delivers the last day.
+    typed = read_published(spark, scratch + "/t", schema).withColumn("fx_rate", F.when(F.col("campaign_id") == "a", 20).cast("decimal(38,9)"))
+    publish_snapshot(typed, scratch + "/t")
+    refresh_insight_spend(latest.where("day < '2026-02-02'"), scratch + "/t")
+    assert {(r.campaign_id, r.fx_rate) for r in read_published(spark, scratch + "/t", schema).collect()} == {("a", Decimal(20)), ("b", None)}

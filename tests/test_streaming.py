@@ -21,12 +21,12 @@ def test_stage_counts_stream_equals_batch_after_restart(spark, root, scratch):
     src = scratch + "/src"
     _split(leads.union(leads.limit(50)), src, 4)
     work = scratch + "/w"
-    q = stage_counts.start_stage_counts(spark, src, work + "/log", work + "/ck", max_files_per_trigger=1)
+    q = stage_counts.start_stage_counts(spark, src, work + "/counts", work + "/ck", max_files_per_trigger=1)
     q.awaitTermination()
     _split(leads.limit(30), src, 2)  # repeated rows arriving late
-    q = stage_counts.start_stage_counts(spark, src, work + "/log", work + "/ck", max_files_per_trigger=1)
+    q = stage_counts.start_stage_counts(spark, src, work + "/counts", work + "/ck", max_files_per_trigger=1)
     q.awaitTermination()
-    got = stage_counts.read_stage_counts(spark, work + "/log")
+    got = stage_counts.read_stage_counts(spark, work + "/counts")
     want = stage_counts.batch_stage_counts(leads)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
