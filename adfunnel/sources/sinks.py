@@ -2,8 +2,8 @@
 
 A published output is a store with one table (``adfunnel.sources.store``): a write becomes
 visible by an atomic commit, and a failed guard leaves the previous copy as it was.
-Merges replace only the days that they change. Per-batch and per-day outputs are
-written once, by a staged rename. Nothing that an earlier call wrote is ever
+Merges replace only the days that they change. Per-day outputs are written
+once, by a staged rename. Nothing that an earlier call wrote is ever
 removed; only a call's own staging folder is.
 """
 
@@ -23,11 +23,6 @@ class _TooFewRows(RuntimeError):
     """A guarded write refused its input."""
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = file_system(spark, path)
-    return bool(fs.exists(p))
-
-
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created in the same call."""
     fs, p = file_system(spark, path)
@@ -112,29 +107,6 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     return True
 
 
-def write_partitions_once(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> list[str]:
-    """Write each ``partition_col`` value of ``df`` as ``path/col=value`` unless that folder exists.
-
-    One staged write covers every value; each value's folder is then renamed
-    into place only when absent, so every value is written exactly once no
-    matter how often the call is replayed. Returns the folder names written.
-    """
-    spark = df.sparkSession
-    staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").format(fmt).partitionBy(partition_col).save(staging)
-    fs, sp = file_system(spark, staging)
-    written = []
-    for st in fs.listStatus(sp):
-        name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith(partition_col + "=")):
-            continue
-        _, dst = file_system(spark, f"{path.rstrip('/')}/{name}")
-        if not fs.exists(dst) and fs.rename(st.getPath(), dst):
-            written.append(name)
-    _delete_own(spark, staging)
-    return written
-
-
 def upsert_by_key(updates: DataFrame, target: str, key: list[str], order_col: str,
                   partition_col: str = "day") -> DataFrame:
     """Idempotent merge of ``updates`` into the table ``target``; returns the merged table.

@@ -78,3 +78,24 @@ def test_alert_stream_emits_each_new_alert_once_across_restarts(spark, root, scr
     want = alerts_with_novelty(spark, base, days).where("is_new").select(*got.columns)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert got.count() >= 1
+
+
+def test_days_wait_for_the_deals_behind_them(spark, root, scratch):
+    import datetime as dt
+
+    from adfunnel.plans.quality import alerts_with_novelty
+    from adfunnel.streaming import alerts as stream_alerts
+
+    tables, base = Tables(spark, os.path.join(root, "sf0.1")), scratch + "/tables"
+    days = [dt.date(2026, 4, 20) + dt.timedelta(days=i) for i in range(12)]
+    tables.leads.coalesce(1).write.parquet(base + "/leads.parquet")
+    late = tables.leads.where("created_at >= '2026-04-23'").select(F.col("lead_id").cast("string").alias("id")).distinct()
+    deals = tables.crm_deals.withColumn("id", F.trim("lead_id"))
+    outboxes = []
+    for part in (deals.join(late, "id", "left_anti"), deals.join(late, "id", "left_semi")):
+        part.select(*tables.crm_deals.columns).coalesce(1).write.mode("append").parquet(base + "/crm_deals.parquet")
+        stream_alerts.start_alert_stream(spark, base, days, scratch + "/w").awaitTermination()
+        outboxes.append(stream_alerts.read_outbox(spark, scratch + "/w/outbox").collect())
+    want = alerts_with_novelty(spark, base, days).where("is_new").select("as_of", "type", "channel", "ad", "recent_rate", "base_rate").collect()
+    assert all(r.as_of <= dt.date(2026, 4, 23) for r in outboxes[0])
+    assert sorted(map(tuple, outboxes[1])) == sorted(map(tuple, want)) != []
