@@ -49,6 +49,24 @@ def cohort_maturity(leads: DataFrame, assignments: DataFrame, status_log: DataFr
         "close_rate", ratio("closes", "leads"))
 
 
+def close_forecast(maturity: DataFrame, last_age: int = 12) -> DataFrame:
+    """Closes that each cohort of ``cohort_maturity`` has now, and those expected by ``last_age``.
+
+    A source's closes per lead at an age are those of all its cohorts that have come that far. What is still ahead of a
+    cohort is added up from them, so one without any close yet still gets what is usual for its source.
+    """
+    cohort = ["cohort_month", "source_id"]
+    gained = F.col("closes") - F.lag("closes").over(Window.partitionBy(*cohort).orderBy("age"))
+    gains = maturity.withColumn("gained", gained).where(F.col("age").between(1, last_age)).groupBy("source_id", "age").agg(
+        ratio(F.sum("gained"), F.sum("leads")).alias("gain"))
+    gains = gains.groupBy(F.col("source_id").alias("of")).agg(F.collect_list(F.struct("age", "gain")).alias("gains"))
+    now = maturity.groupBy(*cohort).agg(F.max("age").alias("age"), F.max_by("leads", "age").alias("leads"), F.max_by("closes", "age").alias("closes"))
+    ahead = F.aggregate(F.filter("gains", lambda g: g["age"] > F.col("age")), F.lit(0.0), lambda total, g: total + g["gain"])
+    return now.join(gains, F.col("source_id").eqNullSafe(F.col("of")), "left").select(
+        *cohort, "age", "leads", "closes", (F.col("closes") + F.col("leads") * F.coalesce(ahead, F.lit(0.0))).alias("expected_closes")
+    ).withColumn("expected_rate", ratio("expected_closes", "leads"))
+
+
 def milestone_source_audit(leads: DataFrame, assignments: DataFrame, status_log: DataFrame) -> DataFrame:
     """Per stage, month and source: leads dated on the lead row, in the log, on both and on one side only."""
     stage = lambda name, row, log: F.struct(F.lit(name).alias("stage"), local_day(row).alias("row_day"), F.col(log).alias("log_day"))

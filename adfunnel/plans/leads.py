@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.columns import as_date, local_day, to_day
 from adfunnel.functions.rules import token_channel
 from adfunnel.operators import leads as ld
-from adfunnel.operators import lag_sketches, maturity
+from adfunnel.operators import credit, lag_sketches, maturity
 from adfunnel.sources.tables import Tables
 
 
@@ -107,6 +107,18 @@ def cohort_maturity(spark: SparkSession, base: str, as_of="2026-05-01") -> DataF
     return maturity.cohort_maturity(t.leads, t.assignments, t.status_log, as_date(as_of))
 
 
+def close_forecast(spark: SparkSession, base: str, as_of="2026-05-01") -> DataFrame:
+    """Closes that each monthly cohort can still expect, from how older cohorts of its source went on."""
+    return maturity.close_forecast(cohort_maturity(spark, base, as_of))
+
+
+def campaign_credit(spark: SparkSession, base: str, lookback_days: int = 180) -> DataFrame:
+    """Closes credited to every campaign that brought the person."""
+    t = Tables(spark, base)
+    leads = ld.dedupe_leads(t.leads)
+    return credit.campaign_credit(leads, ld.identity_components(leads), ld.close_times(t.status_log), lookback_days)
+
+
 def milestone_source_audit(spark: SparkSession, base: str) -> DataFrame:
     """Assignments and closes dated on the lead row against the official logs, per month and source."""
     t = Tables(spark, base)
