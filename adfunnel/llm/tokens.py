@@ -19,8 +19,9 @@ from adfunnel.llm.words import Words, hash_spans, ragged
 #: How the vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# White space beyond ASCII: texts with it are encoded whole.
-_WIDE_BLANKS = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# White space beyond ASCII: texts with it are encoded whole, as are those with a special token.
+END_OF_TEXT = "<|endoftext|>"  # one id where a text has it, the first after the ranks
+_WHOLE = r"<\|endoftext\|>|[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
 class Tokenizer:
@@ -29,23 +30,25 @@ class Tokenizer:
     def __init__(self, path: str):
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
         self.size = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
             self.size[rank] = len(token)
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text), dtype=np.uint32)
+        return np.array(self.encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else self.encoding.encode_ordinary(text),
+                        dtype=np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end and each text's first place (n + 1 of them); a null text has no ids."""
         texts = texts.fill_null("")
-        wide = np.flatnonzero(pc.match_substring_regex(texts, _WIDE_BLANKS).to_numpy(zero_copy_only=False))
+        special = pc.match_substring_regex(texts, _WHOLE).to_numpy(zero_copy_only=False)
         words = Words(texts)
         # A text's first word has no white space before it, or shares it with nothing: heads and tails are encoded one by one.
         inner = np.ones(len(words), dtype=bool)
         filled = np.flatnonzero(np.diff(words.first))
         inner[words.first[filled]] = False
+        inner[special[words.doc]] = False
         at = np.flatnonzero(inner)
         start, end = words.end[at - 1], words.end[at]
         first, inverse = np.unique(hash_spans(words.buf, start, end), return_index=True, return_inverse=True)[1:]
@@ -61,8 +64,6 @@ class Tokenizer:
         where[order], size[order] = np.concatenate([[0], cut[:-1]]), np.diff(cut, prepend=0)
         # Pieces in the order of the texts: each text's head, its inner words, its tail.
         raw, pool, places, sizes = words.buf.tobytes(), [ids], [], []
-        special = np.zeros(len(texts), dtype=bool)
-        special[wide] = True
         total = len(ids)
         for d in range(len(texts)):
             a, b = int(words.offsets[d]), int(words.offsets[d + 1])
@@ -76,7 +77,6 @@ class Tokenizer:
                 total += len(extra)
         pool = np.concatenate(pool)
         inner_size, inner_at = size[inverse], where[inverse]
-        inner_size[special[words.doc[at]]] = 0
         # Interleave heads, inner words and tails: sort keys are the places in the text.
         rank = np.concatenate([words.first[:-1] * 2 + np.arange(len(texts)) * 4, at * 2 + words.doc[at] * 4 + 1,
                                words.first[1:] * 2 + np.arange(len(texts)) * 4 + 2])

@@ -216,3 +216,26 @@ def test_crossover_keeps_every_item_once():
         a = packing.crossover(sizes, a, b, 100, rng)
         assert sorted(i for x in a for i in x) == list(range(200))
         assert all(sum(sizes[i] for i in x) <= 100 for x in a)
+
+
+def test_pieces_of_null_empty_and_long_documents(docs):
+    import os
+    from zlib import crc32
+
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [None, "", "one two", "word " * 2500, " <|endoftext|>x", "é\n" * 9, "one two"]
+    packed = packing.pack_documents(docs(*enumerate(texts)), packing.default_tokenizer()).collect()
+    expected = []
+    for doc, text in enumerate(texts):
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, 2]
+        first = (len(ids) - 1) % 1024 + 1
+        cuts = [0, *range(first, len(ids) + 1, 1024)]
+        expected += [(doc, n, a, b - a, crc32(np.array(ids[a:b], "<u4").tobytes())) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    assert sorted(tuple(r)[:5] for r in packed) == expected
+    for sequence in {r.sequence_id for r in packed}:
+        members = sorted((r.offset, r.length) for r in packed if r.sequence_id == sequence)
+        assert [a for a, _ in members] == [sum(n for _, n in members[:k]) for k in range(len(members))] and sum(n for _, n in members) <= 1024
+    assert packing.pack_documents(docs(), packing.default_tokenizer()).count() == 0

@@ -62,12 +62,12 @@ def encoders():
 
     folder = os.environ["TOKENIZER_DIR"]
     whole = Whole.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     return Tokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken")), whole
 
 
 @settings(deadline=None, max_examples=200)
-@given(texts=st.lists(st.none() | st.text(alphabet="ab'sD1 \n\r\t\x1c\x85\xa0\u2003é界.!<|>", max_size=30), max_size=6))
+@given(texts=st.lists(st.none() | st.text(alphabet="ab'sD1 \n\r\t\x1c\x85\xa0\u2003é界.!<|>", max_size=30)
+                      | st.lists(st.sampled_from(["<|endoftext|>", " ", "a", "\n", "<|", "text"]), max_size=7).map("".join), max_size=6))
 def test_token_ids_match_the_tokenizer_library(encoders, texts):
     fast, whole = encoders
     ids, first = fast.encode(pa.array(texts, pa.string()))
