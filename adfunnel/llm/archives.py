@@ -39,7 +39,7 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
 def warc_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """A response with its payload, or a revisit that has only the payload's length and digest."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
              f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}"]
     if url is not None:
         lines.append("WARC-Target-URI: " + url.replace("\r", "%0D").replace("\n", "%0A"))
@@ -56,7 +56,8 @@ def parse_record(raw: bytes) -> dict:
     head, _, rest = raw.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, body = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
+    ids = {name: fields.get(name, "").removeprefix("<urn:page:").removesuffix(">") for name in ("WARC-Record-ID", "WARC-Refers-To")}
+    page = lambda name: int(ids[name]) if ids[name] else None
     length = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
     return {"page_id": page("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
             "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"), "payload_bytes": length,
@@ -110,8 +111,9 @@ def write_archives(pages: DataFrame, folder: str, max_records: int = 20_000, id_
     """Write a record per row of ``pages`` to ZIP archives in ``folder``; returns (archive, records).
 
     Of records with equal payloads of at least ``least_revisit`` bytes, the one
-    with the largest id holds the payload and the others refer to it. A null
-    payload is empty. Every attempt of a task writes files of its own name, and
+    with the largest id holds the payload and the others refer to it. Repeated
+    rows are records of their own; those of the largest id all hold the payload. A null
+    payload is empty, and a record without an id never refers to another. Every attempt of a task writes files of its own name, and
     only those of the attempt that succeeded are returned. ``folder`` must be
     one that all executors reach.
     """
@@ -120,7 +122,7 @@ def write_archives(pages: DataFrame, folder: str, max_records: int = 20_000, id_
         .withColumn("digest", F.sha1("payload"))
     large = rows.where(F.octet_length("payload") >= least_revisit).select("page_id", "digest")
     keepers = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = Stage(large.join(keepers, "digest").where("page_id <> refers_to").select("page_id", "refers_to"), "revisits")
+    revisits = Stage(large.join(keepers, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +144,7 @@ def write_archives(pages: DataFrame, folder: str, max_records: int = 20_000, id_
                 archive.writestr(INDEX, index.getvalue())
             yield pa.record_batch([pa.array([f"{folder}/{name}"]), pa.array([n], pa.int64())], names=["archive", "records"])
 
-    return rows.join(revisits.df, "page_id", "left").mapInArrow(run, "archive string, records long")
+    return rows.join(revisits.df, ["page_id", "digest"], "left").select("page_id", "url", "payload", "digest", "refers_to").mapInArrow(run, "archive string, records long")
 
 
 def read_archives(archives: DataFrame, run_bytes: int = 4 << 20) -> DataFrame:
@@ -150,7 +152,7 @@ def read_archives(archives: DataFrame, run_bytes: int = 4 << 20) -> DataFrame:
 
     Returns page_id, url, record_type, payload_digest, payload_bytes, refers_to
     and payload (null for a revisit). The archives' indexes are read first;
-    then runs of neighbouring records, about ``run_bytes`` long, are dealt to tasks.
+    then runs of neighbouring records, about ``run_bytes`` long, are dealt to as many tasks as their number calls for.
     """
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
@@ -180,8 +182,8 @@ def read_archives(archives: DataFrame, run_bytes: int = 4 << 20) -> DataFrame:
             kinds = {"page_id": pa.int64(), "payload_bytes": pa.int64(), "refers_to": pa.int64(), "payload": pa.binary()}
             yield pa.record_batch([pa.array(v, kinds.get(k, pa.string())) for k, v in columns.items()], names=list(columns))
 
-    return archives.select("archive").mapInArrow(locate, "archive string, at long, lengths array<long>") \
-        .repartition("archive", "at").mapInArrow(fetch, _RECORD)
+    runs = Stage(archives.select("archive").mapInArrow(locate, "archive string, at long, lengths array<long>"), "record-runs").df
+    return runs.repartition(1 + runs.count() // 4, "archive", "at").mapInArrow(fetch, _RECORD)
 
 
 def archived_pages(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:

@@ -44,6 +44,16 @@ def test_archives_round_trip(spark, pages, scratch):
         assert got[i].payload == (None if revisit else payload)
 
 
+def test_repeated_pages_and_pages_without_an_id_are_records_of_their_own(pages, scratch):
+    long = "x" * 2000
+    rows = [(1, "u", long), (1, "u", long), (5, "u", long), (1, "u", "other"), (None, "u", long), (None, "u", None)]
+    got = archives.read_archives(archives.write_archives(pages(*rows), f"file://{scratch}/made").cache()).collect()
+    kinds = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in got]
+    assert sorted(map(repr, kinds)) == sorted(map(repr, [(1, 2000, "revisit", 5), (1, 2000, "revisit", 5), (5, 2000, "response", None),
+                                                         (1, 5, "response", None), (None, 2000, "response", None), (None, 0, "response", None)]))
+    assert archives.read_archives(archives.write_archives(pages(*rows).limit(0), f"file://{scratch}/none").cache()).collect() == []
+
+
 def test_members_of_zip_and_zip64_files(monkeypatch):
     for limit in (zipfile.ZIP64_LIMIT, 10):  # the second makes the writer use 64-bit records throughout
         monkeypatch.setattr(zipfile, "ZIP64_LIMIT", limit)
