@@ -33,10 +33,33 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 _NESTED = {"article", "main", "nav", "header", "footer", "aside", "form", "section", "div", "ul", "ol", "menu", "dialog",
            "head", "button", "select"}
 _FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "button", "select"}
-_HINT = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|sponsor\w*|banner|promo|cookie\w*|consent|notice|"
-                   r"menu|nav\w*|breadcrumbs?|sidebar|footer|header|comments?|respond|share|social|related|newsletter|popup)\b", re.I)
+_NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.I)
+# Words that name site furniture in a class, id or role, and words that may stand beside them.
+_FURNITURE_WORDS = {
+    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
+    "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "respond", "share", "sidebar",
+    "social", "sponsor", "sponsored"}
+_PLACE_WORDS = {"area", "bar", "bottom", "box", "buttons", "container", "global", "left", "links", "list", "main", "page", "primary", "right",
+                "secondary", "section", "site", "slot", "top", "widget", "wrap", "wrapper"}
+_CONTENT_OR_END = re.compile(r"<(article|main|h1)\b|</form\b", re.I)
+
+
+def names_furniture(attributes: str, region: str) -> bool:
+    """Whether a class, id or role says that an element is site furniture: ``site-footer`` does, ``share-prices`` doesn't.
+
+    A header inside an article is the article's own.
+    """
+    for match in _NAMES.finditer(attributes):
+        for name in (match[1] or match[2] or match[3] or "").lower().split():
+            words = set(re.split("[-_]+", name))
+            found = words & _FURNITURE_WORDS - ({"header"} if region == ARTICLE else set())
+            if found and words <= _FURNITURE_WORDS | _PLACE_WORDS:
+                return True
+    return False
+
 
 ARTICLE, OPEN, FURNITURE = "a", "o", "f"
+_SEVERAL = np.iinfo(np.int64).min  # in place of a page's body hash: several pages of the block have the run
 _BUCKET_BYTES = 12 << 20  # of text whose runs are compared at once
 
 
@@ -76,7 +99,12 @@ def page_blocks(source: str) -> list[tuple[str, str, str]]:
                     pass
         elif name in _NESTED and not match[3].endswith("/"):
             region = stack[-1][1]
-            if name in _FURNITURE or _HINT.search(match[3]) or name == "header" and region != ARTICLE:
+            if name == "form":  # some sites put the whole page into one
+                content = _CONTENT_OR_END.search(source, at)
+                marked = region == ARTICLE or not (content and content[1])
+            else:
+                marked = name in _FURNITURE or name == "header" and region != ARTICLE
+            if marked or names_furniture(match[3], region):
                 region = FURNITURE
             elif name in ("article", "main") and region != FURNITURE:
                 region = ARTICLE
@@ -161,22 +189,23 @@ def extract_main_text(pages: DataFrame, length: int = 8, id_col: str = "page_id"
             found = _Pages(open_block(row["rows"]), length)
             low, high = found.bodies()
             names, owner = np.unique(low, return_inverse=True)
-            owner = np.where(low < high, len(names), owner).astype(np.uint32)  # past the last: the run is repeated here
+            owner, names = np.where(low < high, len(names), owner), np.append(names, _SEVERAL)
             edges = bucket_edges(found.runs, buckets)
             parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
+            # A part names only the pages that it refers to.
+            named = [np.unique(owner[p], return_inverse=True) for _, p in parts]
             yield pa.record_batch([pa.array([row["block"]] * len(parts), pa.int64()), pa.array([k for k, _ in parts], pa.int32()),
                                    pa.array([pack_sorted(found.runs[p]) for _, p in parts], pa.binary()),
-                                   pa.array([pack(owner[p]) for _, p in parts], pa.binary()),
-                                   pa.array([pack(names)] * len(parts), pa.binary())],
+                                   pa.array([pack(at.astype(np.uint32)) for _, at in named], pa.binary()),
+                                   pa.array([pack(names[used]) for used, _ in named], pa.binary())],
                                   names=["block", "bucket", "runs", "owners", "bodies"])
 
     def judge(group: pa.Table) -> pa.Table:
         runs = [unpack_sorted(x) for x in group.column("runs").to_pylist()]
         low, high = [], []
         for owners, names in zip(group.column("owners").to_pylist(), group.column("bodies").to_pylist(), strict=True):
-            owner, names = unpack(owners, np.uint32), unpack(names, np.int64)
-            low.append(np.append(names, np.iinfo(np.int64).min)[owner])
-            high.append(np.append(names, np.iinfo(np.int64).max)[owner])
+            low.append(unpack(names, np.int64)[unpack(owners, np.uint32)])
+            high.append(np.where(low[-1] == _SEVERAL, np.iinfo(np.int64).max, low[-1]))
         at = np.unique(np.concatenate(runs), return_inverse=True)[1]
         least, most = _range(at, np.concatenate(low), np.concatenate(high))
         answers = np.split((least < most)[at], np.cumsum([len(x) for x in runs])[:-1])

@@ -80,6 +80,18 @@ def test_main_text_of_articles_and_plain_pages(pages):
     assert got == {1: "First story & more", 2: "Another story", 3: "Aé one two", 4: "Aé one two", 5: "", 6: "", 7: "cut"}
 
 
+def test_class_names_and_forms_cost_no_article_text(pages):
+    article = lambda inner: f"<nav>Up</nav><article>{inner}</article><div class='site-footer'>Bottom</div>"
+    rows = {
+        article("<div class='article-header'><h1>Headline</h1></div><p>Text</p>"): "Headline Text",
+        article("<header class='header'><h1>Headline</h1></header><section class='share-prices'>Up 3%</section>"): "Headline Up 3%",
+        article("<p>Text</p><div class='ad slot'>Buy</div><div id=comments>Nice!</div><form><p>Reply</p></form>"): "Text",
+        "<form id='aspnetForm'><div class=menu>Up</div><h1>Headline</h1><p>Text</p></form><form class='x'>Find</form>": "Headline Text",
+        "<div><p>Plain text</p></div><div class='cookie-banner'>Accept?</div><div role=\"navigation\">Up</div>": "Plain text"}
+    made = [(i, f"http://h{i}/", html) for i, html in enumerate(rows)]
+    assert [r.text for r in main_text.extract_main_text(pages(*made)).orderBy("page_id").collect()] == list(rows.values())
+
+
 def test_notices_of_large_hosts_go_and_mirrored_texts_stay(pages):
     notice = "<div>Our office stays closed on the second Monday of every month</div>"
     story = lambda i: " ".join(f"w{i}x{k}" for k in range(12))
