@@ -116,25 +116,22 @@ def channel_event_series(spark: SparkSession, base: str, token="newchannel", sta
                          as_of="2026-05-01", publish_to: str | None = None) -> DataFrame:
     """One channel's zero-filled daily funnel by event date; published only when it has a row."""
     from adfunnel.session import output_path
-    from adfunnel.sources.sinks import publish_snapshot
+    from adfunnel.sources.sinks import published
 
     t = Tables(spark, base)
     series = channel_event_series_df(t.leads, t.assignments, t.status_log, token, start, as_of)
-    publish_snapshot(series, publish_to or output_path(spark, base, "published", "channel_event_series"), 1)
-    return series
+    return published(series, publish_to or output_path(spark, base, "published", "channel_event_series"), 1)
 
 
 def publish_event_series(spark: SparkSession, base: str, min_rows: int = 1, target: str | None = None) -> DataFrame:
     """Publish the channel event series only when it has ``min_rows`` rows; return the published copy."""
     from adfunnel.session import output_path
-    from adfunnel.sources.sinks import publish_snapshot, read_published
+    from adfunnel.sources.sinks import published
 
     t = Tables(spark, base)
     series = channel_event_series_df(t.leads, t.assignments, t.status_log, "newchannel", "2026-01-15",
                                      "2026-05-01")
-    target = target or output_path(spark, base, "published", "channel_event_series_guarded")
-    publish_snapshot(series, target, min_rows)
-    return read_published(spark, target, series.schema)
+    return published(series, target or output_path(spark, base, "published", "channel_event_series_guarded"), min_rows)
 
 
 def platform_funnel(spark: SparkSession, base: str, platform="Google", source_id=3, start="2026-04-01",

@@ -108,13 +108,13 @@ def paid_media_cohort_feed(spark: SparkSession, base: str, feed_path: str | None
                            start=START, as_of=AS_OF) -> DataFrame:
     """Cohort report exported as a JSON feed only when its content changed.
 
-    Returns the report rows. The feed goes to ``feed_path`` (default: the
-    shared work folder).
+    Returns the feed's current rows. The feed goes to ``feed_path`` (default:
+    the shared work folder).
     """
     from adfunnel.session import output_path
-    from adfunnel.sources.sinks import export_if_changed
+    from adfunnel.sources.sinks import export_if_changed, read_published
 
     report = paid_media_cohort(spark, base, start, as_of)
     feed_path = feed_path or output_path(spark, base, "feeds", "paid_media_cohort")
     export_if_changed(report, feed_path)
-    return report
+    return read_published(spark, feed_path, report.schema, "json")

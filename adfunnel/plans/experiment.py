@@ -1,7 +1,7 @@
 """Two-arm campaign experiment: dense daily table, readout, verdicts, weekly and running costs.
 
-The daily table is computed once and published; every readout is a small
-query over it.
+Every readout is a small query over the daily table. Pass ``daily``, the copy that
+``experiment_daily_refresh`` published, to several readouts, so that it is computed once.
 """
 
 from __future__ import annotations
@@ -160,15 +160,15 @@ def readout(totals: DataFrame, a: str = "A", b: str = "B") -> DataFrame:
         .orderBy("ord").drop("ord")
 
 
-def experiment_readout(spark: SparkSession, base: str) -> DataFrame:
+def experiment_readout(spark: SparkSession, base: str, daily: DataFrame | None = None) -> DataFrame:
     """Readout of both arms after the learning period."""
-    return readout(arm_totals(experiment_daily(spark, base)))
+    return readout(arm_totals(daily or experiment_daily(spark, base)))
 
 
 def experiment_verdict(spark: SparkSession, base: str, good: float = 72, expected: float = 91,
-                       min_qualified: int = 5) -> DataFrame:
+                       min_qualified: int = 5, daily: DataFrame | None = None) -> DataFrame:
     """Band each arm's cost per qualified lead against the good and expected thresholds."""
-    tot = arm_totals(experiment_daily(spark, base))
+    tot = arm_totals(daily or experiment_daily(spark, base))
     cpql = _div("spend", "qualified")
     return tot.select("arm", F.col("qualified").cast("long"), cpql.alias("cpql"),
                       cost_verdict(cpql, F.col("qualified"), good, expected, min_qualified).alias("verdict"))
@@ -187,8 +187,8 @@ def weekly_rollup(daily: DataFrame, start=READOUT_START, arms=("A", "B")) -> Dat
                     q.alias("qualified"), F.try_divide(spend.cast("double"), q.cast("double")).alias("cpql"))
 
 
-def weekly_arm_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return weekly_rollup(experiment_daily(spark, base))
+def weekly_arm_rollup(spark: SparkSession, base: str, daily: DataFrame | None = None) -> DataFrame:
+    return weekly_rollup(daily or experiment_daily(spark, base))
 
 
 def running_cost(daily: DataFrame, start=READOUT_START) -> DataFrame:
@@ -204,5 +204,5 @@ def running_cost(daily: DataFrame, start=READOUT_START) -> DataFrame:
                                                    F.col("cum_qualified").cast("double")))
 
 
-def cumulative_cost(spark: SparkSession, base: str) -> DataFrame:
-    return running_cost(experiment_daily(spark, base))
+def cumulative_cost(spark: SparkSession, base: str, daily: DataFrame | None = None) -> DataFrame:
+    return running_cost(daily or experiment_daily(spark, base))

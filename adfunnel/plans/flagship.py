@@ -170,7 +170,7 @@ def refresh_manifest(spark: SparkSession, base: str, out: str | None = None, sta
     """Manifest of the cohort report run, written beside the published report."""
     from adfunnel.plans.cohort import cohort_lead_rows, cohort_spend_rows
     from adfunnel.session import output_path
-    from adfunnel.sources.sinks import publish_snapshot
+    from adfunnel.sources.sinks import published
 
     t = Tables(spark, base)
     # The manifest reports the dictionary size; refusing a short dictionary is the refresh's guard.
@@ -179,8 +179,7 @@ def refresh_manifest(spark: SparkSession, base: str, out: str | None = None, sta
     m = manifest_row(cohort_spend_rows(spark, base, start, as_of), cohort_lead_rows(spark, base, start, as_of),
                      dict_rows, warnings)
     out = out or output_path(spark, base, "feeds", "paid_media_cohort")
-    publish_snapshot(m, out + "/manifest", 1)
-    return m
+    return published(m, out + "/manifest", 1)
 
 
 def paid_media_daily_refresh(spark: SparkSession, base: str, out: str | None = None, min_rows: int = 1000,

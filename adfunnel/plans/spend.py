@@ -136,13 +136,11 @@ def ad_insights_spend_refresh(spark: SparkSession, base: str, target: str | None
 
 
 def _publish(df: DataFrame, base: str, *name: str) -> DataFrame:
-    """Publish a companion of a report, also when it has no rows; returns the published copy."""
+    """Publish a report or its companion, also when it has no rows; returns the published copy."""
     from adfunnel.session import output_path
-    from adfunnel.sources.sinks import publish_snapshot, read_published
+    from adfunnel.sources.sinks import published
 
-    target = output_path(df.sparkSession, base, *name)
-    publish_snapshot(df, target, 0)
-    return read_published(df.sparkSession, target, df.schema)
+    return published(df, output_path(df.sparkSession, base, *name))
 
 
 def unreadable_values(spark: SparkSession, base: str) -> DataFrame:
@@ -173,7 +171,8 @@ def insight_restatements(spark: SparkSession, base: str) -> DataFrame:
     The days of history that a load must repeat, the longest time any corrected
     day took to settle, are published as ``reports/insight_reload_window``.
     """
-    rows = spend_checks.insight_restatements(json_feeds.parse_insights(Tables(spark, base).ad_insights))
+    rows = _publish(spend_checks.insight_restatements(json_feeds.parse_insights(Tables(spark, base).ad_insights)), base,
+                    "reports", "insight_restatements")
     _publish(rows.where("restatements > 0").agg(F.max("settled_after").alias("reload_days")), base,
              "reports", "insight_reload_window")
     return rows
@@ -185,7 +184,8 @@ def local_total_acceptance(spark: SparkSession, base: str, tolerance: float = 0.
     One overall flag, true when all rows pass, is published as ``reports/local_total_accepted``.
     """
     t = Tables(spark, base)
-    rows = spend_checks.local_total_acceptance(t.regional_spend, monthly_rates(t.fx_daily), tolerance)
+    rows = _publish(spend_checks.local_total_acceptance(t.regional_spend, monthly_rates(t.fx_daily), tolerance), base,
+                    "reports", "local_totals")
     _publish(rows.agg((F.count_if(~F.col("pass")) == 0).alias("accepted")), base, "reports", "local_total_accepted")
     return rows
 

@@ -58,6 +58,12 @@ def publish_snapshot(df: DataFrame, target: str, min_rows: int = 1, fmt: str = "
     return True, n
 
 
+def published(df: DataFrame, target: str, min_rows: int = 0) -> DataFrame:
+    """Publish ``df`` and return the current published copy, so that reading it computes nothing again."""
+    publish_snapshot(df, target, min_rows)
+    return read_published(df.sparkSession, target, df.schema)
+
+
 def content_digest(columns: list[str]):
     """An aggregate that is equal for equal rows in any order, and differs when a row is altered or repeated."""
     row = [x for c in columns for x in (F.col(c), F.col(c).isNull())]  # the hash passes over nulls

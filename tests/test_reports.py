@@ -155,3 +155,14 @@ def test_typed_rates_stay_with_their_campaign(spark, scratch):
     publish_snapshot(typed, scratch + "/t")
     refresh_insight_spend(latest.where("day < '2026-02-02'"), scratch + "/t")
     assert {(r.campaign_id, r.fx_rate) for r in read_published(spark, scratch + "/t", schema).collect()} == {("a", Decimal(20)), ("b", None)}
+
+
+def test_readouts_of_a_published_table_read_no_leads(spark, root):
+    from adfunnel.plans import experiment
+
+    base = os.path.join(root, "sf0.001")
+    daily = experiment.experiment_daily_refresh(spark, base)
+    for report in (experiment.experiment_readout, experiment.experiment_verdict, experiment.weekly_arm_rollup, experiment.cumulative_cost):
+        got = report(spark, base, daily=daily)
+        assert "leads.parquet" not in got._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, report(spark, base).collect()), key=repr)
