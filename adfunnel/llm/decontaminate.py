@@ -39,6 +39,20 @@ def _seeds(words: Words, hashes: np.ndarray, mask: tuple[int, ...]) -> tuple[np.
     return whole, mix(total[whole])
 
 
+def chain_ends(at: np.ndarray, seeds: np.ndarray, doc: np.ndarray, span: int) -> np.ndarray:
+    """Which seeds to look at where a text repeats itself within ``span`` words: the first and the last of equal ones.
+
+    Seeds between them would only find the same words again at every other shift. Text
+    that follows or precedes the repetition is aligned by its last or first seed.
+    """
+    order = np.lexsort((at, seeds))
+    near = (np.diff(seeds[order]) == 0) & (np.diff(at[order]) <= span) & (np.diff(doc[order]) == 0)
+    inner = np.concatenate([[False], near]) & np.concatenate([near, [False]]) if len(at) else near
+    keep = np.ones(len(at), dtype=bool)
+    keep[order[inner]] = False
+    return keep
+
+
 def passage(equal: np.ndarray, min_words: int) -> tuple[int, int] | None:
     """Begin and end of the quoted passage among aligned words, given which of them are equal; None if there is none.
 
@@ -72,6 +86,8 @@ class SeedIndex:
         self.masks = []
         for mask in MASKS:
             at, seeds = _seeds(words, self.words, mask)
+            ends = chain_ends(at, seeds, words.doc[at], mask[-1] + 1)
+            at, seeds = at[ends], seeds[ends]
             order = np.argsort(seeds, kind="stable")
             seen = np.zeros(1 << _PREFILTER_BITS, dtype=bool)
             seen[seeds >> np.uint64(64 - _PREFILTER_BITS)] = True
@@ -86,6 +102,8 @@ class SeedIndex:
             where, probe = _seeds(words, hashes, mask)
             maybe = np.flatnonzero(seen[probe >> np.uint64(64 - _PREFILTER_BITS)])
             where, probe = where[maybe], probe[maybe]
+            ends = chain_ends(where, probe, words.doc[where], mask[-1] + 1)
+            where, probe = where[ends], probe[ends]
             low, high = np.searchsorted(seeds, probe), np.searchsorted(seeds, probe, side="right")
             count = high - low
             entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -112,7 +130,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     per document, item and alignment with at least ``min_words`` equal words, or
     with ``min_words + 1`` words of which at most two were replaced; at least
     three of four words of a passage are equal. Case (A to Z) and white space
-    don't count. Null or short texts, on either side, match nothing.
+    don't count. Null or short texts, on either side, match nothing. Where a text
+    repeats itself every few words, only the alignments at the repetition's ends count.
 
     ``benchmark`` (item_id, text) is a query set, usually tiny. It is sent to the
     executors in blocks of about ``max_index_words`` words; a larger one takes

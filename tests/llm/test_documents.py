@@ -116,6 +116,18 @@ def test_benchmark_passages_with_replaced_words(spark, docs):
     assert decontaminate.benchmark_overlaps(rows, benchmark.limit(0)).count() == 0
 
 
+def test_repetitive_texts_are_compared_at_the_ends_of_the_repetition():
+    import time
+
+    index = decontaminate.SeedIndex([1, 2, 3], ["0 " * 100, "a b " * 40 + "then comes the end of it all and so on", "what came before it " + "x " * 30])
+    texts = ["0 " * 30_000, "a b " * 9000 + "then comes the end of it all and so on", "what came before it " + "x " * 9000, "y " * 9000]
+    start = time.process_time()
+    found = index.overlaps(pa.array(texts), 12)
+    assert time.process_time() - start < 1
+    assert {(doc, item) for doc, item, *_ in found} == {(0, 0), (1, 1), (2, 2)} and len(found) < 50
+    assert max(f[4] for f in found if f[0] == 1) == 90 and max(f[4] for f in found if f[0] == 2) == 34
+
+
 def test_any_two_replaced_words_leave_a_seed():
     for gone in combinations(range(13), 2):
         assert any(not {at + k for k in mask} & set(gone) for mask in decontaminate.MASKS for at in range(13 - mask[-1]))
