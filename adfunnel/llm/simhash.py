@@ -15,27 +15,28 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.graph import connected_components
 from adfunnel.llm.stages import Stage, table
-from adfunnel.llm.words import Words, text_slices
+from adfunnel.llm.words import BLANK, Words, text_slices
 
 BITS = 64
 
 
-def fingerprint_texts(texts: pa.Array, shingle: int) -> np.ndarray:
-    """64-bit fingerprints of a column of texts, as signed integers."""
+def _votes(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, how many shingles have each bit set, and the number of shingles."""
     words = Words(texts, lower=True)
     count = np.diff(words.first)
-    out = np.zeros(len(texts), dtype=np.uint64)
-    if not len(words):
-        return out.view(np.int64)
-    buf, start, end = words.spaced()
+    votes = np.zeros((len(texts), BITS), dtype=np.int64)
     # A text with fewer words than a shingle has one shingle: all its words.
     shingles = np.where(count > 0, np.maximum(count - shingle + 1, 1), 0)
+    if not len(words):
+        return votes, shingles
+    buf, start, end = words.spaced()
     owner = np.repeat(np.arange(len(texts)), shingles)
     rank = np.arange(len(owner)) - np.repeat(np.cumsum(shingles) - shingles, shingles)
     first = words.first[owner] + rank
@@ -45,10 +46,39 @@ def fingerprint_texts(texts: pa.Array, shingle: int) -> np.ndarray:
                          dtype=np.uint64, count=len(owner))
     filled = np.flatnonzero(shingles)
     bits = np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    votes = np.add.reduceat(bits, np.searchsorted(owner, filled), axis=0, dtype=np.int32)
-    major = votes * 2 > shingles[filled, None]
-    out[filled] = np.packbits(major, axis=1).view(">u8").ravel()
-    return out.view(np.int64)
+    votes[filled] = np.add.reduceat(bits, np.searchsorted(owner, filled), axis=0, dtype=np.int32)
+    return votes, shingles
+
+
+def _pieces(text: bytes, shingle: int, max_bytes: int) -> Iterator[pa.Array]:
+    """``text`` in pieces of whole words that together have its shingles, each once."""
+    at = stop = 0
+    while stop < len(text):
+        stop += max_bytes
+        while stop < len(text) and not BLANK[text[stop]]:
+            stop += 1
+        piece = pa.array([text[at:stop].decode()], pa.large_string())
+        start = Words(piece).start
+        if len(start) >= shingle:
+            yield piece
+            # The next piece starts with this one's last words, one fewer than a shingle has.
+            at = at + int(start[len(start) - shingle + 1]) if shingle > 1 else stop
+        elif stop >= len(text) and at == 0:
+            yield piece
+
+
+def fingerprint_texts(texts: pa.Array, shingle: int, max_bytes: int = 2 << 20) -> np.ndarray:
+    """64-bit fingerprints of a column of texts, as signed integers; a text beyond ``max_bytes`` is read in pieces."""
+    size = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    long = np.flatnonzero(size > max_bytes)
+    votes, shingles = _votes(pc.if_else(pa.array(size > max_bytes), "", texts) if len(long) else texts, shingle)
+    for i in long.tolist():
+        for piece in _pieces(texts[i].as_buffer().to_pybytes(), shingle, max_bytes):
+            more, n = _votes(piece, shingle)
+            votes[i] += more[0]
+            shingles[i] += n[0]
+    major = votes * 2 > shingles[:, None]
+    return np.packbits(major, axis=1).view(">u8").ravel().astype(np.uint64).view(np.int64)
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

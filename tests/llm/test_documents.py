@@ -41,6 +41,15 @@ def fingerprint(text, n=3):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)) if hashes else 0
 
 
+@pytest.mark.parametrize("shingle", [1, 3])
+def test_long_texts_are_read_in_pieces(shingle):
+    texts = [prose(1, 300), None, "", "É é " * 40 + "\n " * 50, "x" * 90 + " y z " + "w" * 70, "two words", prose(2, 5), "q" * 200, " " * 90]
+    whole = simhash.fingerprint_texts(pa.array(texts), shingle)
+    assert whole.tolist() == [int(np.uint64(fingerprint(t, shingle)).astype(np.int64)) for t in texts]
+    for size in (7, 40, 64):
+        assert simhash.fingerprint_texts(pa.array(texts), shingle, max_bytes=size).tolist() == whole.tolist()
+
+
 def test_near_duplicates_match_all_pairs(docs):
     base = prose(1, 300).split()
     near = [" ".join(base[:k] + ["other"] + base[k + 1:]) for k in range(0, 60, 3)]
