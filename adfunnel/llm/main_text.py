@@ -1,7 +1,8 @@
 """Main text of web pages, with repeated site furniture found by its runs of tokens.
 
-Every run of a few tokens (words and tags) is hashed and counted over all pages of
-its host. Runs that occur on several pages are the menus, notices and footers of the
+Runs of a few tokens (words and tags) are hashed and compared over all pages of
+their host: first by anchors chosen from the text, then, where several pages have
+an anchor, in full. Runs that occur on several pages are the menus, notices and footers of the
 site. What remains are the runs that only one page has. Two checks follow, because
 neither follows from repetition: a passage inside the article element stays even if
 other pages carry the same article, and marked furniture goes even if only one page
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.llm.blocks import bucket_edges, by_block, open_block, pack, pack_sorted, store_blocks, unpack, unpack_sorted
-from adfunnel.llm.stages import table
+from adfunnel.llm.stages import Stage, table
 from adfunnel.llm.words import Words, mix, text_slices
 
 _TAG = re.compile(  # a tag, comment or attribute value that isn't closed runs to the end of the page
@@ -130,18 +131,31 @@ class _Pages:
         region = words.buf[words.start[self.mark] + 1]
         self.region = region[np.cumsum(self.mark) - 1]
         words.start[self.mark] += 2  # a tag is the same token in every region
-        self.start, runs = words.windows(words.hashes(), length)
-        hosts = rows.column("host").to_numpy().view(np.uint64)
-        self.runs, self.at = np.unique(mix(runs ^ hosts[words.doc[self.start]]), return_inverse=True)
-
-    def bodies(self) -> tuple[np.ndarray, np.ndarray]:
-        """Smallest and largest body hash of the pages that hold each run."""
-        body = self.rows.column("body").to_numpy()[self.doc[self.start]]
-        return _range(self.at, body, body)
-
-    def main_texts(self, repeated: np.ndarray) -> list[str]:
-        """Main text of each page, given which runs are repeated."""
-        start = self.start[repeated[self.at]]
+        hashes, hosts = words.hashes(), rows.column("host").to_numpy().view(np.uint64)[words.doc]
+        self.start, runs = words.windows(hashes, length)
+        self.runs = mix(runs ^ hosts[self.start])
+        # A run's anchor is the smallest hash of the shorter runs in it; equal runs have equal anchors, and neighbours often share one.
+        short = (length + 1) // 2
+        at, parts = words.windows(hashes, short)
+        part = np.zeros(len(hashes), dtype=np.uint64)
+        part[at] = mix(parts ^ hosts[at])
+        self.anchor = part[self.start]
+        for k in range(1, length - short + 1):
+            np.minimum(self.anchor, part[self.start + k], out=self.anchor)
+
+    def compared(self, anchors: list[dict] | None, second: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What to compare with other pages: distinct hashes, which of them each run has, and the runs' first tokens.
+
+        First these are the anchors of all runs; then, given which ``anchors`` several pages have, the runs that have one of those.
+        """
+        distinct, at = np.unique(self.anchor, return_inverse=True)
+        if not second:
+            return distinct, at, self.start
+        near = _flags(anchors)[at]
+        return *np.unique(self.runs[near], return_inverse=True), self.start[near]
+
+    def main_texts(self, start: np.ndarray) -> list[str]:
+        """Main text of each page, given where repeated runs start."""
         edge = np.bincount(start, minlength=len(self.doc) + 1) - np.bincount(start + self.length, minlength=len(self.doc) + 1)
         article = self.region == ord(ARTICLE)
         has_article = np.bincount(self.doc[article], minlength=len(self.rows)) > 0
@@ -150,6 +164,11 @@ class _Pages:
                 for text, a, b in zip(self.rows.column("text").to_pylist(), self.first[:-1], self.first[1:], strict=True)]
 
 
+def _flags(answers: list[dict] | None) -> np.ndarray:
+    """Whether several pages have each of a block's distinct hashes, from its buckets' answers in order."""
+    return np.concatenate([np.zeros(0, np.uint8), *[unpack(x["answer"], np.uint8) for x in answers or []]]) > 0
+
+
 def _range(at: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smallest of ``low`` and largest of ``high`` for each number in ``at``, which holds all from 0 on."""
     if not len(at):
@@ -184,21 +203,29 @@ def extract_main_text(pages: DataFrame, length: int = 8, id_col: str = "page_id"
     store = store_blocks(rows.mapInArrow(parse, "host long, id long, url string, body long, text string")).df
     buckets = int(1 + (store.agg(F.sum("bytes")).first()[0] or 0) // _BUCKET_BYTES)
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, _Pages]]:
         for row in (x for batch in batches for i in range(batch.num_rows) for x in batch.slice(i, 1).to_pylist()):
-            found = _Pages(open_block(row["rows"]), length)
-            low, high = found.bodies()
-            names, owner = np.unique(low, return_inverse=True)
-            owner, names = np.where(low < high, len(names), owner), np.append(names, _SEVERAL)
-            edges = bucket_edges(found.runs, buckets)
-            parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
-            # A part names only the pages that it refers to.
-            named = [np.unique(owner[p], return_inverse=True) for _, p in parts]
-            yield pa.record_batch([pa.array([row["block"]] * len(parts), pa.int64()), pa.array([k for k, _ in parts], pa.int32()),
-                                   pa.array([pack_sorted(found.runs[p]) for _, p in parts], pa.binary()),
-                                   pa.array([pack(at.astype(np.uint32)) for _, at in named], pa.binary()),
-                                   pa.array([pack(names[used]) for used, _ in named], pa.binary())],
-                                  names=["block", "bucket", "runs", "owners", "bodies"])
+            yield row, _Pages(open_block(row["rows"]), length)
+
+    def deal(second: bool):
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row, found in each(batches):
+                hashes, at, start = found.compared(row.get("anchors"), second)
+                body = found.rows.column("body").to_numpy()[found.doc[start]]
+                low, high = _range(at, body, body)
+                names, owner = np.unique(low, return_inverse=True)
+                owner, names = np.where(low < high, len(names), owner), np.append(names, _SEVERAL)
+                edges = bucket_edges(hashes, buckets)
+                parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
+                # A part names only the pages that it refers to.
+                named = [np.unique(owner[p], return_inverse=True) for _, p in parts]
+                yield pa.record_batch([pa.array([row["block"]] * len(parts), pa.int64()), pa.array([k for k, _ in parts], pa.int32()),
+                                       pa.array([pack_sorted(hashes[p]) for _, p in parts], pa.binary()),
+                                       pa.array([pack(use.astype(np.uint32)) for _, use in named], pa.binary()),
+                                       pa.array([pack(names[used]) for used, _ in named], pa.binary())],
+                                      names=["block", "bucket", "runs", "owners", "bodies"])
+
+        return run
 
     def judge(group: pa.Table) -> pa.Table:
         runs = [unpack_sorted(x) for x in group.column("runs").to_pylist()]
@@ -213,16 +240,20 @@ def extract_main_text(pages: DataFrame, length: int = 8, id_col: str = "page_id"
                          "answer": pa.array([pack(x.astype(np.uint8)) for x in answers], pa.binary())})
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (x for batch in batches for i in range(batch.num_rows) for x in batch.slice(i, 1).to_pylist()):
-            found = _Pages(open_block(row["rows"]), length)
-            repeated = [unpack(x["answer"], np.uint8) for x in row["answers"] or []]
-            texts = found.main_texts(np.concatenate([np.zeros(0, np.uint8), *repeated]) > 0)
+        for row, found in each(batches):
+            _, at, start = found.compared(row["anchors"], second=True)
+            texts = found.main_texts(start[_flags(row["answers"])[at]])
             yield pa.record_batch([found.rows.column("id"), found.rows.column("url"), pa.array(texts, pa.string())],
                                   names=["id", "url", "text"])
 
-    answers = store.select("block", "rows").mapInArrow(deal, "block long, bucket int, runs binary, owners binary, bodies binary") \
-        .groupBy("bucket").applyInArrow(judge, "block long, bucket int, answer binary")
-    return store.select("block", "rows").join(by_block(answers), "block", "left").select("rows", "answers") \
+    def judged(blocks: DataFrame, second: bool) -> DataFrame:
+        """(block, answers), written so that what was compared leaves the disk."""
+        dealt = blocks.mapInArrow(deal(second), "block long, bucket int, runs binary, owners binary, bodies binary")
+        return Stage(by_block(dealt.groupBy("bucket").applyInArrow(judge, "block long, bucket int, answer binary")), "answers").df
+
+    store = store.select("block", "rows")
+    near = store.join(judged(store, second=False).withColumnRenamed("answers", "anchors"), "block", "left")
+    return near.join(judged(near, second=True), "block", "left").select("rows", "anchors", "answers") \
         .mapInArrow(extract, "id long, url string, text string") \
         .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
 
