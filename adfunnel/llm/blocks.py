@@ -20,11 +20,14 @@ from adfunnel.llm.stages import Stage
 from adfunnel.llm.words import text_slices
 
 
-def store_blocks(rows: DataFrame, text_col: str = "text", max_bytes: int = 6 << 20) -> Stage:
-    """Write ``rows`` as a table of blocks: block number, size of the texts in bytes, and the rows with all columns."""
+def store_blocks(rows: DataFrame, text_col: str = "text", max_bytes: int = 6 << 20, level: int = 1) -> Stage:
+    """Write ``rows`` as a table of blocks: block number, size of the texts in bytes, and the rows with all columns.
+
+    ``level`` is that of the compression; higher ones suit blocks that are read or moved several times.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=level))
         for piece in text_slices(batches, text_col, max_bytes):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, piece.schema, options=options) as writer:

@@ -200,7 +200,7 @@ def extract_main_text(pages: DataFrame, length: int = 8, id_col: str = "page_id"
 
     rows = pages.select(F.xxhash64(host).alias("host"), F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(html_col, F.lit("")).alias("html"))
-    store = store_blocks(rows.mapInArrow(parse, "host long, id long, url string, body long, text string")).df
+    store = store_blocks(rows.mapInArrow(parse, "host long, id long, url string, body long, text string"), level=12).df
     buckets = int(1 + (store.agg(F.sum("bytes")).first()[0] or 0) // _BUCKET_BYTES)
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, _Pages]]:
@@ -249,7 +249,8 @@ def extract_main_text(pages: DataFrame, length: int = 8, id_col: str = "page_id"
     def judged(blocks: DataFrame, second: bool) -> DataFrame:
         """(block, answers), written so that what was compared leaves the disk."""
         dealt = blocks.mapInArrow(deal(second), "block long, bucket int, runs binary, owners binary, bodies binary")
-        return Stage(by_block(dealt.groupBy("bucket").applyInArrow(judge, "block long, bucket int, answer binary")), "answers").df
+        answers = dealt.groupBy("bucket").applyInArrow(judge, "block long, bucket int, answer binary")
+        return Stage(by_block(answers), "answers").df.hint("merge")  # they grow with the pages
 
     store = store.select("block", "rows")
     near = store.join(judged(store, second=False).withColumnRenamed("answers", "anchors"), "block", "left")
