@@ -201,7 +201,8 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 3, groups: int = 2)
         index = part if index is None else index.union(part)
         probes = flip if probes is None else probes.union(flip)
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("fingerprint2"))) <= max_bits
-    return index.join(probes, ["g", "key"]).where((F.col("fingerprint") < F.col("fingerprint2")) & near) \
+    # Spark takes the probes to be as small as the table they are made from, and would broadcast them through the driver.
+    return index.join(probes.hint("merge"), ["g", "key"]).where((F.col("fingerprint") < F.col("fingerprint2")) & near) \
         .select(F.col("id").alias("a"), F.col("id2").alias("b"))
 
 

@@ -75,6 +75,11 @@ def test_pigeonhole_search_misses_no_pair(spark, max_bits, groups):
     assert {(min(r), max(r)) for r in links} == expected
 
 
+def test_probes_are_not_broadcast(spark):
+    prints = spark.range(1000).select("id", F.xxhash64("id").alias("fingerprint"))
+    assert "BroadcastExchange" not in simhash.similar_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_thresholds_follow_the_estimated_cost():
     assert simhash.allocate(np.array([[0, 1, 50, 90.], [0, 5, 6, 90.]]), 1) == [0, 1]
     assert simhash.allocate(np.array([[0, 900, 900, 900.], [0, 5, 6, 7.]]), 1) == [-1, 2]
