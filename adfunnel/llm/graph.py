@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows, and links are kept as a table between rounds, so no group of nodes
     meets in one task: the minimum of a node is an aggregate with partial sums,
     and the join back has a plain shuffle on both sides, which adaptive
-    execution can split. Links of a node with itself, nulls and repeats are ignored.
+    execution can split. It is asked for, since the size of a compressed table
+    tells little about the memory that its broadcast would take. Links of a node with itself, nulls and repeats are ignored.
     """
     edges = Stage(links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct(),
                   "links")
@@ -26,12 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.df.select(F.col("v").alias("x"), F.col("u").alias("y")).union(edges.df.select("u", "v"))
         least = Stage(both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m")), "least")
         # Each larger neighbour y of x is tied to the smallest node around x.
-        large = Stage(both.where("y > x").join(least.df, "x").select(F.col("y").alias("v"), F.col("m").alias("u"))
+        large = Stage(both.where("y > x").join(least.df.hint("merge"), "x").select(F.col("y").alias("v"), F.col("m").alias("u"))
                       .distinct(), "large")
         least.discard()
         # Each node v and its smaller neighbours are tied to the smallest of these.
         least = Stage(large.df.groupBy("v").agg(F.min("u").alias("m"), F.count(F.lit(1)).alias("n")), "least")
-        small = Stage(large.df.join(least.df.where("n > 1"), "v").where("u <> m").select(F.col("u").alias("v"),
+        small = Stage(large.df.join(least.df.where("n > 1").hint("merge"), "v").where("u <> m").select(F.col("u").alias("v"),
                                                                                       F.col("m").alias("u"))
                       .union(least.df.select("v", F.col("m").alias("u"))).distinct(), "small")
         large.discard()

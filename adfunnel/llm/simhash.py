@@ -218,10 +218,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, groups
     prints = Stage(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     distinct = Stage(prints.df.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct")
     components = connected_components(similar_fingerprints(distinct.df, max_bits, groups))
-    classes = Stage(distinct.df.join(components.withColumnRenamed("node", "id"), "id", "left")
+    classes = Stage(distinct.df.join(components.withColumnRenamed("node", "id").hint("merge"), "id", "left")
                     .select("fingerprint", F.coalesce("component", "id").alias("component_id")), "classes")
     distinct.discard()
-    return prints.df.join(classes.df, "fingerprint").select(
+    return prints.df.join(classes.df.hint("merge"), "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from adfunnel.llm import decontaminate, language, packing, repeated_passages, scoring, simhash
+from adfunnel.llm import decontaminate, graph, language, packing, repeated_passages, scoring, simhash
 
 VOCABULARY = [a + b for a in "bcdfgklm" for b in ("a", "eno", "irt", "ost")]
 
@@ -80,6 +80,21 @@ def test_probes_are_not_broadcast(spark):
     assert "BroadcastExchange" not in simhash.similar_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_groups_are_found_without_broadcasts(docs, monkeypatch):
+    plans = []
+
+    class Planned(graph.Stage):
+        def __init__(self, df, label):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            super().__init__(df, label)
+
+    monkeypatch.setattr(graph, "Stage", Planned)
+    monkeypatch.setattr(simhash, "Stage", Planned)
+    found = simhash.near_duplicates(docs((1, "a b c d"), (2, "a b c d"), (3, "e f g h")))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+    assert not [p for p in [*plans, found._jdf.queryExecution().executedPlan().toString()] if "BroadcastExchange" in p]
+
+
 def test_thresholds_follow_the_estimated_cost():
     assert simhash.allocate(np.array([[0, 1, 50, 90.], [0, 5, 6, 90.]]), 1) == [0, 1]
     assert simhash.allocate(np.array([[0, 900, 900, 900.], [0, 5, 6, 7.]]), 1) == [-1, 2]
