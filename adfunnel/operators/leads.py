@@ -122,8 +122,10 @@ def identity_components(leads: DataFrame) -> DataFrame:
 
     Leads sharing a trimmed non-empty phone, or a trimmed lower-cased
     non-empty e-mail, are linked; components are closed transitively. The
-    smallest lead id of a component labels it. Labels propagate as a
-    distributed min-label fixpoint over (lead, key) edges: each round is one
+    smallest lead id of a component labels it. Most phones and e-mails belong to
+    one lead and link nothing, so only those of several leads go on, each as the
+    smallest lead id that has it. (Two of them with the same smallest lead are in one component anyway.)
+    Labels propagate as a distributed min-label fixpoint over these (lead, key) edges: each round is one
     aggregate per key and one per lead, both with map-side partial
     aggregation, so a key shared by many leads never lands whole in one task.
     Each round also lets a lead take the label of its label (pointer
@@ -139,30 +141,26 @@ def identity_components(leads: DataFrame) -> DataFrame:
     phone = F.trim(F.col("phone"))
     email = F.lower(F.trim(F.col("email")))
     nodes = materialize(leads.select("lead_id", phone.alias("p"), email.alias("e")), "identity-nodes")
-    edges = materialize(
-        nodes.where(F.col("p").isNotNull() & (F.col("p") != ""))
-        .select("lead_id", F.concat(F.lit("p:"), "p").alias("k"))
-        .unionByName(nodes.where(F.col("e").isNotNull() & (F.col("e") != ""))
-                     .select("lead_id", F.concat(F.lit("e:"), "e").alias("k")))
-        .distinct(), "identity-edges")
+    named = (nodes.where(F.col("p") != "").select("lead_id", F.concat(F.lit("p:"), "p").alias("k"))
+             .unionByName(nodes.where(F.col("e") != "").select("lead_id", F.concat(F.lit("e:"), "e").alias("k"))))
+    shared = materialize(named.groupBy("k").agg(F.min("lead_id").alias("key"), F.max("lead_id").alias("last"))
+                         .where("key < last").select("k", "key"), "identity-shared")
+    edges = materialize(named.join(shared, "k").select("lead_id", "key").distinct(), "identity-edges")
     # Start from the smallest lead of each key, which is the first propagation round done once.
-    key_min = materialize(edges.groupBy("k").agg(F.min("lead_id").alias("kl")), "identity-keys")
-    first = edges.join(key_min, "k").groupBy("lead_id").agg(F.min("kl").alias("label"))
-    labels = materialize(nodes.select("lead_id").join(first, "lead_id", "left")
-                         .select("lead_id", F.coalesce("label", "lead_id").alias("label")), "identity-labels")
+    labels = materialize(edges.groupBy("lead_id").agg(F.min("key").alias("label")), "identity-labels")
     while True:
-        key_min = materialize(edges.join(labels, "lead_id").groupBy("k").agg(F.min("label").alias("kl")), "identity-keys")
-        lead_min = edges.join(key_min, "k").groupBy("lead_id").agg(F.min("kl").alias("nl"))
+        key_min = materialize(edges.join(labels, "lead_id").groupBy("key").agg(F.min("label").alias("kl")), "identity-keys")
+        lead_min = edges.join(key_min, "key").groupBy("lead_id").agg(F.min("kl").alias("nl"))
         jump = labels.select(F.col("lead_id").alias("label"), F.col("label").alias("jl"))
-        step = (labels.join(lead_min, "lead_id", "left").join(jump, "label", "left")
-                .select("lead_id", "label",
-                        F.least("label", F.coalesce("nl", "label"), F.coalesce("jl", "label")).alias("nlab")))
+        step = (labels.join(lead_min, "lead_id").join(jump, "label")
+                .select("lead_id", "label", F.least("label", "nl", "jl").alias("nlab")))
         new = materialize(step.select("lead_id", F.col("nlab").alias("label"),
                                       (F.col("nlab") < F.col("label")).alias("_changed")), "identity-labels")
         labels = new.select("lead_id", "label")
         if new.where("_changed").limit(1).count() == 0:
             break
     sizes = materialize(labels.groupBy("label").agg(F.count("*").alias("component_size")), "identity-sizes")
-    return (labels.join(sizes, "label")
-            .select("lead_id", F.col("label").alias("component_id"),
-                    F.col("component_size").cast("long")))
+    groups = labels.join(sizes, "label")
+    return (nodes.select("lead_id").join(groups, "lead_id", "left")
+            .select("lead_id", F.coalesce("label", "lead_id").alias("component_id"),
+                    F.coalesce("component_size", F.lit(1)).cast("long").alias("component_size")))

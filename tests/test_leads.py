@@ -84,6 +84,23 @@ def test_identity_components_equal_union_find(spark):
     assert got == want
 
 
+def test_contacts_of_a_single_lead_take_no_part_in_the_search(spark, monkeypatch):
+    from adfunnel import session
+
+    write, rows = session.materialize, {}
+
+    def counted(df, label):
+        out = write(df, label)
+        rows.setdefault(label, out.count())
+        return out
+
+    monkeypatch.setattr(session, "materialize", counted)
+    # Made-up contacts: only the first two leads share one.
+    found = identity_components(leads_df(spark, [lead(i, 0, phone=str(max(i, 2)), email=f"{i}@x.test") for i in range(1, 41)]))
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 2), (2, 1, 2), *((i, i, 1) for i in range(3, 41))}
+    assert rows["identity-nodes"] == 40 and rows["identity-edges"] == rows["identity-labels"] == 2
+
+
 def test_leads_picked_before_they_are_deduplicated(spark, root):
     from pyspark.sql import functions as F
 
