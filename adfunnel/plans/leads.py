@@ -114,8 +114,11 @@ def close_forecast(spark: SparkSession, base: str, as_of="2026-05-01") -> DataFr
 
 def campaign_credit(spark: SparkSession, base: str, lookback_days: int = 180) -> DataFrame:
     """Closes credited to every campaign that brought the person."""
+    from adfunnel.session import materialize
+
     t = Tables(spark, base)
-    leads = ld.dedupe_leads(t.leads)
+    # Written once, since both the persons and the touches are made from them.
+    leads = materialize(ld.dedupe_leads(t.leads).select("lead_id", "created_at", "campaign_tag", "phone", "email"), "credit-leads")
     return credit.campaign_credit(leads, ld.identity_components(leads), ld.close_times(t.status_log), lookback_days)
 
 

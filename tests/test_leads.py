@@ -101,6 +101,13 @@ def test_contacts_of_a_single_lead_take_no_part_in_the_search(spark, monkeypatch
     assert rows["identity-nodes"] == 40 and rows["identity-edges"] == rows["identity-labels"] == 2
 
 
+def test_credit_deduplicates_the_leads_once(spark, root):
+    from adfunnel.plans.leads import campaign_credit
+
+    plan = campaign_credit(spark, os.path.join(root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "status_log.parquet" in plan and "leads.parquet" not in plan
+
+
 def test_leads_picked_before_they_are_deduplicated(spark, root):
     from pyspark.sql import functions as F
 
