@@ -31,6 +31,17 @@ def test_stage_counts_stream_equals_batch_after_restart(spark, root, scratch):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def _batches(spark, root, scratch, job, name):
+    """In how many batches ``job`` read a table of three small files."""
+    _split(getattr(Tables(spark, os.path.join(root, "sf0.001")), name), f"{scratch}/{name}.parquet", 3)
+    assert job(spark, scratch, scratch + "/w").count() > 0
+    return len([f for f in os.listdir(scratch + "/w/checkpoint/commits") if f.isdigit()])
+
+
+def test_small_lead_files_are_counted_in_one_batch(spark, root, scratch):
+    assert _batches(spark, root, scratch, stage_counts.stream_stage_counts, "leads") == 1
+
+
 def test_restatements_keep_newest_reading(spark, root, scratch):
     raw = Tables(spark, os.path.join(root, "sf0.01")).ad_insights
     src = scratch + "/src"
