@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adfunnel.session import materialize
 from adfunnel.sources.json_feeds import latest_readings, parse_insights
 from adfunnel.sources.sinks import read_published, upsert_by_key
 from adfunnel.sources.tables import SCHEMAS, stream_path
+from adfunnel.streaming.batches import BATCH_BYTES, limited
 
 KEY = ["campaign_id", "day"]
 READING_SCHEMA = ("campaign_id string, day date, campaign_name string, spend_local decimal(18,4), "
@@ -22,17 +24,14 @@ READING_SCHEMA = ("campaign_id string, day date, campaign_name string, spend_loc
 
 def apply_readings(raw: DataFrame, target: str) -> None:
     """Merge one batch of raw insight rows into ``target``."""
-    latest = latest_readings(parse_insights(raw))
-    if not latest.isEmpty():
-        upsert_by_key(latest, target, KEY, "read_at")
+    # Written once: the merge reads it several times, and would parse the payloads each time.
+    upsert_by_key(materialize(latest_readings(parse_insights(raw)), "readings"), target, KEY, "read_at")
 
 
 def start_restatements(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                       file_glob: str = "*.parquet"):
-    reader = spark.readStream.schema(SCHEMAS["ad_insights"]).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+                       file_glob: str = "*.parquet", max_bytes_per_trigger: int | None = None):
+    reader = limited(spark.readStream.schema(SCHEMAS["ad_insights"]).option("pathGlobFilter", file_glob), max_files_per_trigger, max_bytes_per_trigger)
     w = (reader.parquet(source_dir).writeStream
          .foreachBatch(lambda batch, _id: apply_readings(batch, target))
          .option("checkpointLocation", checkpoint))
@@ -51,6 +50,6 @@ def stream_spend_restatements(spark: SparkSession, base: str, work: str | None =
     from adfunnel.session import work_path
     work = work or work_path(spark, "streams", "restatements", fresh=True)
     q = start_restatements(spark, stream_path(base, "ad_insights"), work + "/daily", work + "/checkpoint",
-                           max_files_per_trigger=1)
+                           max_bytes_per_trigger=BATCH_BYTES)
     q.awaitTermination()
     return read_daily_spend(spark, work + "/daily")

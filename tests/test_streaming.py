@@ -42,6 +42,10 @@ def test_small_lead_files_are_counted_in_one_batch(spark, root, scratch):
     assert _batches(spark, root, scratch, stage_counts.stream_stage_counts, "leads") == 1
 
 
+def test_small_insight_files_are_merged_in_one_batch(spark, root, scratch):
+    assert _batches(spark, root, scratch, restatements.stream_spend_restatements, "ad_insights") == 1
+
+
 def test_restatements_keep_newest_reading(spark, root, scratch):
     raw = Tables(spark, os.path.join(root, "sf0.01")).ad_insights
     src = scratch + "/src"
